@@ -30,7 +30,7 @@ def window_end(ts: Column, every_us: int) -> Column:
 
 def score_average(tx: DataFrame, every_s: int = 15) -> DataFrame:
     """``fraud_score_average``: mean valid score per window, stamped at the window end."""
-    s = tx.where(is_number(F.col("score")))
+    s = tx.where(is_number(F.col("score")) & F.col("timestamp").isNotNull())
     out = s.groupBy(window_end(F.col("timestamp"), every_s * SECOND).alias("ts")).agg(F.avg("score").alias("value"))
     return out.select(F.lit("fraud_score_average").alias("metric"), F.lit("").alias("series"), "ts", "value")
 

@@ -202,3 +202,90 @@ def approx_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
     qs = F.percentile_approx(F.col("amount").cast("double"), [0.25, 0.5, 0.75, 0.99], accuracy)
     out = t.groupBy("currency", "merchant_cat").agg(F.count(F.lit(1)).alias("count"), qs.alias("_q"))
     return out.select("currency", "merchant_cat", "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])])
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+
+COUNT_LEDGER_ROWS_SQL = "SELECT count(*) AS rows FROM tx_ledger"
+
+PRIMARY_KEY_VIOLATIONS_SQL = """
+SELECT 'tx_ledger' AS table_name, tx_id AS key_value, count(*) AS occurrences FROM tx_ledger GROUP BY tx_id
+HAVING tx_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'client_profiles', client_id, count(*) FROM client_profiles GROUP BY client_id HAVING client_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'verdicts', CAST(id AS VARCHAR), count(*) FROM verdicts GROUP BY id HAVING id IS NULL OR count(*) > 1
+"""
+
+VERDICT_ORPHANS_SQL = """
+SELECT v.id, v.tx_id, (v.tx_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tx_ledger t WHERE t.tx_id = v.tx_id)) AS orphan
+FROM verdicts v
+"""
+
+FILTER_LEDGER_SQL = """
+SELECT * FROM tx_ledger
+WHERE client_id = 'C0000000001'
+  AND "timestamp" >= TIMESTAMPTZ '2025-09-08 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2025-09-15 00:00:00+00'
+  AND lower(CAST(score AS VARCHAR)) <> 'nan' AND score >= 0.3 AND score < 1.0
+"""
+
+FLAG_SUSPICIOUS_SQL = """
+SELECT tx_id,
+       coalesce(amount >= 2000, false) AS high_amount,
+       coalesce(country IN ('RU', 'CN', 'NG'), false) AS risky_country,
+       coalesce(merchant_cat = 'casino', false) AS risky_merchant,
+       coalesce(amount >= 2000, false) AND coalesce(country IN ('RU', 'CN', 'NG'), false)
+           AND coalesce(merchant_cat = 'casino', false) AS is_suspicious
+FROM tx_ledger
+"""
+
+DECISION_SUMMARY_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, decision, currency,
+       count(*) AS transactions, count(DISTINCT client_id) AS clients, sum(amount) AS total_amount,
+       avg(score) FILTER (WHERE score IS NOT NULL AND lower(CAST(score AS VARCHAR)) <> 'nan') AS mean_score
+FROM tx_ledger GROUP BY ALL
+"""
+
+TRAFFIC_PROFILE_SQL = """
+SELECT country, merchant_cat, currency, count(*) AS transactions,
+       count(*) FILTER (WHERE amount >= 2000 AND country IN ('RU', 'CN', 'NG') AND merchant_cat = 'casino') AS suspicious,
+       count(*) FILTER (WHERE amount >= 2000 AND country IN ('RU', 'CN', 'NG') AND merchant_cat = 'casino') / count(*) AS suspicious_share,
+       min(amount) AS min_amount, max(amount) AS max_amount
+FROM tx_ledger GROUP BY ALL
+"""
+
+OVER_LIMIT_TRANSACTIONS_SQL = """
+SELECT t.tx_id, t.client_id, t.amount, p.credit_limit, t.amount - p.credit_limit AS excess
+FROM tx_ledger t JOIN client_profiles p ON t.client_id = p.client_id
+WHERE p.credit_limit IS NOT NULL AND t.amount > p.credit_limit
+"""
+
+FOREIGN_SPEND_BY_CLIENT_SQL = """
+SELECT t.client_id, t.currency, count(*) AS transactions, sum(t.amount) AS total_amount, count(DISTINCT t.country) AS countries
+FROM tx_ledger t JOIN client_profiles p ON t.client_id = p.client_id
+WHERE t.country IS NOT NULL AND p.country_declared IS NOT NULL AND t.country <> p.country_declared
+GROUP BY ALL
+"""
+
+TOP_CLIENTS_BY_VOLUME_SQL = """
+WITH per AS (
+  SELECT currency, client_id, count(*) AS transactions, sum(amount) AS total_amount FROM tx_ledger GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY currency ORDER BY transactions DESC, total_amount DESC NULLS LAST, client_id) AS rank,
+         transactions / sum(transactions) OVER (PARTITION BY currency) AS share
+  FROM per)
+SELECT currency, CAST(rank AS INTEGER) AS rank, client_id, transactions, total_amount, share FROM ranked WHERE rank <= 20
+"""
+
+DECISION_CONSISTENCY_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, nfc_normalize(decision) AS decision,
+       CASE WHEN score IS NULL OR isnan(score) THEN NULL WHEN score >= 0.7 THEN 'REJETER'
+            WHEN score >= 0.3 THEN 'VÉRIFIER' ELSE 'ACCEPTER' END AS expected,
+       count(*) AS rows
+FROM tx_ledger GROUP BY ALL
+"""
+
+APPROX_DISTINCT_CLIENTS_DAILY_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, currency, count(DISTINCT client_id) AS clients, count(*) AS transactions
+FROM tx_ledger WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""

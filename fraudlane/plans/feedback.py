@@ -237,3 +237,101 @@ def current_verdicts(stored: DataFrame, streamed: DataFrame) -> DataFrame:
                           "is_fraud", "labeled_at", "labeled_by"))
     out = both.groupBy("tx_id").agg(best.alias("_b"))
     return out.select("tx_id", "_b.is_fraud", "_b.labeled_at", "_b.labeled_by")
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+
+CURRENT_VERDICT_CTE = """
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY labeled_at DESC NULLS LAST, id DESC) AS rn,
+           count(*) OVER (PARTITION BY tx_id) AS n
+    FROM verdicts WHERE tx_id IS NOT NULL) WHERE rn = 1)
+"""
+
+LATEST_VERDICTS_SQL = "WITH" + CURRENT_VERDICT_CTE + """
+SELECT tx_id, is_fraud, labeled_by, labeled_at, id, n AS verdicts FROM cur
+"""
+
+APPLY_VERDICTS_SQL = "WITH" + CURRENT_VERDICT_CTE + """
+SELECT t.tx_id, CASE WHEN c.tx_id IS NOT NULL THEN c.is_fraud ELSE t.is_fraud END AS is_fraud, c.tx_id IS NOT NULL AS is_labeled
+FROM tx_ledger t LEFT JOIN cur c ON t.tx_id = c.tx_id
+"""
+
+REVIEW_CANDIDATES_CTE = """
+cand AS (
+  SELECT * FROM tx_ledger t
+  WHERE decision = 'VÉRIFIER' AND score IS NOT NULL AND lower(CAST(score AS VARCHAR)) <> 'nan'
+    AND NOT EXISTS (SELECT 1 FROM verdicts v WHERE v.tx_id = t.tx_id))
+"""
+
+REVIEW_QUEUE_SQL = "WITH" + REVIEW_CANDIDATES_CTE + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY score DESC, "timestamp" ASC NULLS LAST, tx_id) AS INTEGER) AS rank,
+         tx_id, client_id, score, "timestamp" FROM cand) WHERE rank <= 100
+"""
+
+REVIEW_BACKLOG_SQL = "WITH" + REVIEW_CANDIDATES_CTE + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS pending, min("timestamp") AS oldest,
+       (epoch_us((SELECT max(created_at) FROM tx_ledger)) - epoch_us(min("timestamp"))) / 3600000000.0 AS max_age_hours
+FROM cand WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+CUSTOMER_HISTORY_SQL = "WITH" + CURRENT_VERDICT_CTE + """,
+agg AS (
+  SELECT t.client_id, count(*) FILTER (WHERE c.is_fraud) AS frauds,
+         avg(t.score) FILTER (WHERE t.score IS NOT NULL AND lower(CAST(t.score AS VARCHAR)) <> 'nan') AS mean_score
+  FROM tx_ledger t LEFT JOIN cur c ON t.tx_id = c.tx_id GROUP BY t.client_id)
+SELECT p.client_id, CAST(coalesce(p.fraud_history, 0) + coalesce(a.frauds, 0) AS INTEGER) AS fraud_history,
+       coalesce(a.mean_score, p.risk_score) AS risk_score
+FROM client_profiles p LEFT JOIN agg a ON p.client_id = a.client_id
+"""
+
+REVIEWER_WORKLOAD_SQL = "WITH" + CURRENT_VERDICT_CTE + """
+SELECT lower(trim(v.labeled_by)) AS reviewer, CAST(timezone('UTC', v.labeled_at) AS DATE) AS day, count(*) AS verdicts,
+       count(*) FILTER (WHERE v.is_fraud) AS fraud_verdicts,
+       count(*) FILTER (WHERE c.id IS NOT NULL AND v.id <> c.id AND v.is_fraud <> c.is_fraud) AS overturned
+FROM verdicts v LEFT JOIN cur c ON v.tx_id = c.tx_id
+WHERE v.labeled_at IS NOT NULL GROUP BY ALL
+"""
+
+VERDICT_OVERTURNS_SQL = """
+WITH o AS (
+  SELECT tx_id, is_fraud, row_number() OVER w AS rn, lag(is_fraud) OVER w AS prev
+  FROM verdicts WHERE tx_id IS NOT NULL
+  WINDOW w AS (PARTITION BY tx_id ORDER BY labeled_at ASC NULLS FIRST, id))
+SELECT tx_id, arg_min(is_fraud, rn) AS first_is_fraud, arg_max(is_fraud, rn) AS current_is_fraud,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> is_fraud) AS changes
+FROM o GROUP BY tx_id HAVING bool_or(is_fraud) AND bool_or(NOT is_fraud)
+"""
+
+LABELLED_CTE = "WITH" + CURRENT_VERDICT_CTE + """,
+lab AS (SELECT t.*, c.is_fraud AS label FROM tx_ledger t JOIN cur c ON t.tx_id = c.tx_id)
+"""
+
+RULE_PRECISION_BY_SIGNAL_SQL = LABELLED_CTE + """,
+f AS (
+  SELECT label, coalesce(amount >= 2000, false) AS high_amount, coalesce(country IN ('RU', 'CN', 'NG'), false) AS risky_country,
+         coalesce(merchant_cat = 'casino', false) AS risky_merchant FROM lab),
+s AS (
+  SELECT 'high_amount' AS signal, high_amount AS hit, label FROM f
+  UNION ALL SELECT 'risky_country', risky_country, label FROM f
+  UNION ALL SELECT 'risky_merchant', risky_merchant, label FROM f
+  UNION ALL SELECT 'is_suspicious', high_amount AND risky_country AND risky_merchant, label FROM f)
+SELECT signal, count(*) FILTER (WHERE hit) AS flagged, count(*) FILTER (WHERE hit AND label) AS confirmed,
+       CASE WHEN count(*) FILTER (WHERE hit) > 0 THEN count(*) FILTER (WHERE hit AND label) / count(*) FILTER (WHERE hit) END AS precision,
+       CASE WHEN count(*) FILTER (WHERE label) > 0 THEN count(*) FILTER (WHERE hit AND label) / count(*) FILTER (WHERE label) END AS recall
+FROM s GROUP BY signal
+"""
+
+FRAUD_RATE_BY_SEGMENT_SQL = LABELLED_CTE + """
+SELECT merchant_cat, country, count(*) AS labelled, count(*) FILTER (WHERE label) AS frauds,
+       count(*) FILTER (WHERE label) / count(*) AS fraud_rate
+FROM lab GROUP BY ALL
+"""
+
+SCORE_CALIBRATION_SQL = LABELLED_CTE + """
+SELECT least(floor(score * 10), 9) / 10 AS band, count(*) AS labelled, count(*) FILTER (WHERE label) AS frauds,
+       avg(score) AS mean_score, count(*) FILTER (WHERE label) / count(*) AS fraud_rate
+FROM lab WHERE score IS NOT NULL AND lower(CAST(score AS VARCHAR)) <> 'nan' GROUP BY 1
+"""

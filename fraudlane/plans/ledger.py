@@ -281,3 +281,17 @@ def load_customer_profiles(spark: SparkSession, root: str, incoming: DataFrame |
     stored = read_table(spark, root, "client_profiles")
     batch = with_profile_defaults(incoming if incoming is not None else read_table(spark, root, "client_profiles"))
     return insert_if_absent(stored, batch, ["client_id"])
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+
+DEDUPE_REDELIVERED_MESSAGES_SQL = """
+WITH m AS (
+  SELECT partition, "offset", broker_ts, value,
+         row_number() OVER (PARTITION BY value ORDER BY broker_ts, partition, "offset") AS rn,
+         count(*) OVER (PARTITION BY value) AS copies
+  FROM tx_messages WHERE value IS NOT NULL)
+SELECT partition, "offset", broker_ts, copies FROM m WHERE rn = 1
+UNION ALL
+SELECT partition, "offset", broker_ts, 1 FROM tx_messages WHERE value IS NULL
+"""

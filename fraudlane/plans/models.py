@@ -211,3 +211,76 @@ def refresh_training_examples(spark: SparkSession, root: str, cutoff: str = ML.D
     kept = old.join(fresh.select("tx_id"), "tx_id", "left_anti")
     write_table(kept.unionByName(fresh.select(*old.columns)), f"{out}/v2", mode="overwrite", partition_by=["split"])
     return spark.read.parquet(f"{out}/v2").select("tx_id", "split", "label")
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+
+JUDGED_PREDICTIONS_CTE = """
+p AS (
+  SELECT tx_id, model_version, arg_max(score, scored_at) AS score FROM prediction_log
+  WHERE score IS NOT NULL AND lower(CAST(score AS VARCHAR)) <> 'nan' GROUP BY ALL),
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY labeled_at DESC NULLS LAST, id DESC) AS rn
+    FROM verdicts WHERE tx_id IS NOT NULL) WHERE rn = 1),
+j AS (SELECT p.*, c.is_fraud AS label FROM p JOIN cur c ON p.tx_id = c.tx_id)
+"""
+
+EVALUATE_MODEL_VERSIONS_SQL = "WITH" + JUDGED_PREDICTIONS_CTE + """
+SELECT model_version,
+       count(*) FILTER (WHERE score >= 0.7 AND label) AS tp, count(*) FILTER (WHERE score >= 0.7 AND NOT label) AS fp,
+       count(*) FILTER (WHERE score < 0.7 AND NOT label) AS tn, count(*) FILTER (WHERE score < 0.7 AND label) AS fn,
+       CASE WHEN count(*) FILTER (WHERE score >= 0.7) > 0
+            THEN count(*) FILTER (WHERE score >= 0.7 AND label) / count(*) FILTER (WHERE score >= 0.7) END AS precision,
+       CASE WHEN count(*) FILTER (WHERE label) > 0
+            THEN count(*) FILTER (WHERE score >= 0.7 AND label) / count(*) FILTER (WHERE label) END AS recall
+FROM j GROUP BY model_version
+"""
+
+MODEL_AUC_BY_VERSION_SQL = "WITH" + JUDGED_PREDICTIONS_CTE + """,
+r AS (SELECT model_version, label,
+             rank() OVER (PARTITION BY model_version ORDER BY score)
+             + (count(*) OVER (PARTITION BY model_version, score) - 1) / 2.0 AS avg_rank FROM j)
+SELECT model_version, count(*) AS labelled, count(*) FILTER (WHERE label) AS frauds,
+       (sum(avg_rank) FILTER (WHERE label) - count(*) FILTER (WHERE label) * (count(*) FILTER (WHERE label) + 1) / 2.0)
+       / (count(*) FILTER (WHERE label) * count(*) FILTER (WHERE NOT label)) AS auc
+FROM r GROUP BY model_version HAVING count(*) FILTER (WHERE label) > 0 AND count(*) FILTER (WHERE NOT label) > 0
+"""
+
+THRESHOLD_SWEEP_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY labeled_at DESC NULLS LAST, id DESC) AS rn
+    FROM verdicts WHERE tx_id IS NOT NULL) WHERE rn = 1),
+s AS (SELECT t.score, c.is_fraud AS label FROM tx_ledger t LEFT JOIN cur c ON t.tx_id = c.tx_id
+      WHERE t.score IS NOT NULL AND lower(CAST(t.score AS VARCHAR)) <> 'nan'),
+th AS (SELECT round(i * 0.05, 2) AS threshold FROM range(1, 20) r(i))
+SELECT th.threshold, count(*) FILTER (WHERE s.score >= th.threshold) AS flagged,
+       count(*) FILTER (WHERE s.score >= th.threshold AND s.label IS NOT NULL) AS labelled_flagged,
+       count(*) FILTER (WHERE s.score >= th.threshold AND s.label) AS tp,
+       count(*) FILTER (WHERE s.score >= th.threshold AND s.label)
+         / nullif(count(*) FILTER (WHERE s.score >= th.threshold AND s.label IS NOT NULL), 0) AS precision,
+       count(*) FILTER (WHERE s.score >= th.threshold AND s.label) / nullif(count(*) FILTER (WHERE s.label), 0) AS recall
+FROM th, s GROUP BY th.threshold
+"""
+
+DECIDE_SQL = "CASE WHEN {s} >= 0.7 THEN 'REJETER' WHEN {s} >= 0.3 THEN 'VÉRIFIER' ELSE 'ACCEPTER' END"
+
+SHADOW_MODEL_COMPARISON_SQL = """
+WITH p AS (
+  SELECT tx_id, model_version, arg_max(score, scored_at) AS score FROM prediction_log
+  WHERE score IS NOT NULL AND lower(CAST(score AS VARCHAR)) <> 'nan' GROUP BY ALL)
+SELECT p.model_version, count(*) AS pairs, avg(p.score - t.score) AS mean_diff,
+       avg(CASE WHEN {a} = {b} THEN 1.0 ELSE 0.0 END) AS agree_share
+FROM p JOIN tx_ledger t ON p.tx_id = t.tx_id
+WHERE t.score IS NOT NULL AND lower(CAST(t.score AS VARCHAR)) <> 'nan' GROUP BY p.model_version
+""".format(a=DECIDE_SQL.format(s="p.score"), b=DECIDE_SQL.format(s="t.score"))
+
+SCORE_DRIFT_BY_VERSION_SQL = """
+WITH p AS (
+  SELECT tx_id, model_version, arg_max(score, scored_at) AS score, max(scored_at) AS scored_at FROM prediction_log
+  WHERE score IS NOT NULL AND lower(CAST(score AS VARCHAR)) <> 'nan' GROUP BY tx_id, model_version)
+SELECT model_version, date_trunc('hour', timezone('UTC', scored_at)) AS hour, count(*) AS predictions, avg(score) AS mean_score,
+       avg(CASE WHEN score < 0.05 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM p GROUP BY ALL
+"""

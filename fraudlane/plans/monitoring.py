@@ -155,3 +155,81 @@ def metric_series_union(spark: SparkSession, root: str, latency_every_s: int = 1
         MT.consumer_lag(read_table(spark, root, "consumer_offsets")),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+
+SERIES_SQL = "array_to_string(list_transform(list_sort(map_entries(labels)), lambda e: e.key || '=' || coalesce(e.value, '')), ',')"
+
+NORMALIZED_CTE = f"""
+norm AS (
+  SELECT metric, {SERIES_SQL} AS series, ts, max(value) AS value FROM metric_points GROUP BY ALL)
+"""
+
+NORMALIZE_METRIC_SAMPLES_SQL = "WITH" + NORMALIZED_CTE + "SELECT * FROM norm"
+
+SCORE_AVERAGE_SERIES_SQL = """
+SELECT 'fraud_score_average' AS metric, '' AS series,
+       to_timestamp((floor(epoch_us("timestamp") / 15000000) + 1) * 15) AS ts, avg(score) AS value
+FROM tx_ledger WHERE score IS NOT NULL AND lower(CAST(score AS VARCHAR)) <> 'nan' AND "timestamp" IS NOT NULL GROUP BY 3
+"""
+
+LATENCY_QUANTILE_SERIES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM api_requests),
+d AS (SELECT instance, to_timestamp((floor(epoch_us(ts) / 3600000000) + 1) * 3600) AS ts_end, duration_s
+      FROM r WHERE duration_s IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY instance, ts_end ORDER BY duration_s) AS rn,
+             count(*) OVER (PARTITION BY instance, ts_end) AS n FROM d)
+SELECT 'http_request_duration_seconds' AS metric, 'instance=' || instance || ',quantile=0.95' AS series, ts_end AS ts,
+       duration_s AS value
+FROM k WHERE rn = (n * 95 + 99) // 100
+"""
+
+CONSUMER_LAG_SERIES_SQL = """
+WITH p AS (
+  SELECT ts, consumer_group, topic, partition_id, max(greatest(end_offset - committed_offset, 0)) AS lag
+  FROM consumer_offsets WHERE committed_offset IS NOT NULL GROUP BY ALL)
+SELECT 'kafka_consumer_group_lag' AS metric, 'consumergroup=' || consumer_group || ',topic=' || topic AS series, ts,
+       CAST(sum(lag) AS DOUBLE) AS value
+FROM p GROUP BY ALL
+"""
+
+PARTITION_LAG_LATEST_SQL = """
+SELECT consumer_group, topic, partition_id, max(ts) AS ts,
+       arg_max(greatest(end_offset - committed_offset, 0), ts) AS lag
+FROM consumer_offsets WHERE committed_offset IS NOT NULL GROUP BY ALL
+"""
+
+METRIC_GAP_REPORT_SQL = "WITH" + NORMALIZED_CTE + """,
+g AS (SELECT metric, series, ts AS gap_start, lead(ts) OVER (PARTITION BY metric, series ORDER BY ts) AS gap_end FROM norm)
+SELECT metric, series, gap_start, gap_end,
+       CAST(round((epoch_us(gap_end) - epoch_us(gap_start)) / 15000000.0) AS BIGINT) - 1 AS missing
+FROM g WHERE epoch_us(gap_end) - epoch_us(gap_start) > 22500000
+"""
+
+GRID_CTE = "WITH" + NORMALIZED_CTE + """,
+bounds AS (
+  SELECT metric, series, CAST(ceil(epoch_us(min(ts)) / 15000000) AS BIGINT) AS t0,
+         (SELECT CAST(floor(epoch_us(max(ts)) / 15000000) AS BIGINT) FROM norm) AS t1
+  FROM norm GROUP BY ALL),
+ticks AS (SELECT metric, series, to_timestamp(unnest(range(t0, t1 + 1)) * 15) AS tick FROM bounds),
+grid AS (
+  SELECT k.metric, k.series, k.tick AS ts, n.value, n.ts AS sample_ts
+  FROM ticks k ASOF JOIN norm n ON k.metric = n.metric AND k.series = n.series AND n.ts <= k.tick)
+"""
+
+SAMPLE_ON_GRID_SQL = GRID_CTE + """
+SELECT metric, series, ts, value FROM grid WHERE epoch_us(sample_ts) > epoch_us(ts) - 300000000
+"""
+
+AVG_OVER_TIME_HOURLY_SQL = "WITH" + NORMALIZED_CTE + """,
+bounds AS (
+  SELECT metric, series, CAST(ceil(epoch_us(min(ts)) / 15000000) AS BIGINT) AS t0,
+         (SELECT CAST(floor(epoch_us(max(ts)) / 15000000) AS BIGINT) FROM norm) AS t1
+  FROM norm GROUP BY ALL),
+ticks AS (SELECT metric, series, unnest(range(t0, t1 + 1)) * 15000000 AS tick_us FROM bounds)
+SELECT k.metric, k.series, to_timestamp(k.tick_us / 1000000) AS ts, avg(n.value) AS value, count(*) AS samples
+FROM ticks k JOIN norm n ON k.metric = n.metric AND k.series = n.series
+ AND epoch_us(n.ts) > k.tick_us - 3600000000 AND epoch_us(n.ts) <= k.tick_us
+GROUP BY k.metric, k.series, k.tick_us
+"""
