@@ -121,16 +121,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _single_local_file(path: str) -> bool:
+    import os
+
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return "://" not in path and os.path.isfile(local)
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of a table folder with its explicit schema.
+    """Streaming scan of one table with its explicit schema.
 
-    ``root`` may hold several tables, so the scan is narrowed to one of them by
-    file name; new files landing under that name are picked up batch by batch.
+    A table stored as a folder (``<root>/<name>.parquet/part-*``, the usual
+    landing layout) is streamed file by file as files arrive. A table stored
+    as one file is streamed from ``root`` narrowed to that file name.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    path = table_path(root, name)
+    if _single_local_file(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
 
 
 def read_folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
