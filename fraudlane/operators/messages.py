@@ -101,10 +101,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Compute every column of ``df`` once per row before any later filter.
+
+    Catalyst pushes a filter below the projections it reads and substitutes
+    the expressions behind its columns. For a decoded message that inlines
+    the JSON parse into the predicate once per reference, about a hundred
+    parses per row for ``valid``, and runs them before :func:`spread`. A
+    one-row ``inline`` is a plan node that a filter on its output cannot pass,
+    so the parse and the checks are evaluated exactly once, in parallel.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def parse_payload(messages: DataFrame) -> DataFrame:
     """Add ``raw`` (UTF-8 text or null), ``keys`` (sorted) and ``parsed``."""
     text = F.col("value").cast("string")
-    return (
+    return settle(
         spread(messages).withColumn("raw", F.when(F.is_valid_utf8(text), text))
         .withColumn(FIELDS, F.from_json(F.col("raw"), "map<string,variant>"))
         .withColumn("parsed", F.col(FIELDS).isNotNull())
@@ -252,7 +265,7 @@ def validated_messages(messages: DataFrame) -> DataFrame:
     df = conform_types(assign_tx_ids(apply_defaults(decode_messages(messages))))
     df = validate_rows(df)
     nulls_unless_parsed = ["tx_id", "client_id", "amount", "currency", "country", "merchant_cat", "ip_address", "timestamp"]
-    return drop_field_columns(df.withColumns({c: F.when(F.col("parsed"), F.col(c)) for c in nulls_unless_parsed}))
+    return settle(drop_field_columns(df.withColumns({c: F.when(F.col("parsed"), F.col(c)) for c in nulls_unless_parsed})))
 
 
 VALIDATED_COLUMNS = [
@@ -319,7 +332,7 @@ def decode_verdicts(feed: DataFrame) -> DataFrame:
         )
     )
     df = df.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
-    return drop_field_columns(df.withColumns({c: F.when(p, F.col(c)) for c in ["tx_id", "labeled_by", "labeled_at", "is_fraud"]}))
+    return settle(drop_field_columns(df.withColumns({c: F.when(p, F.col(c)) for c in ["tx_id", "labeled_by", "labeled_at", "is_fraud"]})))
 
 
 def encode_messages(df: DataFrame, key: Column | None = None) -> DataFrame:
