@@ -106,6 +106,25 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir``.
+
+    On a cluster that setting must name a shared file system. Only when the
+    session has none (local use and tests) is a private temp folder set.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="fraudlane-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs under the shared checkpoint folder.
 

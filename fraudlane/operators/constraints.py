@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudlane.config import ensure_checkpoint_dir
+
 
 def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
@@ -62,23 +64,28 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, parent_key:
     return joined.withColumn("orphan", F.col(key).isNotNull() & F.col("_found").isNull()).drop("_pk", "_found")
 
 
-def assign_serial_ids(df: DataFrame, order: list[str], start: Column | int, bucket_micros: int = 60_000_000) -> DataFrame:
-    """Serial ids ``start + 1, start + 2, ...`` following ``order`` ascending.
+def assign_serial_ids(df: DataFrame, order: list[str], start: Column | int) -> DataFrame:
+    """Serial ids ``start + 1, start + 2, ...`` following ``order`` ascending, nulls first.
 
-    ``order[0]`` must be a timestamp. Rows are numbered within coarse time
-    buckets (one task per bucket, not one task for the table) and each bucket
-    is offset by the row count of the buckets before it, computed on the small
-    per-bucket count table.
+    ``order`` must tell every row apart. The rows are range-partitioned on the
+    whole sort key, so each task holds one contiguous slice of the order and
+    a hot value of the leading column is still split across tasks. The slice
+    sizes form a table with one row per slice (at most the shuffle partition
+    count, so its broadcast is bounded); their running sum gives each slice
+    its first id. The sliced rows are checkpointed before counting, so the
+    counts and the numbering see the same slices even when a task is rerun.
     """
-    first = F.col(order[0])
-    b = F.floor(F.coalesce(F.unix_micros(first), F.lit(-(1 << 62))) / F.lit(bucket_micros)).cast("long")
-    tagged = df.withColumn("_bucket", b)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     from pyspark.sql import Window
 
-    w_all = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w_all), F.lit(0))).drop("_n")
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = tagged.join(F.broadcast(offsets), "_bucket").withColumn("_rn", F.row_number().over(w))
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(slices, *keys).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    w_all = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(w_all), F.lit(0))).drop("_n")
+    w = Window.partitionBy("_slice").orderBy(*keys)
+    numbered = sliced.join(F.broadcast(offsets), "_slice").withColumn("_rn", F.row_number().over(w))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return numbered.withColumn("id", (start_col + F.col("_before") + F.col("_rn")).cast("long")).drop("_bucket", "_before", "_rn")
+    return numbered.withColumn("id", (start_col + F.col("_before") + F.col("_rn")).cast("long")).drop("_slice", "_before", "_rn")
