@@ -194,6 +194,17 @@ def known_transactions(spark: SparkSession, root: str) -> DataFrame:
     return ledger.unionByName(raw)
 
 
+def known_id_table(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the distinct non-null known ``tx_id`` values to ``folder`` and read them back.
+
+    Verdicts are checked against this one narrow table, so the raw topic is
+    decoded once per run rather than once per check or micro-batch.
+    """
+    ids = known_transactions(spark, root).where(F.col("tx_id").isNotNull()).distinct()
+    ids.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def ingest_verdicts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Batch ingestion of the whole fraud-labels topic into the verdict table.
 
@@ -206,8 +217,8 @@ def ingest_verdicts(spark: SparkSession, root: str, out_dir: str | None = None)
     decoded = M.decode_verdicts(read_table(spark, root, "verdict_feed"))
     write_table(decoded.where(~F.col("valid")).select("partition", "offset", "broker_ts", "reasons", "raw"), f"{out}/quarantine")
     valid = decoded.where("valid")
-    known = known_transactions(spark, root)
-    orphans = valid.where(F.col("tx_id").isNotNull()).join(known.where(F.col("tx_id").isNotNull()).distinct(), "tx_id", "left_anti")
+    known = known_id_table(spark, root, f"{out}/known")
+    orphans = valid.where(F.col("tx_id").isNotNull()).join(known, "tx_id", "left_anti")
     write_table(orphans.select("partition", "offset", *VERDICT_KEY), f"{out}/orphans")
     stored = read_table(spark, root, "verdicts")
     start = _scalar(stored.agg(F.max("id"))) or 0

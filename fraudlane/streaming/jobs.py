@@ -24,7 +24,7 @@ from fraudlane.operators import model as ML
 from fraudlane.operators.constraints import earliest_per_key
 from fraudlane.operators.feedback import latest_verdicts
 from fraudlane.operators.scoring import build_features, decide, enrich_transactions, score_rules
-from fraudlane.plans.feedback import current_verdicts, known_transactions, storable_verdicts
+from fraudlane.plans.feedback import current_verdicts, known_id_table, storable_verdicts
 from fraudlane.plans.ledger import ALERT_COLUMNS, alerts_for, to_ledger_rows
 from fraudlane.sources.tables import LEDGER_SCHEMA, VERDICT_SCHEMA, read_table, read_table_stream
 from fraudlane.streaming.runner import earlier_batches, read_or_empty, run_available, write_batch
@@ -98,13 +98,13 @@ def ingest_verdict_batch(spark: SparkSession, root: str, out: str, batch: DataFr
     ])
     parked_before = read_or_empty(spark, f"{out}/parked/batch={batch_id - 1}", parked_schema) if batch_id > 0 else spark.createDataFrame([], parked_schema)
     pending = batch.where("valid").select(*cols).unionByName(parked_before)
-    known = known_transactions(spark, root)
+    known = spark.read.parquet(f"{out}/known")
     stored = read_table(spark, root, "verdicts").select("id", "tx_id", "labeled_by", "labeled_at", "is_fraud").unionByName(
         earlier_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA, batch_id)
     )
     start = stored.agg(F.max("id")).first()[0] or 0
     write_batch(storable_verdicts(pending, known, stored, int(start)), f"{out}/verdicts", batch_id)
-    waiting = pending.where(F.col("tx_id").isNotNull()).join(known.where(F.col("tx_id").isNotNull()).distinct(), "tx_id", "left_anti")
+    waiting = pending.where(F.col("tx_id").isNotNull()).join(known, "tx_id", "left_anti")
     write_batch(waiting.select(*cols), f"{out}/parked", batch_id)
     batch.unpersist()
 
@@ -114,10 +114,13 @@ def ingest_verdict_stream(spark: SparkSession, root: str, out_dir: str | None =
 
     Verdicts whose transaction is not known yet are parked and retried with
     every batch; those still unknown at the end are the orphans (the last
-    ``parked`` batch). Returns the stored verdicts.
+    ``parked`` batch). The known transaction ids are written once when the
+    run starts, so no micro-batch decodes the raw topic again; a restart
+    takes them afresh. Returns the stored verdicts.
     """
     tune(spark)
     out = out_dir or work_dir(spark, "verdict_stream")
+    known_id_table(spark, root, f"{out}/known")
     stream = M.decode_verdicts(read_table_stream(spark, root, "verdict_feed", max_files_per_trigger))
     q = _start(stream, lambda df, bid: ingest_verdict_batch(spark, root, out, df, bid), f"{out}/_checkpoint")
     run_available(q)
