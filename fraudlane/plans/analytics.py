@@ -12,6 +12,7 @@ from fraudlane.functions.expressions import decide_expr, is_number
 from fraudlane.operators.constraints import check_foreign_key, check_primary_key, count_rows
 from fraudlane.operators.feedback import latest_verdicts
 from fraudlane.operators.scoring import flag_suspicious
+from fraudlane.operators.velocity import trailing_velocity
 from fraudlane.sources.tables import read_table
 
 
@@ -204,6 +205,21 @@ def approx_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
     return out.select("currency", "merchant_cat", "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])])
 
 
+def client_velocity_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored transaction, the client's count and amount in the trailing hour and day.
+
+    The windows are ``(t - 1 h, t]`` and ``(t - 24 h, t]`` over the client's
+    transactions in the same currency, the transaction itself and same-time
+    transactions included; velocity like this is a standard fraud feature.
+    Transactions without a time get null features. The work is split into
+    client-hour buckets (see :mod:`fraudlane.operators.velocity`), so a very
+    active client never lands in a single task.
+    """
+    tune(spark)
+    t = _ledger(spark, root).select("tx_id", "client_id", "currency", "timestamp", "amount")
+    return trailing_velocity(t, ["client_id", "currency"], "timestamp", "amount", "tx_id", {"last_1h": 1, "last_24h": 24})
+
+
 # Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
 
 COUNT_LEDGER_ROWS_SQL = "SELECT count(*) AS rows FROM tx_ledger"
@@ -289,3 +305,17 @@ APPROX_DISTINCT_CLIENTS_DAILY_SQL = """
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, currency, count(DISTINCT client_id) AS clients, count(*) AS transactions
 FROM tx_ledger WHERE "timestamp" IS NOT NULL GROUP BY ALL
 """
+
+CLIENT_VELOCITY_FEATURES_SQL = """
+WITH t AS (
+  SELECT tx_id, client_id, currency, "timestamp", amount, epoch_us("timestamp") AS us FROM tx_ledger
+)
+SELECT tx_id, client_id, currency, "timestamp", amount,
+  CASE WHEN us IS NOT NULL THEN count(*) OVER h END AS last_1h_count,
+  CASE WHEN us IS NOT NULL THEN sum(amount) OVER h END AS last_1h_amount,
+  CASE WHEN us IS NOT NULL THEN count(*) OVER d END AS last_24h_count,
+  CASE WHEN us IS NOT NULL THEN sum(amount) OVER d END AS last_24h_amount
+FROM t
+WINDOW h AS (PARTITION BY client_id, currency ORDER BY us RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW),
+       d AS (PARTITION BY client_id, currency ORDER BY us RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)
+"""

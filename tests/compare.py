@@ -8,8 +8,6 @@ import math
 import os
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 TABLES = ["tx_messages", "tx_ledger", "client_profiles", "verdicts", "verdict_feed", "prediction_log",
           "api_requests", "consumer_offsets", "metric_points"]
@@ -25,32 +23,30 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None or v is pd.NaT or v is pd.NA:
+    """One value as a comparable Python value; null stays None and NaN becomes "NaN"."""
+    if v is None:
         return None
-    if isinstance(v, np.generic):
-        v = v.item()
-    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, datetime.date):
         return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, decimal.Decimal):
         return float(v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if isinstance(v, np.ndarray):
-        return tuple(v.tolist())
     if isinstance(v, list):
-        return tuple(v)
+        return tuple(_norm_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
     return v
 
 
-def _frame(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(x) if not (isinstance(x, float) and pd.isna(x) and not math.isnan(x)) else None for x in rec))
-    return rows
+def _rows(table, columns: list[str]) -> list[tuple]:
+    """Rows of an Arrow table, which keeps null apart from NaN in every type."""
+    data = table.select(columns).to_pylist()
+    return [tuple(_norm_value(r[c]) for c in columns) for r in data]
 
 
 def _same(a, b, rel: float) -> bool:
@@ -70,16 +66,12 @@ def _key(row):
 
 def assert_same_rows(spark_df, sql: str, root: str, rel: float = 1e-9) -> int:
     """Spark rows equal the SQL rows as multisets (floats within ``rel``). Returns the row count."""
-    got = spark_df.toPandas()
-    want = duck(root).execute(sql).fetchdf()
-    columns = list(got.columns)
-    assert sorted(columns) == sorted(want.columns), (columns, list(want.columns))
-    for frame in (got, want):
-        for c in columns:
-            if isinstance(frame[c].dtype, pd.DatetimeTZDtype):
-                frame[c] = frame[c].dt.tz_convert("UTC").dt.tz_localize(None)
-    g = sorted(_frame(got, columns), key=_key)
-    w = sorted(_frame(want, columns), key=_key)
+    got = spark_df.toArrow()
+    want = duck(root).sql(sql).to_arrow_table()
+    columns = list(got.column_names)
+    assert sorted(columns) == sorted(want.column_names), (columns, list(want.column_names))
+    g = sorted(_rows(got, columns), key=_key)
+    w = sorted(_rows(want, columns), key=_key)
     assert len(g) == len(w), f"row counts differ: spark {len(g)} vs sql {len(w)}"
     for i, (x, y) in enumerate(zip(g, w)):
         assert all(_same(a, b, rel) for a, b in zip(x, y)), f"row {i} differs:\n spark {x}\n sql   {y}\n columns {columns}"

@@ -23,6 +23,7 @@ CASES = {
     "foreign_spend_by_client": (A.foreign_spend_by_client, A.FOREIGN_SPEND_BY_CLIENT_SQL),
     "top_clients_by_volume": (A.top_clients_by_volume, A.TOP_CLIENTS_BY_VOLUME_SQL),
     "decision_consistency": (A.decision_consistency, A.DECISION_CONSISTENCY_SQL),
+    "client_velocity_features": (A.client_velocity_features, A.CLIENT_VELOCITY_FEATURES_SQL),
     "latest_verdicts": (FB.latest_verdicts, FB.LATEST_VERDICTS_SQL),
     "apply_verdicts": (FB.apply_verdicts, FB.APPLY_VERDICTS_SQL),
     "review_queue": (FB.review_queue, FB.REVIEW_QUEUE_SQL),
