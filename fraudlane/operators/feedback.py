@@ -111,3 +111,40 @@ def verdict_overturns(verdicts: DataFrame) -> DataFrame:
         F.max(ordered)["is_fraud"].alias("current_is_fraud"),
         F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("is_fraud"))).alias("changes"),
     )
+
+
+def verdict_latency_profile(verdicts: DataFrame, tx: DataFrame) -> DataFrame:
+    """Time from a transaction's event time to each verdict on it, per reviewer and verdict day.
+
+    Only verdicts with a time on stored transactions with a time count. A
+    verdict is its transaction's first (earliest, then lowest id) and/or
+    current (latest, then highest id). The first and current ids come from
+    a hash aggregate per ``tx_id`` joined back on the same key as the ledger,
+    so a transaction with very many verdicts is combined map-side, not sorted
+    in one task. Latencies are in seconds; a negative one is a verdict stamped
+    before its transaction (``early_verdicts``).
+    """
+    v = verdicts.where(F.col("tx_id").isNotNull() & F.col("labeled_at").isNotNull()).select(
+        "id", "tx_id", "labeled_by", "labeled_at"
+    )
+    t = tx.where(F.col("timestamp").isNotNull()).select("tx_id", F.col("timestamp").alias("_event"))
+    order = F.struct("labeled_at", "id")
+    ends = v.groupBy("tx_id").agg(F.min(order)["id"].alias("_first"), F.max(order)["id"].alias("_current"))
+    latency = (F.unix_micros("labeled_at") - F.unix_micros("_event")) / F.lit(1_000_000.0)
+    rows = v.join(t, "tx_id").join(ends, "tx_id").select(
+        "labeled_by",
+        F.to_date("labeled_at").alias("day"),
+        latency.alias("_lat"),
+        (F.col("id") == F.col("_first")).alias("_is_first"),
+        (F.col("id") == F.col("_current")).alias("_is_current"),
+    )
+    return rows.groupBy("labeled_by", "day").agg(
+        F.count(F.lit(1)).alias("verdicts"),
+        F.count_if("_is_first").alias("first_verdicts"),
+        F.count_if("_is_current").alias("current_verdicts"),
+        F.avg("_lat").alias("mean_latency_s"),
+        F.max("_lat").alias("max_latency_s"),
+        F.avg(F.when(F.col("_is_first"), F.col("_lat"))).alias("mean_first_latency_s"),
+        F.count_if((F.col("_lat") >= 0) & (F.col("_lat") <= 3600)).alias("within_1h"),
+        F.count_if(F.col("_lat") < 0).alias("early_verdicts"),
+    )

@@ -122,6 +122,12 @@ def verdict_overturns(spark: SparkSession, root: str) -> DataFrame:
     return FB.verdict_overturns(read_table(spark, root, "verdicts"))
 
 
+def verdict_latency_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How long transactions wait for a verdict, per reviewer and day, to size review staffing."""
+    tune(spark)
+    return FB.verdict_latency_profile(read_table(spark, root, "verdicts"), read_table(spark, root, "tx_ledger"))
+
+
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
     return FB.labelled_transactions(read_table(spark, root, "tx_ledger"), read_table(spark, root, "verdicts"))
 
@@ -346,3 +352,25 @@ SELECT least(floor(score * 10), 9) / 10 AS band, count(*) AS labelled, count(*)
        avg(score) AS mean_score, count(*) FILTER (WHERE label) / count(*) AS fraud_rate
 FROM lab WHERE score IS NOT NULL AND lower(CAST(score AS VARCHAR)) <> 'nan' GROUP BY 1
 """
+
+VERDICT_LATENCY_PROFILE_SQL = """
+WITH v AS (
+  SELECT v.id, v.tx_id, v.labeled_by, v.labeled_at, t."timestamp" AS event_ts
+  FROM verdicts v JOIN tx_ledger t ON v.tx_id = t.tx_id
+  WHERE v.labeled_at IS NOT NULL AND t."timestamp" IS NOT NULL
+), r AS (
+  SELECT labeled_by, labeled_at,
+    row_number() OVER (PARTITION BY tx_id ORDER BY labeled_at, id) = 1 AS is_first,
+    row_number() OVER (PARTITION BY tx_id ORDER BY labeled_at DESC, id DESC) = 1 AS is_current,
+    (epoch_us(labeled_at) - epoch_us(event_ts)) / 1e6 AS lat
+  FROM v
+)
+SELECT labeled_by, CAST(labeled_at AS DATE) AS day, count(*) AS verdicts,
+  count(*) FILTER (WHERE is_first) AS first_verdicts,
+  count(*) FILTER (WHERE is_current) AS current_verdicts,
+  avg(lat) AS mean_latency_s, max(lat) AS max_latency_s,
+  avg(lat) FILTER (WHERE is_first) AS mean_first_latency_s,
+  count(*) FILTER (WHERE lat >= 0 AND lat <= 3600) AS within_1h,
+  count(*) FILTER (WHERE lat < 0) AS early_verdicts
+FROM r GROUP BY 1, 2
+"""

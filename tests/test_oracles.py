@@ -30,6 +30,7 @@ CASES = {
     "review_backlog": (FB.review_backlog, FB.REVIEW_BACKLOG_SQL),
     "customer_history": (FB.customer_history, FB.CUSTOMER_HISTORY_SQL),
     "reviewer_workload": (FB.reviewer_workload, FB.REVIEWER_WORKLOAD_SQL),
+    "verdict_latency_profile": (FB.verdict_latency_profile, FB.VERDICT_LATENCY_PROFILE_SQL),
     "verdict_overturns": (FB.verdict_overturns, FB.VERDICT_OVERTURNS_SQL),
     "rule_precision_by_signal": (FB.rule_precision_by_signal, FB.RULE_PRECISION_BY_SIGNAL_SQL),
     "fraud_rate_by_segment": (FB.fraud_rate_by_segment, FB.FRAUD_RATE_BY_SEGMENT_SQL),
