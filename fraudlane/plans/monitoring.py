@@ -125,6 +125,14 @@ def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     return AL.episodes(evaluate_alert_rules(spark, root))
 
 
+def alert_notification_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every pending, firing and resolved change of the three alert rules, one row per change."""
+    tune(spark)
+    s = _samples(spark, root)
+    end = _end_us(s)
+    return AL.notifications(AL.evaluate_rules(s, end), end)
+
+
 def metric_gap_report(spark: SparkSession, root: str, step_s: float = 15.0) -> DataFrame:
     """Missed scrapes: consecutive samples of a series more than 1.5 intervals apart."""
     tune(spark)
