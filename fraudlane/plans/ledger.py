@@ -173,6 +173,20 @@ def replay_topic_to_ledger(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out}/ledger")
 
 
+def ledger_replay_idempotence(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The rows a second replay would add to a ledger that already holds a first replay.
+
+    A standing data-quality check: the replay is idempotent when this is
+    empty. The first replay is written under the run folder; the second is
+    planned over the stored ledger plus those rows, exactly as a rerun sees it.
+    """
+    tune(spark)
+    out = out_dir or work_dir(spark, "replay_check")
+    first = replay_topic_to_ledger(spark, root, f"{out}/first")
+    after_first = read_table(spark, root, "tx_ledger").select(LEDGER_COLUMNS).unionByName(first.select(LEDGER_COLUMNS))
+    return replay_rows(spark, root, after_first).select(LEDGER_COLUMNS)
+
+
 def daily_decision_report(spark: SparkSession, root: str) -> DataFrame:
     """New transactions of a replay per event day, decision and currency, with amounts."""
     tune(spark)

@@ -94,3 +94,9 @@ def test_stream_restart_appends_no_transaction_twice(spark, sf001):
     assert rows(final) == rows(L.replay_rows(spark, root))
     alerts = spark.read.parquet(f"{out}/topics/alerts")
     assert alerts.count() == alerts.select("tx_id").distinct().count()
+
+
+def test_second_replay_adds_nothing(spark, sf01):
+    out = tempfile.mkdtemp(prefix="replay-check-")
+    assert L.ledger_replay_idempotence(spark, sf01, out).count() == 0
+    assert spark.read.parquet(f"{out}/first/ledger").count() > 0  # the first replay did append rows
