@@ -59,15 +59,15 @@ def local_roots(n: int, ids: np.ndarray, neighbours) -> np.ndarray:
     ``neighbours(i)`` gives the positions linked to row ``i``. A group of copies costs one visit
     per row and gives one link per row, never all pairs.
     """
-    roots = np.full(n, -1, dtype=np.int64)
+    roots, seen = np.empty(n, np.int64), np.zeros(n, bool)
     for seed in np.argsort(ids, kind="stable"):
-        if roots[seed] >= 0:
+        if seen[seed]:
             continue
-        roots[seed] = ids[seed]
+        roots[seed], seen[seed] = ids[seed], True
         queue = [seed]
         while queue:
             near = neighbours(queue.pop())
-            near = near[roots[near] < 0]
-            roots[near] = ids[seed]
+            near = near[~seen[near]]
+            roots[near], seen[near] = ids[seed], True
             queue.extend(near)
     return roots

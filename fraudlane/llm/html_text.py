@@ -143,7 +143,7 @@ def first_label(text: str, link_density: float, chrome: bool, section: int) -> i
 def inherit(labels: list[int], sections: list[int]) -> list[int]:
     """Second pass: open blocks take the label of the nearest decided block of their section.
 
-    The earlier one wins a tie. Bad blocks inside an article are islands (an advert, a share bar)
+    A good one wins a tie. Bad blocks inside an article are islands (an advert, a share bar)
     and say nothing about its text, so only good ones count there; an article without any is good
     as a whole, and a page part outside articles without any decided block is bad.
     """
@@ -162,7 +162,7 @@ def inherit(labels: list[int], sections: list[int]) -> list[int]:
             last[s] = (i, labels[i])
         if labels[i] == OPEN:
             near = [x for x in (before[i], last.get(s)) if x]
-            out[i] = min(near, key=lambda x: abs(x[0] - i))[1] if near else (GOOD if s else BAD)
+            out[i] = min(near, key=lambda x: (abs(x[0] - i), -x[1]))[1] if near else (GOOD if s else BAD)
     return out
 
 

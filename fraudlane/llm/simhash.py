@@ -70,24 +70,28 @@ def build_tree(sample: np.ndarray, total: int, max_bits: int, leaf_rows: int, se
     nodes: list[tuple] = []
     leaves = 0
 
-    def grow(points: np.ndarray, depth: int) -> int:
+    def grow(points: np.ndarray) -> int:
+        """A node is worth having if comparing within its two sides costs clearly less than within the whole."""
         nonlocal leaves
-        if len(points) * scale > leaf_rows and len(points) >= 16 and depth < 40:
-            vantage = points[rng.integers(len(points))]
-            away = np.bitwise_count(points ^ vantage).astype(np.int64)
-            radius = int(np.median(away))
-            if radius >= away.max():
-                radius = int(away.max()) - 1
-            outer = away > radius - max_bits
-            if outer.sum() < 0.95 * len(points):
+        if len(points) * scale > leaf_rows and len(points) >= 16:
+            best = (0.85 * len(points) ** 2, None, 0)
+            for vantage in rng.choice(points, 6):
+                away = np.bitwise_count(points ^ vantage).astype(np.int64)
+                for radius in {int(r) for r in np.quantile(away, (0.3, 0.5, 0.7))}:
+                    cost = float(np.sum(away <= radius)) ** 2 + float(np.sum(away > radius - max_bits)) ** 2
+                    if cost < best[0]:
+                        best = (cost, vantage, radius)
+            _, vantage, radius = best
+            if vantage is not None:
+                away = np.bitwise_count(points ^ vantage).astype(np.int64)
                 at = len(nodes)
                 nodes.append(())
-                nodes[at] = (vantage, radius, grow(points[away <= radius], depth + 1), grow(points[outer], depth + 1))
+                nodes[at] = (vantage, radius, grow(points[away <= radius]), grow(points[away > radius - max_bits]))
                 return at
         leaves += 1
         return -leaves
 
-    grow(sample, 0)
+    grow(sample)
     return nodes
 
 

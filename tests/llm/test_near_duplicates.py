@@ -48,7 +48,8 @@ def test_groups_equal_brute_force(spark):
     values = np.concatenate([marks, chain, marks[:50] ^ np.int64(5), marks[:20], [0, 0, -1]])
     ids = rng.permutation(len(values)) - 40
     order = np.argsort(ids)
-    apart = np.bitwise_count(values[order, None] ^ values[None, order])
+    bits = values[order].view(np.uint64)
+    apart = np.bitwise_count(bits[:, None] ^ bits[None, :])
     want = ids[order][components(len(ids), apart <= 2)]
     frame = spark.createDataFrame([(int(i), int(v)) for i, v in zip(ids, values)], "doc_id bigint, fp bigint")
     got = sorted((r["doc_id"], r["component_id"]) for r in link_fingerprints(frame, "doc_id", leaf_rows=40).collect())

@@ -70,13 +70,13 @@ def test_language_of_odd_texts(spark):
 
 def test_toxic_spans(spark):
     # Invented sentences; the insult stands for any word that only labelled toxic texts hold.
-    clean = [(i, f"the garden number {i} is open to all of the people", 0) for i in range(200)]
-    toxic = [(1000 + i, f"the garden number {i} is run by a moron, and all of the people know", 1) for i in range(40)]
+    clean = [(i, f"the garden number {i} is a path for all of the people", 0) for i in range(200)]
+    toxic = [(1000 + i, f"the garden number {i} is a path for all of the moron people", 1) for i in range(40)]
     rows = spark.createDataFrame(clean + toxic, "doc_id bigint, text string, toxic int")
     model = fit_toxicity(rows)
-    new = spark.createDataFrame([(1, "a path for a moron, moron of the park"), (2, "a path for all of the people"), *[r[:2] for r in ODD]], "doc_id bigint, text string")
+    new = spark.createDataFrame([(1, "a path for the moron, moron people"), (2, "a path for all of the people"), *[r[:2] for r in ODD]], "doc_id bigint, text string")
     found = {r["doc_id"]: r for r in with_toxicity(new.where("doc_id <> 1 OR text IS NOT NULL"), model).collect()}
-    assert found[1]["toxic_spans"] == [[13, 25]] and found[1]["score"] > 0.7
+    assert found[1]["toxic_spans"] == [[15, 27]] and found[1]["score"] > 0.7
     assert found[2]["toxic_spans"] == [] and all(found[i]["score"] < 0.5 for i in (2, 3, 4, 5))
     assert fit_toxicity(rows.where("toxic = 0")) is None
     assert with_toxicity(new, None).where("score <> 0").count() == 0
