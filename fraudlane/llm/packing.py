@@ -8,7 +8,10 @@ is dealt anew and packed again as long as that saves sequences.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterable
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -25,48 +28,74 @@ END_ID = 1
 GROUP_ROWS = 50_000
 #: Tokenised words a task remembers.
 REMEMBERED = 1 << 19
+_SIDE_BY_SIDE = re.compile(r"(?:[^\w\s]|_){2}")
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordTokenizer:
     """Token ids of whole texts from a tokenizer that never joins characters across white space.
 
-    Most words recur, so each is tokenised once and remembered. A word of letters followed by
-    punctuation is the sum of both, and letters count lower-cased, as the tokenizer has it.
+    Most words recur, so each is tokenised once and remembered. The tokenizer lower-cases letters and
+    splits them from marks; where a text has no marks side by side, both can be done before the lookup,
+    which leaves fewer words to learn.
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _learn(self, words: Iterable[str]) -> None:
-        split: dict[str, tuple[str, ...]] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    @staticmethod
+    def split(text: str) -> list[str]:
+        if "'" in text or "Σ" in text or _SIDE_BY_SIDE.search(text):  # a capital sigma's lower case depends on its place
+            return text.split()
+        return text.lower().replace(",", " ,").replace(".", " .").split()
+
+    def _learn(self, words: set[str]) -> None:
+        """Letters with or without marks behind them are encoded many words at a time and cut at word ends."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        plain, ends, others = [], [], []
         for word in words:
             letters = word.rstrip(_MARKS)
-            if letters.isalpha() and "Σ" not in letters:  # a capital sigma's lower case depends on its place
-                split[word] = (letters.lower(), word[len(letters) :]) if letters != word else (letters.lower(),)
+            if letters.isalpha():
+                plain.append(word)
+                ends.append(1 if len(letters) == len(word) else 2)
             else:
-                split[word] = (word,)
-        new = list({part for parts in split.values() for part in parts} - self.parts.keys())
-        for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = np.array(coded.ids, "<u4").tobytes()
-        for word, parts in split.items():
-            self.words[word] = b"".join(map(self.parts.__getitem__, parts))
+                others.append(word)
+        lines = [" ".join(plain[at : at + 200]) for at in range(0, len(plain), 200)]
+        ids = np.array([i for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in line.ids], "<u4")
+        stops = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)[np.cumsum(ends, dtype=np.int64) - 1]
+        raw, at = ids.tobytes(), 0
+        for word, stop in zip(plain, stops.tolist(), strict=True):
+            self.known[word], at = raw[at:stop], stop
+        for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(coded.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterable[bytes]:
         """Ids of every text as little-endian unsigned 32-bit numbers."""
         for at in range(0, len(texts), 256):
-            split = [t.split() for t in texts[at : at + 256]]
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
-                self.parts.clear()
-            self._learn(set().union(*split) - self.words.keys())
-            for words in split:
-                yield b"".join(map(self.words.__getitem__, words))
+            split = [self.split(t) for t in texts[at : at + 256]]
+            coded = [list(map(self.known.get, words)) for words in split]
+            new = [(own, [k for k, ids in enumerate(own) if ids is None], words) for own, words in zip(coded, split, strict=True) if None in own]
+            if new:
+                self._learn({words[k] for _, places, words in new for k in places})
+                for own, places, words in new:
+                    for k in places:
+                        own[k] = self.known[words[k]]
+            yield from map(b"".join, coded)
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, with the words that its earlier tasks met."""
+    return WordTokenizer(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -78,7 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     definition = share(docs.sparkSession, tokenizer_json)
 
     def scan(batches):
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = worker_tokenizer(definition.value)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
