@@ -7,6 +7,8 @@ naive timestamps in raw messages are defined as UTC.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -84,7 +86,6 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     import shutil
-    import tempfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="fraudlane-pkg-")
@@ -106,6 +107,13 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _private_folder(spark: SparkSession) -> str:
+    """A temporary folder, which only a session in one process can share with its executors."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    return tempfile.mkdtemp(prefix="fraudlane-")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, taken from ``spark.checkpoint.dir``.
 
@@ -116,12 +124,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        import tempfile
-
-        configured = tempfile.mkdtemp(prefix="fraudlane-")
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _private_folder(spark))
     return sc.getCheckpointDir()
 
 
@@ -134,8 +137,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fraudlane-"))
+        spark.sparkContext.setCheckpointDir(_private_folder(spark))
         base = spark.sparkContext.getCheckpointDir()
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")

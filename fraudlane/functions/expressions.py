@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from fraudlane.config import ACCEPT, REJECT, REJECT_AT, REVIEW, REVIEW_AT
 
 # Canonical lower-case UUID, 8-4-4-4-12 hex digits.
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 # ISO-8601 date-time: naive, with Z, or with a +hh:mm / -hh:mm offset.
-ISO_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_iso_timestamp(text: Column) -> Column:

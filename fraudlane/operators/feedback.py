@@ -138,7 +138,7 @@ def verdict_latency_profile(verdicts: DataFrame, tx: DataFrame) -> DataFrame:
         (F.col("id") == F.col("_first")).alias("_is_first"),
         (F.col("id") == F.col("_current")).alias("_is_current"),
     )
-    return rows.groupBy("labeled_by", "day").agg(
+    return rows.groupBy(reviewer_name(F.col("labeled_by")).alias("labeled_by"), "day").agg(
         F.count(F.lit(1)).alias("verdicts"),
         F.count_if("_is_first").alias("first_verdicts"),
         F.count_if("_is_current").alias("current_verdicts"),

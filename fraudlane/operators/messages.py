@@ -20,7 +20,7 @@ from fraudlane.functions.expressions import UUID_PATTERN, parse_iso_timestamp
 TX_STRING_FIELDS = ["tx_id", "client_id", "currency", "country", "merchant_cat", "ip_address"]
 
 # A JSON number as written (no leading '+', no spaces).
-NUMBER_PATTERN = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 FIELDS = "_fields"  # internal: map<string, variant> of the payload's top-level keys
@@ -75,10 +75,13 @@ def number_text(name: str) -> Column:
 
     Spark normalises parsed numbers (``17.730`` becomes ``17.73``, large values
     go to scientific notation), so the digits are taken from the payload text.
+    Nested objects may hold a field of the same name; the digits must have the
+    parsed top-level value.
     """
-    written = F.regexp_extract(
-        F.col("raw"), r'"' + name + r'"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)', 1
-    )
+    pattern = r'"' + name + r'"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+    value = F.variant_get(_field(name), "$", "double")
+    found = F.filter(F.regexp_extract_all(F.col("raw"), F.lit(pattern), F.lit(1)), lambda t: t.try_cast("double") == value)
+    written = F.coalesce(F.get(found, F.lit(0)), F.lit(""))
     return (
         F.when(_json_type(name).rlike(NUMERIC_TYPES), F.when(written != "", written).otherwise(F.variant_get(_field(name), "$", "string")))
         .otherwise(text_field(name))
@@ -114,12 +117,22 @@ def settle(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
+def json_object(text: Column) -> Column:
+    """Fields of a text that is one JSON object and nothing else; null for any other text.
+
+    Read as the only element of an array, an object followed by more text or
+    written with single quotes is refused instead of being cut short.
+    """
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(whole) == 1) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z"), F.get(whole, F.lit(0)))
+
+
 def parse_payload(messages: DataFrame) -> DataFrame:
     """Add ``raw`` (UTF-8 text or null), ``keys`` (sorted) and ``parsed``."""
     text = F.col("value").cast("string")
     return settle(
         spread(messages).withColumn("raw", F.when(F.is_valid_utf8(text), text))
-        .withColumn(FIELDS, F.from_json(F.col("raw"), "map<string,variant>"))
+        .withColumn(FIELDS, json_object(F.col("raw")))
         .withColumn("parsed", F.col(FIELDS).isNotNull())
         .withColumn("keys", F.coalesce(F.array_sort(F.map_keys(F.col(FIELDS))), F.array().cast("array<string>")))
     )

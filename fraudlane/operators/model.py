@@ -10,12 +10,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlane.functions.expressions import is_number
 from fraudlane.operators.feedback import _recency
 from fraudlane.operators.scoring import FEATURE_COLUMNS, build_features, enrich_transactions
+from fraudlane.sources.tables import read_or_empty
 
 DEFAULT_CUTOFF = "2025-09-22T00:00:00Z"
 
@@ -79,6 +80,11 @@ def save_model(model: PipelineModel, root: str, version: str) -> str:
     return path
 
 
+def model_saved(spark: SparkSession, root: str, version: str) -> bool:
+    """Whether ``version`` was published; any fault but a missing folder is raised."""
+    return bool(read_or_empty(spark, f"{model_path(root, version)}/metadata", "value string", "text").take(1))
+
+
 def load_model(root: str, version: str) -> PipelineModel:
     return PipelineModel.load(model_path(root, version))
 

@@ -365,7 +365,7 @@ WITH v AS (
     (epoch_us(labeled_at) - epoch_us(event_ts)) / 1e6 AS lat
   FROM v
 )
-SELECT labeled_by, CAST(labeled_at AS DATE) AS day, count(*) AS verdicts,
+SELECT lower(trim(labeled_by)) AS labeled_by, CAST(labeled_at AS DATE) AS day, count(*) AS verdicts,
   count(*) FILTER (WHERE is_first) AS first_verdicts,
   count(*) FILTER (WHERE is_current) AS current_verdicts,
   avg(lat) AS mean_latency_s, max(lat) AS max_latency_s,

@@ -7,6 +7,8 @@ rules, decide, and append to the ledger without repeating a stored ``tx_id``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from fraudlane.operators import messages as M
 from fraudlane.operators.constraints import earliest_per_key
 from fraudlane.operators.scoring import build_features, decide, enrich_transactions, score_rules
 from fraudlane.sources.sinks import publish_topic, write_clustered, write_table
-from fraudlane.sources.tables import LEDGER_SCHEMA, read_table
+from fraudlane.sources.tables import LEDGER_SCHEMA, read_or_empty, read_table
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
 ENRICHED_COLUMNS = ["partition", "offset", "tx_id", "client_id", "amount", "currency", "country", "merchant_cat",
@@ -162,29 +164,31 @@ def replay_rows(spark: SparkSession, root: str, stored: DataFrame | None = None)
 def replay_topic_to_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Batch replay of the whole topic into the ledger; safe to rerun.
 
-    Writes the new ledger rows to ``<out>/ledger`` and the rejected messages
-    to ``<out>/quarantine``, then returns the appended rows as written.
+    Each run writes its new ledger rows and rejected messages to a folder of its
+    own below ``<out>/ledger`` and ``<out>/quarantine`` and returns the ledger
+    rows it appended. Rows that earlier runs wrote there count as stored.
     """
     tune(spark)
     out = out_dir or work_dir(spark, "replay")
-    write_table(M.quarantine_rows(M.validated_messages(_messages(spark, root))), f"{out}/quarantine")
-    stored = read_table(spark, root, "tx_ledger")
-    write_table(replay_rows(spark, root, stored), f"{out}/ledger")
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out}/ledger")
+    run = f"run={uuid.uuid4().hex}"
+    rejected = M.quarantine_rows(M.validated_messages(_messages(spark, root)))
+    known = read_or_empty(spark, f"{out}/quarantine", rejected.schema).select("partition", "offset")
+    write_table(rejected.join(known, ["partition", "offset"], "left_anti").select(rejected.columns), f"{out}/quarantine/{run}")
+    earlier = read_or_empty(spark, f"{out}/ledger", LEDGER_SCHEMA).select(LEDGER_COLUMNS)
+    stored = read_table(spark, root, "tx_ledger").select(LEDGER_COLUMNS).unionByName(earlier)
+    write_table(replay_rows(spark, root, stored), f"{out}/ledger/{run}")
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out}/ledger/{run}")
 
 
 def ledger_replay_idempotence(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The rows a second replay would add to a ledger that already holds a first replay.
+    """The rows that a second replay into the same folder appends after a first one.
 
-    A standing data-quality check: the replay is idempotent when this is
-    empty. The first replay is written under the run folder; the second is
-    planned over the stored ledger plus those rows, exactly as a rerun sees it.
+    A standing data-quality check: the replay is idempotent when this is empty.
     """
     tune(spark)
     out = out_dir or work_dir(spark, "replay_check")
-    first = replay_topic_to_ledger(spark, root, f"{out}/first")
-    after_first = read_table(spark, root, "tx_ledger").select(LEDGER_COLUMNS).unionByName(first.select(LEDGER_COLUMNS))
-    return replay_rows(spark, root, after_first).select(LEDGER_COLUMNS)
+    replay_topic_to_ledger(spark, root, out)
+    return replay_topic_to_ledger(spark, root, out).select(LEDGER_COLUMNS)
 
 
 def daily_decision_report(spark: SparkSession, root: str) -> DataFrame:
@@ -286,15 +290,24 @@ def cluster_ledger_layout(spark: SparkSession, root: str, out_dir: str | None =
     return back.groupBy("tx_date", "decision").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def load_customer_profiles(spark: SparkSession, root: str, incoming: DataFrame | None = None) -> DataFrame:
-    """Profile rows to insert: incoming clients not stored yet, first row per client, defaults filled."""
+def load_customer_profiles(spark: SparkSession, root: str, incoming: DataFrame | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Insert the incoming clients that are not stored yet and return their rows.
+
+    Of several incoming rows of a client the first created wins. Omitted
+    columns take the table's defaults.
+    """
     from fraudlane.operators.constraints import insert_if_absent
     from fraudlane.operators.defaults import with_profile_defaults
 
     tune(spark)
     stored = read_table(spark, root, "client_profiles")
     batch = with_profile_defaults(incoming if incoming is not None else read_table(spark, root, "client_profiles"))
-    return insert_if_absent(stored, batch, ["client_id"])
+    order = ["created_at", *(c for c in batch.columns if c not in ("client_id", "created_at"))]
+    new = insert_if_absent(stored, batch, ["client_id"], order)
+    path = f"{out_dir or work_dir(spark, 'profiles')}/client_profiles"
+    write_table(new, path)
+    return spark.read.schema(new.schema).parquet(path)
 
 
 # Reference SQL (DuckDB, over views named like the tables) stating what each query returns.

@@ -55,11 +55,9 @@ def score_with_model(spark: SparkSession, root: str, version: str = DEFAULT_VERS
     """
     tune(spark)
     model_root = model_root or work_dir(spark, "models")
-    try:
-        model = ML.load_model(model_root, version)
-    except Exception:
+    if not ML.model_saved(spark, model_root, version):
         train_fraud_model(spark, root, version, model_root=model_root)
-        model = ML.load_model(model_root, version)
+    model = ML.load_model(model_root, version)
     rows = build_features(unscored_new_rows(spark, root))
     scored = ML.apply_model(model, rows)
     out = scored.select("tx_id", "score", decide_expr(F.col("score")).alias("decision"), F.lit(version).alias("model_version"))
@@ -157,16 +155,18 @@ def retrain_with_new_verdicts(spark: SparkSession, root: str, live_version: str
                               cutoff: str = ML.DEFAULT_CUTOFF, model_root: str | None = None) -> DataFrame:
     """Refit on every verdict so far and publish the fit as a new version if it beats the live one.
 
-    Both are compared on the same held-out rows (event time at or after
-    ``cutoff``, current verdicts): the candidate's AUC against the AUC of the
-    live version's logged scores. The candidate is saved only when it wins.
+    The live version is the one whose latest scores the ledger holds. Both are
+    compared on the held-out rows that it scored (event time at or after
+    ``cutoff``, current verdicts). The candidate is saved only when it wins.
     Returns one row describing the decision.
     """
     tune(spark)
     model_root = model_root or work_dir(spark, "models")
     preds = ML.dedupe_predictions(read_table(spark, root, "prediction_log"))
     if live_version is None:
-        live_version = _scalar(preds.groupBy("model_version").agg(F.max("scored_at").alias("m")).orderBy(F.desc("m")).select("model_version"))
+        stored = read_table(spark, root, "tx_ledger").select("tx_id", F.col("score").alias("_stored"))
+        used = preds.join(stored, "tx_id").where(F.col("score") == F.col("_stored"))
+        live_version = _scalar(used.groupBy("model_version").agg(F.max("scored_at").alias("m")).orderBy(F.desc("m")).select("model_version"))
     new_version = new_version or f"{live_version or 'model'}-retrained"
     ex = ML.training_examples(read_table(spark, root, "tx_ledger"), read_table(spark, root, "client_profiles"),
                               read_table(spark, root, "verdicts"), cutoff, train_label="current")
@@ -176,6 +176,8 @@ def retrain_with_new_verdicts(spark: SparkSession, root: str, live_version: str
     cand = ML.apply_model(model, test).select("tx_id", "label", "score", F.lit("candidate").alias("g"))
     live = test.select("tx_id", "label").join(preds.where(F.col("model_version") == F.lit(live_version)).select("tx_id", "score"), "tx_id")
     live = live.select("tx_id", "label", "score", F.lit("live").alias("g"))
+    if live_version is not None:
+        cand = cand.join(live.select("tx_id"), "tx_id", "left_semi")
     aucs = {r["g"]: (r["auc"], r["labelled"]) for r in ML.auc_by_group(cand.unionByName(live), "g").collect()}
     cand_auc, n = aucs.get("candidate", (None, 0))
     live_auc, live_n = aucs.get("live", (None, 0))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -121,6 +122,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, format: str = "parquet") -> DataFrame:
+    """A stored folder, or an empty frame of ``schema`` when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).format(format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _single_local_file(path: str) -> bool:
     import os
 

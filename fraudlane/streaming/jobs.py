@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from fraudlane.config import TOPIC_ALERTS, TOPIC_ENRICHED, TOPIC_PREDICTIONS, tune, work_dir
 from fraudlane.functions.expressions import decide_expr, is_number, label_series
@@ -154,11 +155,9 @@ def stream_model_scoring(spark: SparkSession, root: str, version: str = "fraud-l
     tune(spark)
     out = out_dir or work_dir(spark, "model_stream")
     model_root = model_root or f"{out}/models"
-    try:
-        model = ML.load_model(model_root, version)
-    except Exception:
+    if not ML.model_saved(spark, model_root, version):
         train_fraud_model(spark, root, version, model_root=model_root)
-        model = ML.load_model(model_root, version)
+    model = ML.load_model(model_root, version)
     stream = M.validated_messages(read_table_stream(spark, root, "tx_messages", max_files_per_trigger)).where("valid")
 
     def batch_fn(df: DataFrame, bid: int) -> None:
@@ -211,18 +210,31 @@ def stream_decision_counts(spark: SparkSession, root: str, delay: str = "10 minu
     return spark.read.schema("window_end timestamp, decision string, transactions bigint").parquet(f"{out}/counts")
 
 
+def _start_updates(windows: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Write the rows that each batch changes, so that windows still open at the end of a run are not withheld."""
+    return (
+        windows.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, folder, bid))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+
+
+def latest_updates(spark: SparkSession, folder: str, schema: T.StructType, key: list[str]) -> DataFrame:
+    """The last version of every row that :func:`_start_updates` wrote."""
+    rows = read_or_empty(spark, folder, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    last = rows.groupBy(*key).agg(F.max_by(F.struct(*schema.names), "batch").alias("_last"))
+    return last.select("_last.*")
+
+
 def stream_latency_quantile_approx(spark: SparkSession, root: str, delay: str = "10 minutes", out_dir: str | None = None) -> DataFrame:
-    """Approximate p95 latency per instance and minute on the request stream (closed windows)."""
+    """Approximate p95 latency per instance and minute on the request stream."""
     tune(spark)
     out = out_dir or work_dir(spark, "latency_stream")
     r = read_table_stream(spark, root, "api_requests").where(F.col("duration_s").isNotNull())
     agg = r.withWatermark("ts", delay).groupBy(F.window("ts", "1 minute"), "instance").agg(
         F.percentile_approx("duration_s", 0.95, 10000).alias("value"), F.count(F.lit(1)).alias("count"))
     agg = agg.select("instance", F.col("window.end").alias("window_end"), "value", "count")
-    q = agg.writeStream.format("parquet").outputMode("append").option("path", f"{out}/rows").option(
-        "checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
-    run_available(q)
-    return spark.read.schema("instance string, window_end timestamp, value double, count bigint").parquet(f"{out}/rows")
+    run_available(_start_updates(agg, f"{out}/rows", f"{out}/_checkpoint"))
+    return latest_updates(spark, f"{out}/rows", agg.schema, ["instance", "window_end"])
 
 
 def stream_current_verdicts(spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -294,8 +306,8 @@ def stream_metric_samples_ingest(spark: SparkSession, root: str, out_dir: str |
 def monitor_metrics_stream(spark: SparkSession, root: str, delay: str = "10 minutes", out_dir: str | None = None) -> DataFrame:
     """The three alerted series computed continuously, appended to a metric table.
 
-    Each source gets a 10-minute watermark; a window is appended once the
-    watermark passes its end. Latency uses the exact nearest rank over the
+    Each source gets a 10-minute watermark. Every batch writes the windows it
+    changed, open ones too, and the latest version of a window counts. Latency uses the exact nearest rank over the
     window's sorted durations (a 15-second window per instance is small).
     """
     tune(spark)
@@ -322,15 +334,10 @@ def monitor_metrics_stream(spark: SparkSession, root: str, delay: str = "10 minu
     lag = lag.select(F.lit("kafka_consumer_group_lag").alias("metric"),
                      F.concat(F.lit("consumergroup="), F.col("consumer_group"), F.lit(",topic="), F.col("topic")).alias("series"),
                      "ts", F.col("value").cast("double").alias("value"))
-    queries = []
-    for name, df in (("score", avg), ("latency", lat), ("lag", lag)):
-        queries.append(df.writeStream.format("parquet").outputMode("append").option("path", f"{out}/samples/{name}")
-                       .option("checkpointLocation", f"{out}/_checkpoint/{name}").trigger(availableNow=True).start())
-    for q in queries:
-        run_available(q)
-    schema = "metric string, series string, ts timestamp, value double"
-    parts = [spark.read.schema(schema).parquet(f"{out}/samples/{n}") for n in ("score", "latency", "lag")]
-    return reduce(DataFrame.unionByName, parts)
+    parts = {"score": avg, "latency": lat, "lag": lag}
+    for query in [_start_updates(df, f"{out}/samples/{name}", f"{out}/_checkpoint/{name}") for name, df in parts.items()]:
+        run_available(query)
+    return reduce(DataFrame.unionByName, [latest_updates(spark, f"{out}/samples/{name}", df.schema, ["metric", "series", "ts"]) for name, df in parts.items()])
 
 
 def alert_state_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -99,4 +99,4 @@ def test_stream_restart_appends_no_transaction_twice(spark, sf001):
 def test_second_replay_adds_nothing(spark, sf01):
     out = tempfile.mkdtemp(prefix="replay-check-")
     assert L.ledger_replay_idempotence(spark, sf01, out).count() == 0
-    assert spark.read.parquet(f"{out}/first/ledger").count() > 0  # the first replay did append rows
+    assert spark.read.parquet(f"{out}/ledger").count() > 0  # the first replay did append rows
