@@ -28,7 +28,7 @@ END_ID = 1
 GROUP_ROWS = 50_000
 #: Tokenised words a task remembers.
 REMEMBERED = 1 << 19
-_SIDE_BY_SIDE = re.compile(r"(?:[^\w\s]|_){2}")
+_SIDE_BY_SIDE = re.compile(r"[^\w\s][^\w\s]")
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -53,7 +53,7 @@ class WordTokenizer:
 
     @staticmethod
     def split(text: str) -> list[str]:
-        if "'" in text or "Σ" in text or _SIDE_BY_SIDE.search(text):  # a capital sigma's lower case depends on its place
+        if "'" in text or "_" in text or "Σ" in text or _SIDE_BY_SIDE.search(text):  # a capital sigma's lower case depends on its place
             return text.split()
         return text.lower().replace(",", " ,").replace(".", " .").split()
 
