@@ -73,9 +73,12 @@ def forward_backward(odds: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -
 
 
 def document_measures(chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Per document: logs of the expected number of toxic words, of all words and of their ratio, and 1."""
-    sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), chances, len(lengths))
-    return np.stack([np.log(sums + 0.05), np.log(lengths + 10.0), np.log((sums + 0.05) / (lengths + 10.0)), np.ones(len(lengths))], 1)
+    """Per document: logs of the expected number of toxic words and of their share, and 1.
+
+    Words that are hardly toxic count as clean, or their small chances would add up in a long text.
+    """
+    sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), np.where(chances >= 0.1, chances, 0.0), len(lengths))
+    return np.stack([np.log(sums + 0.05), np.log((sums + 0.05) / (lengths + 10.0)), np.ones(len(lengths))], 1)
 
 
 def _tied_features(features: np.ndarray, words: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
@@ -123,12 +126,12 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> ToxicityMode
         slope[BUCKETS] -= 1e-3 * theta[BUCKETS]
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         theta -= 0.2 * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-8)
-    model = ToxicityModel(theta[:BUCKETS].astype(np.float32), float(theta[BUCKETS]), theta[BUCKETS + 1 :].reshape(2, 2), np.zeros(4))
+    model = ToxicityModel(theta[:BUCKETS].astype(np.float32), float(theta[BUCKETS]), theta[BUCKETS + 1 :].reshape(2, 2), np.zeros(3))
     odds = np.exp(np.clip(theta[features].sum(1) + theta[BUCKETS], -30, 30))[tokens]
     x = document_measures(forward_backward(odds, lengths, model.steps)[2], lengths)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ model.curve, -30, 30)))
-        model.curve -= np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(4), x.T @ (p - toxic) + 0.1 * model.curve)
+        model.curve -= np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(3), x.T @ (p - toxic) + 0.1 * model.curve)
     return model
 
 
