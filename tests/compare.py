@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["tx_messages", "tx_ledger", "client_profiles", "verdicts", "verdict_feed", "prediction_log",
-          "api_requests", "consumer_offsets", "metric_points"]
+          "api_requests", "consumer_offsets", "metric_points", "online_ledger"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

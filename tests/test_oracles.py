@@ -9,6 +9,7 @@ from fraudlane.plans import feedback as FB
 from fraudlane.plans import ledger as L
 from fraudlane.plans import models as MD
 from fraudlane.plans import monitoring as MO
+from fraudlane.plans import risk as R
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -49,6 +50,12 @@ CASES = {
     "shadow_model_comparison": (MD.shadow_model_comparison, MD.SHADOW_MODEL_COMPARISON_SQL),
     "score_drift_by_version": (MD.score_drift_by_version, MD.SCORE_DRIFT_BY_VERSION_SQL),
     "dedupe_redelivered_messages": (L.dedupe_redelivered_messages, L.DEDUPE_REDELIVERED_MESSAGES_SQL),
+    "client_amount_outliers": (R.client_amount_outliers, R.CLIENT_AMOUNT_OUTLIERS_SQL),
+    "impossible_travel": (R.impossible_travel, R.IMPOSSIBLE_TRAVEL_SQL),
+    "shared_ip_clients": (R.shared_ip_clients, R.SHARED_IP_CLIENTS_SQL),
+    "link_client_rings": (R.link_client_rings, R.LINK_CLIENT_RINGS_SQL),
+    "fraud_loss_report": (R.fraud_loss_report, R.FRAUD_LOSS_REPORT_SQL),
+    "feature_drift_report": (R.feature_drift_report, R.FEATURE_DRIFT_REPORT_SQL),
 }
 
 
