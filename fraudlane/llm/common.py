@@ -1,23 +1,10 @@
-"""Helpers shared by the text operators: intermediate tables, folds and bounded samples."""
+"""Helpers shared by the text operators: folds, bounded samples and shared models."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlane.config import work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder and read back.
-
-    Later steps then start from files that every executor can read, so a lost executor never
-    forces the steps before it to run again.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def fold(key: str, folds: int) -> Column:
     """Fold of a row from the CRC-32 of its key's text: the same at every scale and on every run."""

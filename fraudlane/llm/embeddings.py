@@ -15,8 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlane.llm.common import sample_at_most, share, stored
-from fraudlane.llm.graph import connected_components, local_roots
+from fraudlane.llm.common import sample_at_most, share
+from fraudlane.llm.graph import local_roots
+from fraudlane.operators.components import connected_components
+from fraudlane.sources.sinks import stored
 
 #: Vectors the rotations are learnt on.
 TRAIN_ROWS = 20_000
