@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlane.config import ensure_checkpoint_dir
@@ -64,28 +64,53 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, parent_key:
     return joined.withColumn("orphan", F.col(key).isNotNull() & F.col("_found").isNull()).drop("_pk", "_found")
 
 
-def assign_serial_ids(df: DataFrame, order: list[str], start: Column | int) -> DataFrame:
-    """Serial ids ``start + 1, start + 2, ...`` following ``order`` ascending, nulls first.
+def _ordered_slices(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` range-partitioned on the whole sort key, with ``_slice``, the place of its slice in the order.
 
-    ``order`` must tell every row apart. The rows are range-partitioned on the
-    whole sort key, so each task holds one contiguous slice of the order and
-    a hot value of the leading column is still split across tasks. The slice
-    sizes form a table with one row per slice (at most the shuffle partition
-    count, so its broadcast is bounded); their running sum gives each slice
-    its first id. The sliced rows are checkpointed before counting, so the
-    counts and the numbering see the same slices even when a task is rerun.
+    A hot value of the leading column is still split across tasks. The rows are checkpointed, so that every
+    later step sees the same slices even when a task is rerun.
     """
-    from pyspark.sql import Window
-
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    keys = [F.col(c).asc_nulls_first() for c in order]
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(slices, *keys).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    return df.repartitionByRange(slices, *keys).withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+
+def assign_serial_ids(df: DataFrame, order: list[str], start: Column | int) -> DataFrame:
+    """Serial ids ``start + 1, start + 2, ...`` following ``order`` ascending, nulls first.
+
+    ``order`` must tell every row apart. Each task numbers one slice of the order. The slice
+    sizes form a table with one row per slice (at most the shuffle partition
+    count, so its broadcast is bounded); their running sum gives each slice its first id.
+    """
+    sliced = _ordered_slices(df, order)
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     w_all = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(w_all), F.lit(0))).drop("_n")
-    w = Window.partitionBy("_slice").orderBy(*keys)
+    w = Window.partitionBy("_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     numbered = sliced.join(F.broadcast(offsets), "_slice").withColumn("_rn", F.row_number().over(w))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return numbered.withColumn("id", (start_col + F.col("_before") + F.col("_rn")).cast("long")).drop("_slice", "_before", "_rn")
+
+
+def largest_before(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the largest ``value`` of all rows before this one in ``order``, null if there is none.
+
+    Works on slices of the order like :func:`assign_serial_ids`, with one row per slice for what lies before it.
+    """
+    sliced = _ordered_slices(df, order)
+    tops = sliced.groupBy("_slice").agg(F.max(value).alias("_top"))
+    before = tops.withColumn("_before", F.max("_top").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))).drop("_top")
+    within = F.max(value).over(Window.partitionBy("_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, -1))
+    return sliced.join(F.broadcast(before), "_slice").withColumn(name, F.greatest("_before", within)).drop("_slice", "_before")
+
+
+def without_stored(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is not in ``stored``.
+
+    The stored keys are first narrowed to those of ``df``: when ``df`` is a small batch, Spark sends its keys
+    to the large table by its own size check instead of shuffling that table.
+    """
+    hits = stored.select(key).join(df.select(key).distinct(), key, "left_semi").distinct()
+    return df.join(hits, key, "left_anti")

@@ -54,8 +54,11 @@ def feature_vector_input(df: DataFrame) -> DataFrame:
     return df.withColumns({f"_x_{c}": F.col(c).cast("double") for c in FEATURE_COLUMNS})
 
 
-def fit_model(train: DataFrame, max_iter: int = 100, reg: float = 0.0) -> PipelineModel:
-    """Logistic regression on the rule features (booleans as 0/1), standardised."""
+def fit_model(train: DataFrame, max_iter: int = 100, reg: float = 0.02) -> PipelineModel:
+    """Logistic regression on the rule features (booleans as 0/1), standardised.
+
+    ``reg`` keeps the weights of rare flags small when there are few labelled transactions.
+    """
     assembler = VectorAssembler(inputCols=[f"_x_{c}" for c in FEATURE_COLUMNS], outputCol="_features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_prob", rawPredictionCol="_raw",
                             predictionCol="_pred", maxIter=max_iter, regParam=reg)

@@ -11,6 +11,7 @@ replaces, never duplicates, its own output.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,12 @@ from fraudlane.config import TOPIC_ALERTS, TOPIC_ENRICHED, TOPIC_PREDICTIONS, tu
 from fraudlane.functions.expressions import decide_expr, is_number, label_series
 from fraudlane.operators import messages as M
 from fraudlane.operators import model as ML
-from fraudlane.operators.constraints import earliest_per_key
+from fraudlane.operators.constraints import earliest_per_key, largest_before, null_safe_key, without_stored
 from fraudlane.operators.feedback import latest_verdicts
 from fraudlane.operators.scoring import build_features, decide, enrich_transactions, score_rules
 from fraudlane.plans.feedback import current_verdicts, known_id_table, storable_verdicts
 from fraudlane.plans.ledger import ALERT_COLUMNS, alerts_for, to_ledger_rows
-from fraudlane.sources.tables import LEDGER_SCHEMA, VERDICT_SCHEMA, read_table, read_table_stream
+from fraudlane.sources.tables import LEDGER_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA, read_table, read_table_stream
 from fraudlane.streaming.runner import earlier_batches, read_or_empty, run_available, write_batch
 
 SCORES_SCHEMA = T.StructType(
@@ -39,6 +40,10 @@ SCORES_SCHEMA = T.StructType(
     ]
 )
 
+PARKED_SCHEMA = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *VERDICT_SCHEMA.fields[1:]]
+)
+
 
 def _start(df: DataFrame, fn, checkpoint: str, max_files: int | None = None):
     return df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -63,7 +68,7 @@ def score_batch(spark: SparkSession, root: str, out: str, batch: DataFrame, batc
     stored = read_table(spark, root, "tx_ledger").select("tx_id").unionByName(
         earlier_batches(spark, f"{out}/ledger", LEDGER_SCHEMA, batch_id).select("tx_id")
     )
-    new = enrich_transactions(first.join(stored, "tx_id", "left_anti"), profiles)
+    new = enrich_transactions(without_stored(first, stored, "tx_id"), profiles)
     feats = build_features(new)
     scored = scorer(feats) if scorer else score_rules(feats)
     write_batch(to_ledger_rows(decide(scored)), f"{out}/ledger", batch_id)
@@ -88,44 +93,47 @@ def score_transaction_stream(spark: SparkSession, root: str, out_dir: str | None
     return read_or_empty(spark, f"{out}/ledger", LEDGER_SCHEMA).select([f.name for f in LEDGER_SCHEMA.fields])
 
 
-def ingest_verdict_batch(spark: SparkSession, root: str, out: str, batch: DataFrame, batch_id: int) -> None:
-    """One micro-batch of verdict ingestion with parking of not-yet-known transactions."""
+def _store_verdicts(spark: SparkSession, root: str, out: str, valid: DataFrame, known: DataFrame, batch_id: int) -> None:
+    """Store the verdicts of ``valid`` on known transactions that neither the table nor another batch holds."""
+    others = read_or_empty(spark, f"{out}/verdicts", T.StructType([*VERDICT_SCHEMA.fields, T.StructField("batch", T.LongType())]))
+    others = others.where(F.col("batch") != batch_id).drop("batch")
+    stored = read_table(spark, root, "verdicts").select(VERDICT_SCHEMA.names).unionByName(others)
+    start = stored.agg(F.max("id")).first()[0] or 0
+    write_batch(storable_verdicts(valid, known, stored, int(start)), f"{out}/verdicts", batch_id)
+
+
+def ingest_verdict_batch(spark: SparkSession, root: str, out: str, known: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    """One micro-batch of verdict ingestion: quarantine, store, and park what names an unknown transaction."""
     batch = batch.persist()
     write_batch(batch.where(~F.col("valid")).select("partition", "offset", "broker_ts", "reasons", "raw"), f"{out}/quarantine", batch_id)
-    cols = ["partition", "offset", "tx_id", "labeled_by", "labeled_at", "is_fraud"]
-    parked_schema = T.StructType([
-        T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), T.StructField("tx_id", T.StringType()),
-        T.StructField("labeled_by", T.StringType()), T.StructField("labeled_at", T.TimestampType()), T.StructField("is_fraud", T.BooleanType()),
-    ])
-    parked_before = read_or_empty(spark, f"{out}/parked/batch={batch_id - 1}", parked_schema) if batch_id > 0 else spark.createDataFrame([], parked_schema)
-    pending = batch.where("valid").select(*cols).unionByName(parked_before)
-    known = spark.read.parquet(f"{out}/known")
-    stored = read_table(spark, root, "verdicts").select("id", "tx_id", "labeled_by", "labeled_at", "is_fraud").unionByName(
-        earlier_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA, batch_id)
-    )
-    start = stored.agg(F.max("id")).first()[0] or 0
-    write_batch(storable_verdicts(pending, known, stored, int(start)), f"{out}/verdicts", batch_id)
-    waiting = pending.where(F.col("tx_id").isNotNull()).join(known, "tx_id", "left_anti")
-    write_batch(waiting.select(*cols), f"{out}/parked", batch_id)
+    valid = batch.where("valid").select(PARKED_SCHEMA.names)
+    _store_verdicts(spark, root, out, valid, known, batch_id)
+    write_batch(valid.where(F.col("tx_id").isNotNull()).join(known, "tx_id", "left_anti").select(PARKED_SCHEMA.names), f"{out}/parked", batch_id)
     batch.unpersist()
 
 
 def ingest_verdict_stream(spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the fraud-labels stream into the verdict table.
 
-    Verdicts whose transaction is not known yet are parked and retried with
-    every batch; those still unknown at the end are the orphans (the last
-    ``parked`` batch). The known transaction ids are written once when the
-    run starts, so no micro-batch decodes the raw topic again; a restart
-    takes them afresh. Returns the stored verdicts.
+    Verdicts whose transaction is not known yet are parked. Every run first takes the known transaction
+    ids afresh and stores the parked verdicts that they release, whether or not new verdicts came. Those
+    still without a transaction at the end of a run are in its folder below ``<out>/orphans``. Returns the stored verdicts.
     """
     tune(spark)
     out = out_dir or work_dir(spark, "verdict_stream")
-    known_id_table(spark, root, f"{out}/known")
+    run = f"run={uuid.uuid4().hex}"
+    known = known_id_table(spark, root, f"{out}/known/{run}")
+    parked = read_or_empty(spark, f"{out}/parked", PARKED_SCHEMA)
+    if parked.take(1):
+        # Released verdicts get batches below zero, which the stream itself never numbers.
+        numbers = read_or_empty(spark, f"{out}/verdicts", "id bigint, batch bigint")
+        _store_verdicts(spark, root, out, parked, known, min(0, numbers.agg(F.min("batch")).first()[0] or 0) - 1)
     stream = M.decode_verdicts(read_table_stream(spark, root, "verdict_feed", max_files_per_trigger))
-    q = _start(stream, lambda df, bid: ingest_verdict_batch(spark, root, out, df, bid), f"{out}/_checkpoint")
+    q = _start(stream, lambda df, bid: ingest_verdict_batch(spark, root, out, known, df, bid), f"{out}/_checkpoint")
     run_available(q)
-    return read_or_empty(spark, f"{out}/verdicts", VERDICT_SCHEMA).select([f.name for f in VERDICT_SCHEMA.fields])
+    orphans = read_or_empty(spark, f"{out}/parked", PARKED_SCHEMA).join(known, "tx_id", "left_anti")
+    orphans.select(PARKED_SCHEMA.names).write.parquet(f"{out}/orphans/{run}")
+    return read_or_empty(spark, f"{out}/verdicts", VERDICT_SCHEMA).select(VERDICT_SCHEMA.names)
 
 
 def stream_enrich_transactions(spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -165,7 +173,7 @@ def stream_model_scoring(spark: SparkSession, root: str, version: str = "fraud-l
                                            "merchant_cat", "ip_address", "timestamp"), ["tx_id"], ["broker_ts", "partition", "offset"])
         stored = read_table(spark, root, "tx_ledger").select("tx_id").unionByName(
             earlier_batches(spark, f"{out}/scores", SCORES_SCHEMA, bid).select("tx_id"))
-        new = enrich_transactions(first.join(stored, "tx_id", "left_anti"), read_table(spark, root, "client_profiles"))
+        new = enrich_transactions(without_stored(first, stored, "tx_id"), read_table(spark, root, "client_profiles"))
         scored = ML.apply_model(model, build_features(new))
         rows = scored.select("tx_id", "score", decide_expr(F.col("score")).alias("decision"), F.lit(version).alias("model_version"))
         write_batch(rows, f"{out}/scores", bid)
@@ -177,19 +185,63 @@ def stream_model_scoring(spark: SparkSession, root: str, version: str = "fraud-l
 
 def stream_dedup_transactions(spark: SparkSession, root: str, delay: str = "10 minutes", out_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drop repeated ``tx_id`` values on the valid message stream with bounded state.
+    """The first message of every ``tx_id`` on the valid message stream, without late ones.
 
-    ``dropDuplicatesWithinWatermark`` keeps one row per id while the id is
-    within ``delay`` of the event-time watermark, then forgets it; rows behind
-    the watermark are dropped, so this feeds metrics only, never the ledger.
+    Messages count in ``(broker_ts, partition, offset)`` order. One is late when its event time lies more than
+    ``delay`` behind the largest seen before it. This feeds metrics only, never the ledger, which stores late
+    rows too. The largest time seen and the ids kept are read from what earlier batches wrote, so
+    a restart goes on from them.
     """
     tune(spark)
     out = out_dir or work_dir(spark, "dedup_stream")
+    kept_schema, seen_schema = "partition int, offset bigint, tx_id string, timestamp timestamp", "latest timestamp"
+    order = ["broker_ts", "partition", "offset"]
     stream = M.validated_messages(read_table_stream(spark, root, "tx_messages", max_files_per_trigger)).where("valid")
-    d = stream.select("partition", "offset", "tx_id", "timestamp").withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["tx_id"])
-    q = d.writeStream.format("parquet").option("path", f"{out}/rows").option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
-    run_available(q)
-    return spark.read.parquet(f"{out}/rows").select("partition", "offset", "tx_id", "timestamp")
+
+    def batch_fn(df: DataFrame, bid: int) -> None:
+        seen = earlier_batches(spark, f"{out}/seen", T.StructType.fromDDL(seen_schema), bid).agg(F.unix_micros(F.max("latest"))).first()[0]
+        rows = largest_before(df.select(*order, "tx_id", "timestamp"), order, "timestamp", "_latest")
+        latest = F.greatest("_latest", F.timestamp_micros(F.lit(seen).cast("long")))
+        on_time = F.coalesce(F.col("timestamp") >= latest - F.expr(f"INTERVAL {delay}"), F.lit(True))
+        first = earliest_per_key(rows.where(on_time).select(*order, "tx_id", "timestamp"), ["tx_id"], order)
+        kept = earlier_batches(spark, f"{out}/rows", T.StructType.fromDDL(kept_schema), bid)
+        write_batch(without_stored(first, kept, "tx_id").select("partition", "offset", "tx_id", "timestamp"), f"{out}/rows", bid)
+        write_batch(rows.agg(F.max("timestamp").alias("latest")), f"{out}/seen", bid)
+
+    run_available(_start(stream, batch_fn, f"{out}/_checkpoint"))
+    return read_or_empty(spark, f"{out}/rows", kept_schema)
+
+
+def land_topics_stream(spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land the transaction and verdict topics in a replayable archive and report lost offsets.
+
+    Every message is kept with all its columns, decodable or not, once per topic, partition and offset. A batch
+    looks for messages archived before only within its own range of offsets, which Parquet finds by its
+    statistics. Returns messages, first and last offset and missing offsets per topic, partition and day.
+    """
+    tune(spark)
+    out = out_dir or work_dir(spark, "landed")
+    key = ["topic", "partition", "offset"]
+
+    def archive(folder: str):
+        def batch_fn(df: DataFrame, bid: int) -> None:
+            new = earliest_per_key(df, key, ["broker_ts", "key", "value"])
+            low, high = df.agg(F.min("offset"), F.max("offset")).first()
+            old = earlier_batches(spark, folder, MESSAGE_SCHEMA, bid).where(F.col("offset").between(low, high)).select(key)
+            write_batch(new.join(old, null_safe_key(new, old, key), "left_anti").select(MESSAGE_SCHEMA.names), folder, bid)
+
+        return batch_fn
+
+    names = ("tx_messages", "verdict_feed")
+    for query in [
+        _start(read_table_stream(spark, root, n, max_files_per_trigger), archive(f"{out}/archive/{n}"), f"{out}/_checkpoint/{n}") for n in names
+    ]:
+        run_available(query)
+    landed = reduce(DataFrame.unionByName, [read_or_empty(spark, f"{out}/archive/{n}", MESSAGE_SCHEMA) for n in names])
+    found = landed.groupBy("topic", "partition", F.to_date("broker_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    )
+    return found.withColumn("missing", F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages"))
 
 
 def stream_decision_counts(spark: SparkSession, root: str, delay: str = "10 minutes", out_dir: str | None = None) -> DataFrame:
