@@ -4,6 +4,10 @@ The models are variable-order Markov chains: the chance of a character mixes wha
 0 to ``ORDER`` characters, each order weighted by how much was seen there. One model knows accepted
 URLs, the other rejected ones. A URL's score is the difference of their log-likelihoods per
 character, turned into a probability by a logistic curve fitted on URLs the models have not seen.
+
+What a character adds to the score depends on itself and the ``ORDER`` characters before it, its
+window. Windows are counted exactly in Spark tables, so the models grow with the URLs; each block of URLs
+is then joined to what its own windows add.
 """
 
 from __future__ import annotations
@@ -12,19 +16,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlane.llm.common import share
+from fraudlane.sources.sinks import stored
 
 #: Longest context in characters.
 ORDER = 5
-#: Hash buckets that hold the counts of all contexts; they bound the model's size.
-BUCKETS = 1 << 18
+#: URLs whose windows are looked up together, in one task.
+BLOCK_URLS = 2000
 #: Weight of a shorter context against one observation of the longer one.
 BACK_OFF = 2.0
-_EDGE = 2
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Stands before and behind each URL; no character has this number.
+_EDGE = 0x110000
+#: Bits of a character's number; three of them fit one bigint.
+_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -74,77 +80,57 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = DEFAULT_
     return found
 
 
-def _contexts(urls: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of every character's contexts and of context plus character, by order; and the URL of each character."""
-    codes = [np.frombuffer(u.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64) for u in urls]
-    pad = np.full(ORDER, _EDGE, np.uint64)
-    stream = np.concatenate([x for c in codes for x in (pad, c, np.array([_EDGE], np.uint64))])
+def _windows(urls: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Window of every character, as two numbers of three characters each, and the URL it belongs to."""
+    codes = [np.frombuffer(u.encode("utf-32-le", "replace"), np.uint32).astype(np.int64) for u in urls]
+    pad = np.full(ORDER, _EDGE, np.int64)
+    stream = np.concatenate([x for c in codes for x in (pad, c, pad[:1])])
     lengths = np.array([len(c) + 1 for c in codes])
     starts = np.cumsum(lengths + ORDER) - lengths
     owner = np.repeat(np.arange(len(urls)), lengths)
     at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-    context = np.zeros(len(at), np.uint64)
-    before, after = [], []
-    for order in range(ORDER + 1):
-        if order:
-            context = (context + stream[at - order] + np.uint64(order)) * _STEP
-            context ^= context >> np.uint64(29)
-        salted = context + np.uint64(2 * order + 1)
-        mixed = (salted ^ (stream[at] << np.uint64(17))) * _STEP
-        before.append((salted * _STEP) >> np.uint64(46))
-        after.append((mixed ^ (mixed >> np.uint64(31))) * _STEP >> np.uint64(46))
-    return np.array(before, np.int64), np.array(after, np.int64), owner
-
-
-def _chances(before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Mixed chance of each character under one model; an unseen one starts from 1 in 256."""
-    chance = np.full(before.shape[1], 1 / 256)
-    for b, a in zip(before, after, strict=True):
-        chance = (np.minimum(counts[1][a], counts[0][b]) + BACK_OFF * chance) / (counts[0][b] + BACK_OFF)
-    return chance
-
+    first, last = ((stream[at - k - 2] << 2 * _BITS) | (stream[at - k - 1] << _BITS) | stream[at - k] for k in (3, 0))
+    return first, last, owner
 
-def raw_scores(urls: list[str], model: np.ndarray) -> np.ndarray:
-    """Log-likelihood under the accepted less the rejected model, per character."""
-    if not urls:
-        return np.zeros(0)
-    before, after, owner = _contexts(urls)
-    gain = np.log(_chances(before, after, model[1])) - np.log(_chances(before, after, model[0]))
-    return np.bincount(owner, gain, len(urls)) / np.bincount(owner, minlength=len(urls))
 
+def _distinct(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position of one character for each distinct window, in the windows' order, and the window of each character."""
+    order = np.lexsort((last, first))
+    new = np.append(True, (np.diff(first[order]) != 0) | (np.diff(last[order]) != 0))
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
 
-def _part(urls: DataFrame, url_col: str, label_col: str, low: int, high: int) -> DataFrame:
-    return urls.where(F.pmod(F.xxhash64(url_col), F.lit(10)).between(low, high)).select(
-        F.coalesce(url_col, F.lit("")).alias("url"), F.col(label_col).cast("int").alias("label")
-    )
 
+def _ending(order: int) -> tuple[Column, Column]:
+    """The last ``order`` characters before a window's own, and that one."""
+    kept = [(1 << _BITS * min(3, max(0, n))) - 1 for n in (order - 2, order + 1)]
+    return F.col("first").bitwiseAND(F.lit(kept[0])).alias("first"), F.col("last").bitwiseAND(F.lit(kept[1])).alias("last")
 
-def _slices(frame: pd.DataFrame, rows: int = 4000):
-    return (frame.iloc[i : i + rows] for i in range(0, len(frame), rows))
 
+def window_gains(windows: DataFrame) -> DataFrame:
+    """What each window adds to a URL's score: ``first``, ``last`` and ``gain``.
 
-def count_contexts(urls: DataFrame) -> np.ndarray:
-    """Counts over all rows of ``urls`` (``url``, ``label`` 0 or 1), as ``[label, context or character, bucket]``.
-
-    Tasks add up their own URLs; what reaches the driver is one sum per bucket, so its size is fixed.
+    ``windows`` has ``first``, ``last`` and how often they were seen in ``rejected`` and ``accepted`` URLs,
+    in any number of rows. An unseen character starts from a chance of 1 in 256.
     """
-
-    def scan(frames):
-        counts = np.zeros((2, 2, BUCKETS), np.int64)
-        for frame in frames:
-            for part in _slices(frame):
-                for label in (0, 1):
-                    own = part["url"][part["label"] == label].tolist()
-                    if own:
-                        for kind, buckets in enumerate(_contexts(own)[:2]):
-                            counts[label, kind] += np.bincount(buckets.ravel(), minlength=BUCKETS)
-        seen = np.flatnonzero(counts)
-        yield pd.DataFrame({"slot": seen, "n": counts.ravel()[seen]})
-
-    sums = urls.mapInPandas(scan, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    model = np.zeros(2 * 2 * BUCKETS)
-    model[sums["slot"].to_numpy(dtype=np.int64)] = sums["n"].to_numpy(dtype=np.float64)
-    return model.reshape(2, 2, BUCKETS)
+    labels = ("rejected", "accepted")
+    seen = [windows]
+    for order in range(ORDER, -1, -1):
+        seen.append(stored(seen[-1].groupBy(*_ending(order)).agg(*(F.sum(k).alias(k) for k in labels)), "windows"))
+    context = Window.partitionBy("first", F.shiftright("last", _BITS))
+    known = None
+    for order, counts in enumerate(reversed(seen[1:])):
+        totals = counts.select("*", *(F.sum(k).over(context).alias(f"{k}_context") for k in labels))
+        if known is None:
+            totals = totals.withColumns({f"{k}_shorter": F.lit(1 / 256) for k in labels})
+        else:
+            shorter = known.select(F.col("first").alias("f"), F.col("last").alias("l"), *(F.col(f"{k}_chance").alias(f"{k}_shorter") for k in labels))
+            first, last = _ending(order - 1)
+            totals = totals.withColumns({"f": first, "l": last}).join(shorter, ["f", "l"])
+        mixed = ((F.col(k) + BACK_OFF * F.col(f"{k}_shorter")) / (F.col(f"{k}_context") + BACK_OFF) for k in labels)
+        known = totals.select("first", "last", *(c.alias(f"{k}_chance") for k, c in zip(labels, mixed, strict=True)))
+    return known.select("first", "last", (F.log("accepted_chance") - F.log("rejected_chance")).alias("gain"))
 
 
 def fit_curve(score: np.ndarray, label: np.ndarray, weight: np.ndarray, rounds: int = 50) -> tuple[float, float]:
@@ -164,35 +150,39 @@ def fit_curve(score: np.ndarray, label: np.ndarray, weight: np.ndarray, rounds:
     return float(theta[0]), float(theta[1])
 
 
-@dataclass
-class UrlModel:
-    counts: np.ndarray
-    slope: float
-    offset: float
+def accept_chances(urls: DataFrame) -> DataFrame:
+    """Chance of acceptance of each of the distinct ``urls``: ``url`` and ``accept_chance``.
 
-    def accept_chance(self, urls: list[str]) -> np.ndarray:
-        z = self.slope * raw_scores(urls, self.counts) + self.offset
-        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-
-
-def fit_url_model(urls: DataFrame, url_col: str, label_col: str) -> UrlModel:
-    """Models of the URLs labelled 1 (accepted) and 0 (rejected).
-
-    Eight tenths of the URLs, by a hash of their text, are counted; the rest calibrates the curve
-    through a histogram of their scores. With only one label present nothing can be told apart and
-    every URL gets an even chance.
+    ``urls`` has ``url``, the number ``n`` of its rows and ``label``: 1 accepted, 0 rejected, -1 unknown.
+    Eight tenths of the labelled URLs, by a hash of their text, are counted; the rest calibrates the
+    curve through a histogram of their scores.
     """
-    counts = count_contexts(_part(urls, url_col, label_col, 0, 7))
-    model = share(urls.sparkSession, counts)
-
-    @F.pandas_udf("double")
-    def score(url: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([raw_scores(u.tolist(), model.value) for _, u in url.groupby(np.arange(len(url)) // 4000)]) if len(url) else [], dtype=float)
-
-    rest = _part(urls, url_col, label_col, 8, 9)
-    bins = rest.groupBy(F.round(score("url"), 2).alias("score"), "label").count().toPandas()
-    slope, offset = fit_curve(bins["score"].to_numpy(float), bins["label"].to_numpy(int), bins["count"].to_numpy(float))
-    return UrlModel(counts, slope, offset)
+    blocks = 1 + urls.count() // BLOCK_URLS
+    hashed = F.xxhash64("url")
+    dealt = urls.withColumns({"tenth": F.pmod(hashed, F.lit(10)), "block": F.pmod(F.xxhash64("url", F.lit(1)), F.lit(blocks))})
+
+    def scan(rows: pd.DataFrame) -> pd.DataFrame:
+        first, last, owner = _windows(rows["url"].tolist())
+        one, number = _distinct(first, last)
+        learnt = rows["n"].to_numpy() * (rows["tenth"].to_numpy() < 8)
+        counts = {k: np.bincount(number, (learnt * (rows["label"].to_numpy() == label))[owner]).astype(np.int64) for label, k in enumerate(("rejected", "accepted"))}
+        return pd.DataFrame({"block": rows["block"].iloc[0], "first": first[one], "last": last[one], **counts})
+
+    windows = stored(dealt.groupBy("block").applyInPandas(scan, "block bigint, first bigint, last bigint, rejected bigint, accepted bigint"), "url-windows")
+    gains = windows.select("block", "first", "last").join(window_gains(windows), ["first", "last"])
+
+    def score(rows: pd.DataFrame, gains: pd.DataFrame) -> pd.DataFrame:
+        first, last, owner = _windows(rows["url"].tolist())
+        own = gains["gain"].to_numpy()[np.lexsort((gains["last"], gains["first"]))]
+        sums = np.bincount(owner, own[_distinct(first, last)[1]])
+        return rows[["url", "n", "label", "tenth"]].assign(score=sums / np.bincount(owner))
+
+    scored = stored(dealt.groupBy("block").cogroup(gains.groupBy("block")).applyInPandas(score, "url string, n bigint, label int, tenth bigint, score double"), "url-scores")
+    rest = scored.where("tenth >= 8 AND label >= 0").groupBy(F.round("score", 2).alias("score"), "label")
+    bins = rest.agg(F.sum("n").alias("n")).toPandas()
+    slope, offset = fit_curve(bins["score"].to_numpy(float), bins["label"].to_numpy(int), bins["n"].to_numpy(float))
+    z = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), slope * F.col("score") + offset))
+    return scored.select("url", (1 / (1 + F.exp(-z))).alias("accept_chance"))
 
 
 def judge_urls(urls: DataFrame, url_col: str = "url", rules: tuple[Rule, ...] = DEFAULT_RULES, allow_from: float = 0.5) -> DataFrame:
@@ -205,15 +195,10 @@ def judge_urls(urls: DataFrame, url_col: str = "url", rules: tuple[Rule, ...] =
     judged = urls.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     allowed = [r.pattern for r in rules if r.verdict == "allow"]
-    by_rule = judged.where("rule IS NOT NULL").select(F.col(url_col).alias("url"), F.col("rule").isin(allowed).alias("label"))
-    model = share(urls.sparkSession, fit_url_model(by_rule, "url", "label"))
-
-    @F.pandas_udf("double")
-    def chance(url: pd.Series) -> pd.Series:
-        texts = url.fillna("")
-        parts = [model.value.accept_chance(u.tolist()) for _, u in texts.groupby(np.arange(len(texts)) // 4000)]
-        return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
-
-    scored = judged.withColumn("accept_chance", chance(F.col(url_col)))
+    text = F.coalesce(F.col(url_col), F.lit(""))
+    label = F.when(F.col("rule").isNull(), -1).when(F.col("rule").isin(allowed), 1).otherwise(0)
+    texts = stored(judged.groupBy(text.alias("url")).agg(F.count("*").alias("n"), F.first(label).alias("label")), "urls")
+    chances = accept_chances(texts).select(F.col("url").alias("__url"), F.col("accept_chance").alias("__chance"))
+    scored = judged.withColumn("__url", text).join(chances, "__url", "left").withColumn("accept_chance", F.col("__chance")).drop("__url", "__chance")
     own = F.when(F.col("accept_chance") >= allow_from, "allow").otherwise("block")
     return scored.withColumn("verdict", F.when(F.col("rule").isNull(), own).when(F.col("rule").isin(allowed), "allow").otherwise("block"))

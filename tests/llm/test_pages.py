@@ -3,6 +3,10 @@
 import gzip
 import hashlib
 import io
+from collections import Counter
+
+import numpy as np
+import xxhash
 
 from fraudlane.llm.html_text import main_text, with_main_text
 from fraudlane.llm.urls import judge_urls
@@ -61,6 +65,36 @@ def test_models_tell_urls_apart(spark):
     assert {(r["url"], r["verdict"]) for r in got} == set(new)
 
 
+def test_url_models_count_every_context(spark):
+    rng = np.random.default_rng(6)
+    names = ["".join(map(chr, rng.integers(97, 123, 40))) for _ in range(3000)]
+    urls = [f"http://{name}.{('com/', 'net/fr/', 'org/')[i % 3]}" for i, name in enumerate(names)]
+    counts = [Counter(), Counter()]
+
+    def steps(url):
+        text = "\0" * 5 + url + "\1"
+        return [[(text[at - k : at], text[at]) for k in range(6)] for at in range(5, len(text))]
+
+    for i, url in enumerate(urls):
+        if i % 3 < 2 and np.uint64(xxhash.xxh64_intdigest(url.encode(), 42)).astype(np.int64) % 10 < 8:
+            for step in steps(url):
+                counts[1 - i % 3].update([x for context, c in step for x in (context, (context, c))])
+
+    def likelihood(url, seen):
+        total = 0.0
+        for step in steps(url):
+            chance = 1 / 256
+            for context, c in step:
+                chance = (seen[context, c] + 2 * chance) / (seen[context] + 2)
+            total += np.log(chance)
+        return total / (len(url) + 1)
+
+    got = {r["url"]: r["accept_chance"] for r in judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).where("rule IS NULL").collect()}
+    z = np.log([got[u] / (1 - got[u]) for u in urls[2::3]])
+    want = np.array([likelihood(u, counts[1]) - likelihood(u, counts[0]) for u in urls[2::3]])
+    assert np.allclose(np.polyval(np.polyfit(want, z, 1), want), z, atol=1e-6)  # the curve's argument is linear in the score
+
+
 def test_warc_round_trip(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n" * 60
     pages = [(1, "http://a/ b\n", long), (7, None, long), (3, "http://c", long), (4, "u", "tiny"), (5, "u", "tiny"), (6, "u", None), (8, "u", "x" * 1000), (9, "u", "x" * 999)]
