@@ -9,7 +9,7 @@ the nearest decided block of the same section; a section without any takes its o
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -32,18 +32,26 @@ INLINE = set(
     span strike strong sub sup time tt u var wbr""".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class, id or role that name a part around the article.
+# Words that name a part around the article; a class, id or role does so if it holds one and otherwise only PLAIN_WORDS.
 CHROME_WORDS = re.compile(
-    r"""(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|masthead|menu|
+    r"""ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|masthead|menu|
     modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|
-    sponsor\w*|subscribe|widget|contentinfo|complementary|search)(?![a-z])""",
-    re.X | re.I,
+    sponsor\w*|subscribe|widgets?|contentinfo|complementary|search""",
+    re.X,
 )
+PLAIN_WORDS = set(
+    """area bar block body bottom box button buttons column container desktop dfp entry fixed form global google group
+    icon icons inner item items js left link links list main message mobile outer overlay page panel post primary right
+    row secondary section site slot sticky text title top unit wp wrap wrapper""".split()
+)
+# Parts that may hold articles of their own, such as comments and teasers, beside the page's article.
+OTHERS = {"nav", "footer", "aside", "menu"}
+OTHERS_WORDS = {"comment", "comments", "disqus", "related", "replies", "respond"}
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S
 )
-NAMES = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 
 GOOD, BAD, OPEN = 1, 0, -1
@@ -55,21 +63,75 @@ PROSE_DENSITY = 0.15
 LINK_DENSITY = 0.5
 
 
-def blocks(html: str) -> Iterator[tuple[str, float, bool, int]]:
+@lru_cache(maxsize=1 << 14)
+def names_chrome(token: str) -> tuple[bool, bool]:
+    """Whether a whole class, id or role names a part around the article, and one with articles of its own."""
+    words = [w.rstrip("0123456789") for w in re.split(r"[^a-z0-9]+", token.lower()) if w and not w[0].isdigit()]
+    found = [w for w in words if CHROME_WORDS.fullmatch(w)]
+    chrome = bool(found) and all(w in PLAIN_WORDS for w in words if w not in found)
+    return chrome, chrome and not OTHERS_WORDS.isdisjoint(found)
+
+
+class Marks:
+    """Elements that look like page chrome, each with the marked one around it; 0 stands for none."""
+
+    def __init__(self):
+        self.around, self.others = [0], [False]
+        self.articles: list[tuple[str, int]] = []
+
+    def add(self, around: int, others: bool) -> int:
+        self.around.append(around)
+        self.others.append(others or self.others[around])
+        return len(self.around) - 1
+
+    def chrome(self) -> list[bool]:
+        """Whether each mark, or one around it, stands.
+
+        No mark on or around ``main`` does, nor on or around the page's article: the ``article`` elements
+        inside the fewest marks, unless they are comments or teasers.
+        """
+        lifted = [True] + [False] * (len(self.around) - 1)
+
+        def lift(mark: int) -> None:
+            while not lifted[mark]:
+                lifted[mark] = True
+                mark = self.around[mark]
+
+        def depths() -> list[int]:
+            out = [0]
+            for mark in range(1, len(lifted)):
+                out.append(out[self.around[mark]] + (not lifted[mark]))
+            return out
+
+        for name, mark in self.articles:
+            if name == "main":
+                lift(mark)
+        depth = depths()
+        inside = [(depth[mark], mark) for name, mark in self.articles if name == "article" and (not depth[mark] or not self.others[mark])]
+        least = min(inside, default=(0, 0))[0]
+        for d, mark in inside:
+            if d == least:
+                lift(mark)
+        return [d > 0 for d in depths()]
+
+
+def blocks(html: str) -> list[tuple[str, float, bool, int]]:
     """The page's text blocks in order: text, link density, inside page chrome, number of the article (0: none)."""
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, int]] = []  # with the innermost mark outside each element
+    found: list[tuple[str, float, int, int]] = []
+    marks = Marks()
     parts: list[str] = []
-    linked = chrome = links = 0
+    linked = mark = links = 0
     section, sections, open_sections = 0, 0, []
     at = 0
 
-    def close() -> tuple[str, float, bool, int] | None:
+    def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
-        density = min(1.0, linked / len(text)) if text else 0.0
+        if text:
+            found.append((text, min(1.0, linked / len(text)), mark, section))
         parts.clear()
         linked = 0
-        return (text, density, chrome > 0, section) if text else None
 
     while True:
         tag = TAG.search(html, at)
@@ -84,15 +146,12 @@ def blocks(html: str) -> Iterator[tuple[str, float, bool, int]]:
         if not name:
             continue
         if name not in INLINE:
-            block = close()
-            if block:
-                yield block
+            close()
         if tag[1]:
             if not any(n == name for n, _ in stack):
                 continue
             while stack:
-                top, marked = stack.pop()
-                chrome -= marked
+                top, mark = stack.pop()
                 links -= top == "a"
                 if top in CONTENT:
                     open_sections.pop()
@@ -108,24 +167,25 @@ def blocks(html: str) -> Iterator[tuple[str, float, bool, int]]:
             while name not in INLINE and kept and stack[kept - 1][0] in INLINE:
                 kept -= 1
             if kept and name not in INLINE and stack[kept - 1][0] in ("p", name if name == "li" else "p"):
-                for ended, own in stack[kept - 1 :]:  # a paragraph or list item ends where the next block begins
-                    chrome -= own
-                    links -= ended == "a"
+                mark = stack[kept - 1][1]  # a paragraph or list item ends where the next block begins
+                links -= sum(ended == "a" for ended, _ in stack[kept - 1 :])
                 del stack[kept - 1 :]
-            names = " ".join(filter(None, (v for m in NAMES.findall(tag[3]) for v in m))) if "=" in tag[3] else ""
-            marked = name in CHROME and not (name == "header" and section) or bool(
-                names and name not in ("html", "body") and CHROME_WORDS.search(names)
-            )
+            stack.append((name, mark))
+            named = []
+            if "=" in tag[3] and name not in ("html", "body"):  # an article's label is its title
+                values = (" ".join(m[1:]) for m in NAMES.findall(tag[3]) if name not in CONTENT or m[0].lower() != "aria-label")
+                named = [names_chrome(token) for value in values for token in value.split()]
+            if name in CHROME and not (name == "header" and section) or any(chrome for chrome, _ in named):
+                mark = marks.add(mark, name in OTHERS or any(others for _, others in named))
             if name in CONTENT:
                 sections += 1
                 section = sections
                 open_sections.append(section)
-            stack.append((name, marked))
-            chrome += marked
+                marks.articles.append((name, mark))
             links += name == "a"
-    block = close()
-    if block:
-        yield block
+    close()
+    chrome = marks.chrome()
+    return [(text, density, chrome[own], inside) for text, density, own, inside in found]
 
 
 def first_label(text: str, link_density: float, chrome: bool, section: int) -> int:
@@ -168,7 +228,7 @@ def inherit(labels: list[int], sections: list[int]) -> list[int]:
 
 def main_text(html: str | None) -> str:
     """The article's text: its blocks in page order, joined by one space."""
-    found = list(blocks(html or ""))
+    found = blocks(html or "")
     labels = inherit([first_label(*b) for b in found], [b[3] for b in found])
     return " ".join(b[0] for b, label in zip(found, labels, strict=True) if label == GOOD)
 

@@ -29,6 +29,14 @@ def test_page_without_article_element():
     assert main_text(page) == f"Title {PROSE} Short."
 
 
+def test_wrappers_are_no_chrome():
+    for names in ("elementor-widget elementor-widget-container", "content-sidebar-wrap", "comments-open"):
+        assert main_text(f'<div class="{names}"><p>{PROSE}</p></div><div class="site-footer">{PROSE}</div>') == PROSE
+    teaser = f"<aside><article>{PROSE} Teaser</article></aside><ol class=comment-list><li><article>{PROSE} Reply</article></ol>"
+    for page in ("<form><article>{}</article>{}</form>", "<div class=widget><main>{}</main></div>{}", '<article class="post share" aria-label="Related">{}</article>{}', "<div><div>{}</div></div>{}"):
+        assert main_text(page.format(PROSE, teaser)) == PROSE
+
+
 def test_odd_pages(spark):
     rows = [(1, None, 5), (2, "", 5), (3, "<p", 5), (4, "<article><p>cut &am", 5), (5, "<script>x", 5), (6, "<article>" + "<p>a b" * 20_000, 5)]
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in with_main_text(spark.createDataFrame(rows, "page_id bigint, html string, text int")).collect()}
