@@ -32,12 +32,13 @@ def _is_letter(codes: np.ndarray) -> np.ndarray:
 def ngram_slices(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of all n-grams of the texts, with the text each belongs to, a slice at a time.
 
-    Letters are lower-cased; any run of other characters is one space, as is either end.
+    Letters are lower-cased; any run of other characters is one space, as is either end. U+0000 parts the
+    joined texts, so those inside a text become spaces first.
     """
     group: list[str] = []
     first = size = 0
     for i, text in enumerate(texts):
-        group.append(text)
+        group.append(text.replace("\0", " "))
         size += len(text)
         if size >= SLICE or i == len(texts) - 1:
             joined = "\0".join(["", *group, ""]).lower()

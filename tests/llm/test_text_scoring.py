@@ -68,6 +68,13 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in with_language(known, None).collect()} == {"und"}
 
 
+def test_language_beside_a_text_with_null_characters(spark):
+    known = spark.createDataFrame([(1, "the house and the garden", "en"), (2, "das Haus und der Garten", "de")], "doc_id bigint, text string, lang string")
+    texts = ["the garden", "das\0Haus\0\0und", "the house", "der Garten", "and the house"]  # made up; scraped text can hold U+0000
+    found = with_language(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1), fit_language(known))
+    assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == ["en", "de", "en", "de", "en"]
+
+
 def test_toxic_spans(spark):
     # Invented sentences; the insult stands for any word that only labelled toxic texts hold.
     clean = [(i, f"the garden number {i} is a path for all of the people", 0) for i in range(200)]
