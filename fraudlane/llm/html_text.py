@@ -1,7 +1,7 @@
 """Main text of web pages by two passes of block rules.
 
 A page is read as a sequence of text blocks. The first pass decides each block from its length, the
-density of stop words, the density of links and the part of the page it stands in. Blocks that stay
+density of stop words (in languages that have a list), the density of links and the part of the page it stands in. Blocks that stay
 open (short ones, and wordy ones inside an article that read like no prose) then take the label of
 the nearest decided block of the same section; a section without any takes its own default.
 """
@@ -52,7 +52,12 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S
 )
 NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-WORD = re.compile(r"[^\W\d_]+")
+# A run of letters; two characters of a script that puts no spaces between words count as one.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+WORD = re.compile(rf"[{UNSPACED}]{{1,2}}|[^\W\d_]+")
+PAGE_LANGUAGE = re.compile(r"""<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", re.I)
+#: Languages with stop words.
+LISTED = {"en", "fr", "de", "es"}
 
 GOOD, BAD, OPEN = 1, 0, -1
 #: A shorter block (in words) is decided by its neighbours.
@@ -188,16 +193,29 @@ def blocks(html: str) -> list[tuple[str, float, bool, int]]:
     return [(text, density, chrome[own], inside) for text, density, own, inside in found]
 
 
-def first_label(text: str, link_density: float, chrome: bool, section: int) -> int:
-    """First pass: good, bad, or open for the second pass."""
-    if chrome or link_density >= LINK_DENSITY:
-        return BAD
-    words = WORD.findall(text.lower())
-    if len(words) < SHORT_WORDS:
-        return OPEN
-    if sum(w in STOP_WORDS for w in words) >= PROSE_DENSITY * len(words):
-        return GOOD
-    return OPEN if section else BAD
+def first_labels(found: list[tuple[str, float, bool, int]], language: str | None = None) -> list[int]:
+    """First pass: each block is good, bad, or open for the second pass.
+
+    Stop words tell prose only in a language that has a list. A page that declares another ``language``,
+    or where no block reads as prose, is decided by length and links alone.
+    """
+    labels, wordy = [], []
+    for i, (text, link_density, chrome, section) in enumerate(found):
+        if chrome or link_density >= LINK_DENSITY:
+            labels.append(BAD)
+            continue
+        words = WORD.findall(text.lower())
+        if len(words) < SHORT_WORDS:
+            labels.append(OPEN)
+        elif sum(w in STOP_WORDS for w in words) >= PROSE_DENSITY * len(words):
+            labels.append(GOOD)
+        else:
+            labels.append(OPEN if section else BAD)
+            wordy.append(i)
+    if GOOD not in labels or language and language.lower() not in LISTED:
+        for i in wordy:
+            labels[i] = GOOD
+    return labels
 
 
 def inherit(labels: list[int], sections: list[int]) -> list[int]:
@@ -229,7 +247,8 @@ def inherit(labels: list[int], sections: list[int]) -> list[int]:
 def main_text(html: str | None) -> str:
     """The article's text: its blocks in page order, joined by one space."""
     found = blocks(html or "")
-    labels = inherit([first_label(*b) for b in found], [b[3] for b in found])
+    language = PAGE_LANGUAGE.search(html or "")
+    labels = inherit(first_labels(found, language and language[1]), [b[3] for b in found])
     return " ".join(b[0] for b, label in zip(found, labels, strict=True) if label == GOOD)
 
 

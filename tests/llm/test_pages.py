@@ -37,6 +37,16 @@ def test_wrappers_are_no_chrome():
         assert main_text(page.format(PROSE, teaser)) == PROSE
 
 
+def test_languages_without_stop_words():
+    polish = "Wczoraj wieczorem mieszkańcy miasteczka spotkali się przy starym moście, żeby wspólnie posprzątać brzeg rzeki przed świętem."
+    japanese = "昨日の夕方、町の人々は古い橋のそばに集まり、祭りの前に川岸を一緒に掃除しました。"
+    links = "<div>" + "<a href=x>Strona główna wiadomości</a> " * 9 + "</div>"
+    for text in (polish, japanese):
+        assert main_text(f"{links}<div>{text}</div><div class=footer>{text}</div>") == text
+        assert main_text(f'<html lang="pl">{links}<div>{text}</div><div>{PROSE}</div>') == f"{text} {PROSE}"
+    assert main_text(f"<div>{PROSE}</div><div>{polish}</div>") == PROSE
+
+
 def test_odd_pages(spark):
     rows = [(1, None, 5), (2, "", 5), (3, "<p", 5), (4, "<article><p>cut &am", 5), (5, "<script>x", 5), (6, "<article>" + "<p>a b" * 20_000, 5)]
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in with_main_text(spark.createDataFrame(rows, "page_id bigint, html string, text int")).collect()}
