@@ -24,6 +24,8 @@ from fraudlane.sources.sinks import stored
 TRAIN_ROWS = 20_000
 #: Chance that a pair at the cosine limit meets in no table.
 MISS = 0.002
+#: Pieces are shortened rather than kept in more tables than this.
+MOST_TABLES = 24
 #: Rows of a bucket compared in one task; larger buckets are cut into blocks of this size.
 BLOCK_ROWS = 2048
 
@@ -54,22 +56,46 @@ def learn_rotation(projected: np.ndarray, rng: np.random.Generator, rounds: int
     return rotation
 
 
+def bit_differences(sample: np.ndarray, min_cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """Chance that a bit differs, for a pair at the cosine limit around each unit vector of the sample.
+
+    Codes are cut about the mean, from where a pair looks further apart the more the vectors share a
+    direction. Half of the partners lie towards another vector, half in any direction.
+    """
+    mean = sample.mean(0)
+    away = np.concatenate([rng.permutation(sample), rng.standard_normal(sample.shape)])
+    one = np.concatenate([sample, sample])
+    away -= (away * one).sum(1, keepdims=True) * one
+    length = np.linalg.norm(away, axis=1, keepdims=True)
+    one, away = one[length[:, 0] > 1e-6], (away / np.maximum(length, 1e-6))[length[:, 0] > 1e-6]
+    other = min_cosine * one + math.sqrt(1 - min_cosine**2) * away
+    a, b = one - mean, other - mean
+    cosine = (a * b).sum(1) / np.maximum(np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1), 1e-12)
+    return np.append(np.arccos(np.clip(cosine, -1, 1)), math.acos(min_cosine)) / math.pi
+
+
 def fit_index(sample: np.ndarray, total: int, min_cosine: float, seed: int = 5) -> HammingIndex:
     """Index for ``total`` unit vectors. Longer pieces keep buckets small as the table grows.
 
     The number of tables follows from the chance that a pair at the limit differs in a bit. If the
     codes need more bits than the vectors have dimensions, further rotations supply them.
     """
-    differ = math.acos(min_cosine) / math.pi
+    rng = np.random.default_rng(seed)
+    differ = np.clip(bit_differences(sample, min_cosine, rng), 1e-3, 1)
     piece = int(np.clip(round(math.log2(max(2, total))) - 4, 6, 24))
-    meet = (1 - differ) ** piece + piece * differ * (1 - differ) ** (piece - 1)
-    bits = piece * math.ceil(math.log(MISS) / math.log(1 - meet))
+    while True:
+        apart = 1 - (1 - differ) ** piece - piece * differ * (1 - differ) ** (piece - 1)
+        tables = next((t for t in range(1, MOST_TABLES + 1) if (np.maximum(apart, 0) ** t).mean() <= MISS), None)
+        if tables:
+            break
+        piece -= 1  # a single bit never keeps a pair apart
+    bits = piece * tables
     mean = sample.mean(0)
     axes = np.linalg.eigh(np.cov((sample - mean).T) + 1e-9 * np.eye(sample.shape[1]))[1]
-    rng = np.random.default_rng(seed)
     turns = [axes @ learn_rotation((sample - mean) @ axes, rng) for _ in range(math.ceil(bits / sample.shape[1]))]
-    spread = math.sqrt(bits * differ * (1 - differ))
-    return HammingIndex(mean, np.concatenate(turns, 1)[:, :bits], piece, math.ceil(bits * differ + 4 * spread))
+    most = float(np.quantile(differ, 1 - MISS))
+    spread = math.sqrt(bits * most * (1 - most))
+    return HammingIndex(mean, np.concatenate(turns, 1)[:, :bits], piece, math.ceil(bits * most + 4 * spread))
 
 
 def _placed(coded: DataFrame, index: HammingIndex) -> DataFrame:
@@ -104,7 +130,7 @@ def _pairs(rows: pd.DataFrame, index: HammingIndex) -> tuple[np.ndarray, np.ndar
     codes = np.stack(rows["pieces"].to_numpy()).astype(np.int32)
     home, own, table = rows["home"].to_numpy(), rows["own"].to_numpy(), int(rows["t"].iloc[0])
     low, high = int(rows["low"].iloc[0]), int(rows["high"].iloc[0])
-    away = np.zeros((len(rows), len(rows)), np.uint8)
+    away = np.zeros((len(rows), len(rows)), np.uint16)
     open_ = home[:, None] | home[None, :]
     np.fill_diagonal(open_, False)
     if low != high:

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import xxhash
 
-from fraudlane.llm.embeddings import near_duplicate_vectors
+from fraudlane.llm.embeddings import fit_index, near_duplicate_vectors
 from fraudlane.operators.components import connected_components
 from fraudlane.llm.simhash import build_tree, fingerprint, link_fingerprints, route, simhash_components
 
@@ -93,6 +93,19 @@ def test_vector_links_against_brute_force(spark):
     assert (rest["n_links"] == 0).all() and rest["kept"].all() and (rest["component_id"] == rest.index).all()
 
 
+def test_vectors_that_share_a_direction():
+    rng = np.random.default_rng(9)
+    x = rng.standard_normal((3000, 64)) * np.sqrt(0.25 / 64)
+    x[:, 0] += np.sqrt(0.75)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    away = rng.standard_normal((3000, 64))
+    away -= (away * x).sum(1)[:, None] * x
+    near = 0.951 * x + np.sqrt(1 - 0.951**2) * away / np.linalg.norm(away, axis=1)[:, None]
+    index = fit_index(x, 10_000_000, 0.95)
+    apart = np.bitwise_count(index.pieces(x) ^ index.pieces(near)).astype(int)
+    assert ((apart.min(1) <= 1) & (apart.sum(1) <= index.max_bits)).mean() >= 0.98
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert near_duplicate_vectors(empty).count() == 0
