@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlane.config import tune, work_dir
@@ -20,13 +20,17 @@ from fraudlane.llm.html_text import with_main_text
 from fraudlane.llm.language import UNKNOWN, fit_language, with_language
 from fraudlane.llm.packing import pack_documents
 from fraudlane.llm.quality import fit_quality, with_quality
+from fraudlane.llm.secrets import find_secrets
 from fraudlane.llm.simhash import simhash_components
+from fraudlane.llm.source_divergence import source_divergence
 from fraudlane.llm.toxicity import fit_toxicity, with_toxicity
 from fraudlane.llm.urls import judge_urls
 from fraudlane.sources.tables import read_table
 
 #: Quality score from which a document counts as good, and toxicity score from which as toxic.
 GOOD_FROM, TOXIC_FROM = 0.3, 0.7
+#: Kinds of secrets that are counted one by one.
+COUNTED_SECRETS = ("assign", "access", "hex")
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -111,6 +115,23 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return simhash_components(read_table(tune(spark), root, "documents"))
 
 
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How each source's words differ from its language's other sources, and its most typical terms."""
+    return source_divergence(read_table(tune(spark), root, "documents"))
+
+
+def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: numbers of the common kinds, a digest of their spans, and all spans."""
+    found = find_secrets(read_table(tune(spark), root, "documents"))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = (F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_SECRETS)
+    common = F.filter("secrets", lambda s: s["kind"].isin(*COUNTED_SECRETS))
+    return found.select("doc_id", *counts, F.sha2(listed(common).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     scored = _quality_scores(docs, read_table(tune(spark), root, "labels"), "__quality")
