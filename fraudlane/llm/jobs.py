@@ -127,7 +127,8 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = (F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_SECRETS)
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = ((F.size("secrets") - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_SECRETS)
     common = F.filter("secrets", lambda s: s["kind"].isin(*COUNTED_SECRETS))
     return found.select("doc_id", *counts, F.sha2(listed(common).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
