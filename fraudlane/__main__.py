@@ -16,11 +16,11 @@ from pyspark.sql import SparkSession
 
 
 def jobs() -> dict:
-    from fraudlane.plans import analytics, feedback, ledger, models, monitoring, risk
+    from fraudlane.plans import analytics, cycle, feedback, ledger, models, monitoring, risk
     from fraudlane.streaming import jobs as streams
 
     found = {}
-    for module in (ledger, feedback, analytics, monitoring, models, risk, streams):
+    for module in (cycle, ledger, feedback, analytics, monitoring, models, risk, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -299,7 +299,12 @@ VALIDATED_COLUMNS = [
 
 def valid_transactions(messages: DataFrame) -> DataFrame:
     """Ledger-ready rows of a message DataFrame, with ``partition, offset, broker_ts``."""
-    return validated_messages(messages).where("valid").select(
+    return valid_rows(validated_messages(messages))
+
+
+def valid_rows(validated: DataFrame) -> DataFrame:
+    """The ledger-ready rows among validated messages."""
+    return validated.where("valid").select(
         "partition", "offset", "broker_ts", "tx_id", "client_id", "amount", "currency", "country",
         "merchant_cat", "ip_address", "timestamp", "timestamp_defaulted",
     )

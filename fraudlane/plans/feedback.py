@@ -13,7 +13,7 @@ from fraudlane.operators import messages as M
 from fraudlane.operators.constraints import assign_serial_ids, earliest_per_key, null_safe_key
 from fraudlane.operators.scoring import flag_suspicious
 from fraudlane.sources.sinks import write_table
-from fraudlane.sources.tables import PROFILE_SCHEMA, VERDICT_SCHEMA, read_table
+from fraudlane.sources.tables import PROFILE_SCHEMA, VERDICT_SCHEMA, read_original, read_table
 
 VERDICT_KEY = ["tx_id", "labeled_by", "labeled_at", "is_fraud"]
 
@@ -89,7 +89,7 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed fraud count and mean score per profile, from the seeded profile."""
     tune(spark)
     return FB.customer_history(
-        read_table(spark, root, "client_profiles"), read_table(spark, root, "tx_ledger"), read_table(spark, root, "verdicts")
+        read_original(spark, root, "client_profiles"), read_table(spark, root, "tx_ledger"), read_table(spark, root, "verdicts")
     )
 
 
@@ -100,7 +100,7 @@ def refresh_customer_history(spark: SparkSession, root: str, out_dir: str | None
     the same table. Clients without a profile are not added.
     """
     tune(spark)
-    profiles = read_table(spark, root, "client_profiles")
+    profiles = read_original(spark, root, "client_profiles")
     hist = customer_history(spark, root)
     refreshed = profiles.drop("fraud_history", "risk_score").join(hist, "client_id", "left").select(
         [f.name for f in PROFILE_SCHEMA.fields]
@@ -177,19 +177,23 @@ def score_calibration(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("fraud_rate", F.col("frauds") / F.col("labelled"))
 
 
-def storable_verdicts(valid: DataFrame, known_tx: DataFrame, stored: DataFrame, start_id: int) -> DataFrame:
+def storable_verdicts(
+    valid: DataFrame, known_tx: DataFrame, stored: DataFrame, start_id: int, delivery: list[str] | None = None
+) -> DataFrame:
     """Verdicts to append: transaction known (or null), not stored yet, once per key.
 
     ``valid`` holds decoded valid verdicts with ``partition, offset``;
     ``known_tx`` the ``tx_id`` values of stored or valid raw transactions.
-    Keys compare null-safely. New ids start above ``start_id``.
+    Keys compare null-safely. New ids start above ``start_id`` and follow ``delivery``, by default
+    the verdicts' times, then partition and offset.
     """
     known = known_tx.select("tx_id").where(F.col("tx_id").isNotNull()).distinct()
     has_tx = valid.where(F.col("tx_id").isNull()).unionByName(valid.join(known, "tx_id", "left_semi"))
-    first = earliest_per_key(has_tx.select(*VERDICT_KEY, "partition", "offset"), VERDICT_KEY, ["partition", "offset"])
+    place = delivery or ["partition", "offset"]
+    first = earliest_per_key(has_tx.select(*VERDICT_KEY, *place), VERDICT_KEY, place)
     prior = stored.select(*VERDICT_KEY).dropDuplicates(VERDICT_KEY)
     new = first.join(prior, null_safe_key(first, prior, VERDICT_KEY), "left_anti")
-    with_ids = assign_serial_ids(new, ["labeled_at", "partition", "offset"], start_id)
+    with_ids = assign_serial_ids(new, delivery or ["labeled_at", "partition", "offset"], start_id)
     return with_ids.select("id", *VERDICT_KEY)
 
 

@@ -17,7 +17,7 @@ from fraudlane.config import RULES_VERSION, TOPIC_ALERTS, TOPIC_ENRICHED, TOPIC_
 from fraudlane.operators import messages as M
 from fraudlane.operators.constraints import earliest_per_key
 from fraudlane.operators.scoring import build_features, decide, enrich_transactions, score_rules
-from fraudlane.sources.sinks import publish_topic, write_clustered, write_table
+from fraudlane.sources.sinks import publish_topic, stored, write_clustered, write_table
 from fraudlane.sources.tables import LEDGER_SCHEMA, read_or_empty, read_table
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
@@ -137,18 +137,14 @@ def decide_transactions(spark: SparkSession, root: str) -> DataFrame:
     return decide(score_rules(build_features(enriched_valid(spark, root)))).select("partition", "offset", "score", "decision")
 
 
-def unscored_new_rows(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
-    """Valid messages whose ``tx_id`` is not stored yet, first delivery per ``tx_id``, enriched.
+def unscored_new_rows(valid: DataFrame, ledger: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Valid transactions whose ``tx_id`` is not stored yet, first delivery per ``tx_id``, enriched.
 
-    ``stored`` is the ledger to check against (by default the stored table).
     The first delivery is found with a map-side-combined ``min(struct)``; the
     stored check is an anti-join on the ledger's ``tx_id`` column only.
     """
-    valid = M.valid_transactions(_messages(spark, root)).drop("timestamp_defaulted")
-    first = earliest_per_key(valid, ["tx_id"], ["broker_ts", "partition", "offset"])
-    stored = stored if stored is not None else read_table(spark, root, "tx_ledger")
-    new = first.join(stored.select("tx_id"), "tx_id", "left_anti")
-    return enrich_transactions(new, read_table(spark, root, "client_profiles"))
+    first = earliest_per_key(valid.drop("timestamp_defaulted"), ["tx_id"], ["broker_ts", "partition", "offset"])
+    return enrich_transactions(first.join(ledger.select("tx_id"), "tx_id", "left_anti"), profiles)
 
 
 def to_ledger_rows(scored: DataFrame) -> DataFrame:
@@ -156,9 +152,21 @@ def to_ledger_rows(scored: DataFrame) -> DataFrame:
     return scored.withColumns({"is_fraud": F.lit(False), "created_at": F.current_timestamp()}).select(LEDGER_COLUMNS)
 
 
-def replay_rows(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
-    """The rows a replay of the whole topic would append (not yet written)."""
-    return to_ledger_rows(decide(score_rules(build_features(unscored_new_rows(spark, root, stored)))))
+def new_ledger_rows(valid: DataFrame, ledger: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Ledger rows of the valid transactions that ``ledger`` does not hold, scored by the rules and decided."""
+    return to_ledger_rows(decide(score_rules(build_features(unscored_new_rows(valid, ledger, profiles)))))
+
+
+def replay_rows(spark: SparkSession, root: str, ledger: DataFrame | None = None) -> DataFrame:
+    """The rows a replay of the whole topic would append to ``ledger``, by default the stored one (not yet written)."""
+    ledger = ledger if ledger is not None else read_table(spark, root, "tx_ledger")
+    return new_ledger_rows(M.valid_transactions(_messages(spark, root)), ledger, read_table(spark, root, "client_profiles"))
+
+
+def validated_once(messages: DataFrame) -> DataFrame:
+    """All messages validated and stored, so that rejects and new rows are read from one decoding; only rejects keep their payload."""
+    validated = M.validated_messages(messages)
+    return stored(validated.withColumns({c: F.when(~F.col("valid"), F.col(c)) for c in ("raw", "value")}), "validated")
 
 
 def replay_topic_to_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -171,12 +179,13 @@ def replay_topic_to_ledger(spark: SparkSession, root: str, out_dir: str | None =
     tune(spark)
     out = out_dir or work_dir(spark, "replay")
     run = f"run={uuid.uuid4().hex}"
-    rejected = M.quarantine_rows(M.validated_messages(_messages(spark, root)))
+    validated = validated_once(_messages(spark, root))
+    rejected = M.quarantine_rows(validated)
     known = read_or_empty(spark, f"{out}/quarantine", rejected.schema).select("partition", "offset")
     write_table(rejected.join(known, ["partition", "offset"], "left_anti").select(rejected.columns), f"{out}/quarantine/{run}")
     earlier = read_or_empty(spark, f"{out}/ledger", LEDGER_SCHEMA).select(LEDGER_COLUMNS)
-    stored = read_table(spark, root, "tx_ledger").select(LEDGER_COLUMNS).unionByName(earlier)
-    write_table(replay_rows(spark, root, stored), f"{out}/ledger/{run}")
+    ledger = read_table(spark, root, "tx_ledger").select(LEDGER_COLUMNS).unionByName(earlier)
+    write_table(new_ledger_rows(M.valid_rows(validated), ledger, read_table(spark, root, "client_profiles")), f"{out}/ledger/{run}")
     return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out}/ledger/{run}")
 
 
@@ -209,11 +218,16 @@ def alerts_for(rows: DataFrame) -> DataFrame:
 
 
 def publish_operator_alerts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Alerts for the rows a replay appends, written as JSON to the alerts topic folder."""
+    """Alerts for the rows that replays appended, written as JSON to the alerts topic folder.
+
+    Every appended row without an alert in the topic gets one, so a run that stopped after storing rows and
+    before sending their alerts is made good by the next.
+    """
     tune(spark)
     out = out_dir or work_dir(spark, "alerts")
-    appended = replay_topic_to_ledger(spark, root, f"{out}/replay")
-    alerts = alerts_for(appended)
+    replay_topic_to_ledger(spark, root, f"{out}/replay")
+    sent = read_or_empty(spark, f"{out}/{TOPIC_ALERTS}", "tx_id string")
+    alerts = stored(alerts_for(read_or_empty(spark, f"{out}/replay/ledger", LEDGER_SCHEMA)).join(sent, "tx_id", "left_anti").select(ALERT_COLUMNS), "new-alerts")
     publish_topic(M.encode_messages(alerts, F.col("tx_id")), {"kind": "files", "root": out}, TOPIC_ALERTS)
     return alerts
 

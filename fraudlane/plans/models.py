@@ -58,7 +58,8 @@ def score_with_model(spark: SparkSession, root: str, version: str = DEFAULT_VERS
     if not ML.model_saved(spark, model_root, version):
         train_fraud_model(spark, root, version, model_root=model_root)
     model = ML.load_model(model_root, version)
-    rows = build_features(unscored_new_rows(spark, root))
+    valid = M.valid_transactions(read_table(spark, root, "tx_messages"))
+    rows = build_features(unscored_new_rows(valid, read_table(spark, root, "tx_ledger"), read_table(spark, root, "client_profiles")))
     scored = ML.apply_model(model, rows)
     out = scored.select("tx_id", "score", decide_expr(F.col("score")).alias("decision"), F.lit(version).alias("model_version"))
     path = out_dir or work_dir(spark, "scored")

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from fraudlane.sources.manifest import HOME_SETTING, read_manifest, read_or_empty
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -114,22 +115,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def read_original(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Batch scan of one table (or landed topic) under ``root``, whatever jobs have stored since."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch scan of one stored table (or landed topic) under ``root``.
 
-    The scan is lazy: Catalyst prunes columns and pushes filters into Parquet.
+    Where the session setting ``spark.fraudlane.home`` names a folder, tables that jobs keep there are read as
+    they stand now. The scan is lazy: Catalyst prunes columns and pushes filters into Parquet.
     """
-    return spark.read.parquet(table_path(root, name))
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, format: str = "parquet") -> DataFrame:
-    """A stored folder, or an empty frame of ``schema`` when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).format(format).load(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    home = spark.conf.get(HOME_SETTING, None)
+    kept = read_manifest(spark, home).tables.get(name) if home else None
+    return spark.read.schema(SCHEMAS[name]).parquet(*kept) if kept else read_original(spark, root, name)
 
 
 def _single_local_file(path: str) -> bool:

@@ -70,3 +70,13 @@ def test_only_a_missing_folder_reads_as_empty(spark, tmp_path):
     (tmp_path / "bad" / "part.parquet").write_text("not a table")
     with pytest.raises(Exception):
         read_or_empty(spark, str(tmp_path / "bad"), "a int").count()
+
+
+def test_alerts_of_an_interrupted_run_are_sent_by_the_next(spark, sf001, tmp_path, monkeypatch):
+    out = str(tmp_path / "alerts")
+    with monkeypatch.context() as m:
+        m.setattr(L, "alerts_for", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            L.publish_operator_alerts(spark, sf001, out)
+    sent = L.publish_operator_alerts(spark, sf001, out)
+    assert sent.count() == L.alerts_for(L.replay_rows(spark, sf001)).count() == spark.read.parquet(f"{out}/alerts").count()
