@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -46,7 +47,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -129,7 +129,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[
     """Bin and offset of every length: longest first, each into the fullest bin that still has room."""
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
-    rooms = count = 0  # bit r of rooms: some bin has room for exactly r more
+    rooms = opened = 0  # bit r of rooms: some bin has room for exactly r more
     for i in np.argsort(-lengths, kind="stable").tolist():
         size = int(lengths[i])
         fits = rooms >> size
@@ -139,7 +139,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[
             if not by_room[room]:
                 rooms &= ~(1 << room)
         else:
-            own, room, count = count, capacity, count + 1
+            own, room, opened = opened, capacity, opened + 1
         bins[i], offsets[i] = own, capacity - room
         if room > size:
             by_room[room - size].append(own)
@@ -174,7 +174,7 @@ def _pack(pieces: DataFrame, columns: list[str], groups: int, turn: int, capacit
         bins, offsets = best_fit_decreasing(lengths, capacity)
         filled = np.bincount(bins, lengths)
         gap = len(filled) > lower_bound(lengths, capacity)
-        number = (turn << 56) + (int(rows["packing_group"].iloc[0]) << 24) + bins
+        number = (turn << 44) + (int(rows["packing_group"].iloc[0]) << 20) + bins
         release = np.where(filled < capacity, gap, False)
         release[filled.argmin()] |= filled.min() < capacity
         return rows[columns].assign(sequence_id=number, offset=offsets, released=release[bins])
@@ -184,12 +184,15 @@ def _pack(pieces: DataFrame, columns: list[str], groups: int, turn: int, capacit
     return stored(pieces.withColumn("packing_group", group).groupBy("packing_group").applyInPandas(pack, schema), "packed")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_ROWS, turns: int = 4) -> DataFrame:
-    """``pieces`` with a ``sequence_id`` and the gapless ``offset`` of each in its sequence."""
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """``pieces`` with a ``sequence_id`` and the gapless ``offset`` of each in its sequence.
+
+    Documents are exchanged between sequences until a round saves none.
+    """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset", "released", "packing_group")]
     packed = _pack(pieces, columns, 1 + pieces.count() // group_rows, 0, capacity)
     done = []
-    for turn in range(1, turns):
+    for turn in count(1):
         pool = packed.where("released")
         rows, before = pool.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
         if before < 2:
