@@ -9,6 +9,7 @@ the nearest decided block of the same section; a section without any takes its o
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 
@@ -48,9 +49,12 @@ PLAIN_WORDS = set(
 OTHERS = {"nav", "footer", "aside", "menu"}
 OTHERS_WORDS = {"comment", "comments", "disqus", "related", "replies", "respond"}
 
+# Quotes enclose a value only right after the equals sign; one that is never closed, or stands elsewhere, is a plain character.
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)|[^>=]+)*+)(?:>|\Z)""", re.S
 )
+# A slash that ends an unquoted value doesn't close the element.
+CLOSED = re.compile(r"""(?<!\S)/$|["']/$|^/$""")
 NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # A run of letters; two characters of a script that puts no spaces between words count as one.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
@@ -122,7 +126,8 @@ class Marks:
 
 def blocks(html: str) -> list[tuple[str, float, bool, int]]:
     """The page's text blocks in order: text, link density, inside page chrome, number of the article (0: none)."""
-    stack: list[tuple[str, int]] = []  # with the innermost mark outside each element
+    stack: list[tuple[str, int, int]] = []  # with the innermost mark outside each element, and the place of the innermost block
+    opened: Counter[str] = Counter()
     found: list[tuple[str, float, int, int]] = []
     marks = Marks()
     parts: list[str] = []
@@ -153,10 +158,11 @@ def blocks(html: str) -> list[tuple[str, float, bool, int]]:
         if name not in INLINE:
             close()
         if tag[1]:
-            if not any(n == name for n, _ in stack):
+            if not opened[name]:
                 continue
             while stack:
-                top, mark = stack.pop()
+                top, mark, _ = stack.pop()
+                opened[top] -= 1
                 links -= top == "a"
                 if top in CONTENT:
                     open_sections.pop()
@@ -167,15 +173,17 @@ def blocks(html: str) -> list[tuple[str, float, bool, int]]:
             end = re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(html, at)
             if name in RAW or end:
                 at = end.end() if end else len(html)
-        elif name not in VOID and not tag[3].endswith("/"):
-            kept = len(stack)
-            while name not in INLINE and kept and stack[kept - 1][0] in INLINE:
-                kept -= 1
-            if kept and name not in INLINE and stack[kept - 1][0] in ("p", name if name == "li" else "p"):
-                mark = stack[kept - 1][1]  # a paragraph or list item ends where the next block begins
-                links -= sum(ended == "a" for ended, _ in stack[kept - 1 :])
-                del stack[kept - 1 :]
-            stack.append((name, mark))
+        elif name not in VOID and not CLOSED.search(tag[3]):
+            block = stack[-1][2] if stack else -1
+            if name not in INLINE:
+                if block >= 0 and stack[block][0] in ("p", name if name == "li" else "p"):
+                    mark = stack[block][1]  # a paragraph or list item ends where the next block begins
+                    links -= sum(ended == "a" for ended, *_ in stack[block:])
+                    opened.subtract(ended for ended, *_ in stack[block:])
+                    del stack[block:]
+                block = len(stack)
+            stack.append((name, mark, block))
+            opened[name] += 1
             named = []
             if "=" in tag[3] and name not in ("html", "body"):  # an article's label is its title
                 values = (" ".join(m[1:]) for m in NAMES.findall(tag[3]) if name not in CONTENT or m[0].lower() != "aria-label")

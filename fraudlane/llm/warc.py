@@ -32,7 +32,7 @@ def page_records(pages: DataFrame, id_col: str, url_col: str, html_col: str, rev
     """Type, payload and digest of each page's record: ``id``, ``url``, ``html``, ``digest``, ``refers_to``.
 
     Of pages with equal payloads of at least ``revisit_from`` bytes the one with the largest id is the
-    response, to which the others refer.
+    response, to which the others refer. Pages without an id are always responses, and so is each row of a repeated response.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
@@ -172,7 +172,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_number(record_id: str) -> Column:
-    return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).cast("bigint")
+    return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
 
 
 def archived_payloads(spark: SparkSession, path: str) -> DataFrame:
@@ -188,10 +188,10 @@ def archived_payloads(spark: SparkSession, path: str) -> DataFrame:
             F.sha1("payload").alias("payload_digest"),
         )
 
-    revisits = (
-        read_warc(spark, path).where("record_type = 'revisit'").select(page_number("record_id").alias("page"), page_number("refers_to").alias("id"))
+    revisits = read_warc(spark, path).where("record_type = 'revisit'").select(
+        page_number("record_id").alias("page"), page_number("refers_to").alias("id"), F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest")
     )
-    resolved = revisits.join(responses(), "id", "left").select(
+    resolved = revisits.join(responses().distinct(), ["id", "payload_digest"], "left").select(
         F.col("page").alias("id"), "payload_bytes", "payload_digest", F.lit("revisit").alias("record_type"), F.col("id").alias("refers_to")
     )
     return responses().withColumns({"record_type": F.lit("response"), "refers_to": F.lit(None).cast("bigint")}).union(resolved)

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import time
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,22 @@ def test_languages_without_stop_words():
     assert main_text(f"<div>{PROSE}</div><div>{polish}</div>") == PROSE
 
 
+def test_stray_quotes_cost_no_text():
+    for stray in ("<p title=don't>", '<img alt="5" wide" src="x"><p>', "<p class='a'b'>", '<p data-x="a>b">', "<p =''>", "<p a = 'x > y'>", '<p a=b"c>'):
+        assert main_text(f"<article><p>{PROSE}</p>{stray}{PROSE}</p><p>{PROSE}</p></article>") == " ".join([PROSE] * 3)
+    assert main_text(f'<article><p>{PROSE}</p><i title="x>Word</i> <p>{PROSE}</p></article>') == f"{PROSE} Word {PROSE}"  # no other quote closes it
+    assert main_text(f'<article><p>{PROSE}</p><i title="x>Word</i><p class="y">{PROSE}</p></article>') == f"{PROSE} {PROSE}"  # the next one does
+    menu = "<a href=http://a.com/>Home page of ours</a> " * 5
+    assert main_text(f"<div>{menu}</div><div>{PROSE}</div>") == PROSE
+
+
+def test_time_grows_with_page_size():
+    for page in ("<div>" * 30_000 + "</p>" * 30_000, "<b>" * 30_000 + "<div></div>" * 30_000, "<a b='" * 30_000, "<" * 60_000, "<p a=" * 30_000):
+        start = time.process_time()
+        main_text(page)
+        assert time.process_time() - start < 5
+
+
 def test_odd_pages(spark):
     rows = [(1, None, 5), (2, "", 5), (3, "<p", 5), (4, "<article><p>cut &am", 5), (5, "<script>x", 5), (6, "<article>" + "<p>a b" * 20_000, 5)]
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in with_main_text(spark.createDataFrame(rows, "page_id bigint, html string, text int")).collect()}
@@ -128,6 +145,16 @@ def test_warc_round_trip(spark, tmp_path):
     assert one.count() == 5 and read_warc(spark, path).where("target_uri IS NULL").count() == 1
 
 
+def test_archive_of_pages_without_or_with_repeated_ids(spark, tmp_path):
+    long, other = "l" * 2000, "o" * 2000
+    pages = [(None, "u", long), (2, "u", long), (2, "u", long), (1, "u", long), (None, "u", "short"), (2, "u", other), (0, "u", other)]
+    path = str(tmp_path / "archive")
+    write_warc(page_records(spark.createDataFrame(pages, "page_id bigint, url string, html string"), "page_id", "url", "html"), path)
+    got = Counter((r["id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in archived_payloads(spark, path).collect())
+    assert got == Counter([(None, 2000, "response", None), (2, 2000, "response", None), (2, 2000, "response", None), (1, 2000, "revisit", 2),
+                           (None, 5, "response", None), (2, 2000, "response", None), (0, 2000, "revisit", 2)])
+
+
 def test_reader_skips_unwanted_payloads():
     class Stream(io.BytesIO):
         taken = 0
