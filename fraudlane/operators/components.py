@@ -11,11 +11,12 @@ from fraudlane.sources.sinks import stored
 def _attach_minimum(edges: DataFrame) -> DataFrame:
     """Each edge (u, v) with m, the smallest of u and all its neighbours.
 
-    The minimum is a map-side combined aggregate and comes back by a join that adaptive execution
-    can split, so a node with very many neighbours is never gathered in one task.
+    The minimum is a map-side combined aggregate, so a node with very many neighbours is never gathered in one
+    task. Dealing the minima anew lets both sides of the join come straight from a shuffle, which is what adaptive
+    execution needs to split such a node there too.
     """
     least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return edges.join(least, "u")
+    return edges.join(least.repartition("u", "m"), "u")
 
 
 def _round(edges: DataFrame) -> DataFrame:
