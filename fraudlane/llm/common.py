@@ -11,6 +11,12 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """Key of a row by its id and text, for tables whose ids may be missing or repeated. Missing ids sort last."""
+    key = F.col(id_col)
+    return F.struct(key.isNull().alias("unnamed"), key.alias("id"), F.xxhash64(F.col(text_col)).alias("text"))
+
+
 def sample_at_most(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` at most, chosen by a hash of the key, so a rerun takes the same rows."""
     total = df.count()

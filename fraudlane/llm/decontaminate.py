@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudlane.llm.common import row_key
 from fraudlane.sources.sinks import stored
 
 SHINGLE_WORDS = 5
@@ -43,33 +44,35 @@ def find_leaks(
 
     Containment is the share of the item's distinct five-word shingles found anywhere in the document,
     ``min_containment`` at least. Case, punctuation and white space do not matter. Null texts and those
-    of under five words, items included, match nothing.
+    of under five words, items included, match nothing. Every text is judged by itself, with or without an id: where an id
+    has two texts, each can be found, and each gives a row.
     """
-    item_words = items.select(F.col(item_id_col).alias("item_id"), words_of(F.col(item_text_col)).alias("words"))
-    shingled = item_words.select("item_id", F.array_distinct(_windows(F.col("words"), lambda *w: F.concat_ws(" ", *w))).alias("shingles"))
-    shingled = shingled.where("size(shingles) > 0").groupBy("item_id").agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles"))
+    # Written once, so that the numbers stay the same whatever reads them.
+    named = stored(items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).distinct().withColumn("item", F.monotonically_increasing_id()), "items")
+    item_words = named.select("item", words_of(F.col("text")).alias("words"))
+    shingled = item_words.select("item", F.array_distinct(_windows(F.col("words"), lambda *w: F.concat_ws(" ", *w))).alias("shingles")).where("size(shingles) > 0")
     sized = shingled.withColumn("n", F.size("shingles")).withColumn("needed", F.ceil(F.col("n") * min_containment - 1e-9).cast("int"))
     parts = F.split("shingle", " ")
     item_shingles = stored(
-        sized.select("item_id", "n", "needed", F.explode("shingles").alias("shingle")).withColumn(
+        sized.select("item", "n", "needed", F.explode("shingles").alias("shingle")).withColumn(
             "h", F.xxhash64(*(F.get(parts, F.lit(k)) for k in range(SHINGLE_WORDS)))
         ),
         "item-shingles",
     )
     sketch = (
-        item_shingles.groupBy("item_id", "n", "needed").agg(F.array_sort(F.collect_list("h")).alias("hashes"))
-        .select("item_id", F.explode(F.slice("hashes", F.lit(1), F.col("n") - F.col("needed") + 1)).alias("h"))
+        item_shingles.groupBy("item", "n", "needed").agg(F.array_sort(F.collect_list("h")).alias("hashes"))
+        .select("item", F.explode(F.slice("hashes", F.lit(1), F.col("n") - F.col("needed") + 1)).alias("h"))
     )
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    hashes = rows.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", F.explode(_windows(F.col("words"), F.xxhash64)).alias("h"))
-    candidates = stored(hashes.join(_small(stored(sketch, "sketches")), "h").select("doc_id", "item_id").distinct(), "candidates")
+    rows = docs.select(row_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+    hashes = rows.select("doc", words_of(F.col("text")).alias("words")).select("doc", F.explode(_windows(F.col("words"), F.xxhash64)).alias("h"))
+    candidates = stored(hashes.join(_small(stored(sketch, "sketches")), "h").select("doc", "item").distinct(), "candidates")
 
-    suspects = rows.join(_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", words_of(F.col("text")).alias("words"))
-    held = suspects.select("doc_id", F.explode(_windows(F.col("words"), lambda *w: F.concat_ws(" ", *w))).alias("shingle"))
-    found = held.join(_small(item_shingles), "shingle").select("doc_id", "item_id", "n", "needed", "shingle").distinct()
+    suspects = rows.join(_small(candidates.select("doc").distinct()), "doc", "left_semi").select("doc", words_of(F.col("text")).alias("words"))
+    held = suspects.select("doc", F.explode(_windows(F.col("words"), lambda *w: F.concat_ws(" ", *w))).alias("shingle"))
+    found = held.join(_small(item_shingles), "shingle").select("doc", "item", "n", "needed", "shingle").distinct()
     return (
-        found.groupBy("doc_id", "item_id", "n", "needed").agg(F.count("*").alias("shared_shingles")).where("shared_shingles >= needed")
-        .join(candidates, ["doc_id", "item_id"], "left_semi")
-        .select("doc_id", "item_id", "shared_shingles", (F.col("shared_shingles") / F.col("n")).alias("containment"))
+        found.groupBy("doc", "item", "n", "needed").agg(F.count("*").alias("shared_shingles")).where("shared_shingles >= needed")
+        .join(candidates, ["doc", "item"], "left_semi").join(named.select("item", "item_id"), "item")
+        .select(F.col("doc.id").alias("doc_id"), "item_id", "shared_shingles", (F.col("shared_shingles") / F.col("n")).alias("containment"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fraudlane.config import tune, work_dir
 from fraudlane.llm import warc
-from fraudlane.llm.common import fold
+from fraudlane.llm.common import fold, row_key
 from fraudlane.llm.decontaminate import find_leaks
 from fraudlane.llm.embeddings import near_duplicate_vectors
 from fraudlane.llm.html_text import with_main_text
@@ -25,6 +25,7 @@ from fraudlane.llm.simhash import simhash_components
 from fraudlane.llm.source_divergence import source_divergence
 from fraudlane.llm.toxicity import fit_toxicity, with_toxicity
 from fraudlane.llm.urls import judge_urls
+from fraudlane.sources.sinks import stored
 from fraudlane.sources.tables import read_table
 
 #: Quality score from which a document counts as good, and toxicity score from which as toxic.
@@ -146,16 +147,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
+    """The document with the smallest id of every near-duplicate group; of a row that is repeated whole, one copy."""
     tune(spark)
-    firsts = simhash_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    rows = docs.withColumn("__row", row_key("doc_id", "text"))
+    groups = simhash_components(rows, "__row").groupBy("__row").agg(F.first("component_id").alias("kept"), F.count("*").alias("copies"))
+    # Only rows that go or are repeated take part in the joins with the texts.
+    special = stored(groups.where("__row <> kept OR copies > 1").select("__row", (F.col("__row") == F.col("kept")).alias("stays")), "grouped")
+    repeated = rows.join(special.where("stays"), "__row", "left_semi").groupBy("__row").agg(F.first(F.struct(*docs.columns)).alias("doc"))
+    return rows.join(special, "__row", "left_anti").select(*docs.columns).unionByName(repeated.select("doc.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(tune(spark), root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("__row", row_key("doc_id", "text"))
+    leaks = stored(find_leaks(rows, read_table(tune(spark), root, "benchmark"), "__row").select(F.col("doc_id").alias("__row")).distinct(), "leaks")
+    return rows.join(leaks, "__row", "left_anti").select(*docs.columns)
 
 
 def pack_kept(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

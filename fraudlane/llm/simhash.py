@@ -18,13 +18,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fraudlane.llm.common import sample_at_most, share
 from fraudlane.llm.graph import local_roots
 from fraudlane.operators.components import connected_components
 from fraudlane.sources.sinks import stored
 
-#: Fingerprints in a leaf: one task compares them with each other.
+#: Fingerprints in a leaf: one task compares them with each other. A leaf of over twice as many is compared in blocks.
 LEAF_ROWS = 8192
 #: Fingerprints the tree is learnt on.
 TREE_SAMPLE = 40_000
@@ -62,7 +63,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             marks = np.fromiter((fingerprint(t.as_py(), words_per_shingle) for t in texts), np.uint64, len(texts))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))], names=[id_col, "fp"])
 
-    return docs.select(id_col, text_col).mapInArrow(scan, f"`{id_col}` bigint, fp bigint")
+    return docs.select(id_col, text_col).mapInArrow(scan, StructType([docs.schema[id_col], StructField("fp", LongType())]))
 
 
 def build_tree(sample: np.ndarray, total: int, max_bits: int, leaf_rows: int, seed: int = 11) -> list[tuple]:
@@ -114,27 +115,43 @@ def route(nodes: list[tuple], points: np.ndarray, max_bits: int) -> tuple[np.nda
 
 
 def _leaf_links(max_bits: int):
+    """Links within one leaf, or between two blocks of a large one: each fingerprint with the smallest it reaches there."""
+
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        points, ids = rows["fp"].to_numpy().view(np.uint64), rows["node"].to_numpy()
-        away = np.bitwise_count(points ^ points[0]).astype(np.int64)
+        signed = rows["fp"].to_numpy()
+        away = np.bitwise_count(signed.view(np.uint64) ^ signed.view(np.uint64)[0]).astype(np.int64)
         order = np.argsort(away, kind="stable")
-        points, ids, away = points[order], ids[order], away[order]
+        signed, away = signed[order], away[order]
+        points = signed.view(np.uint64)
         low, high = np.searchsorted(away, away - max_bits), np.searchsorted(away, away + max_bits, side="right")
 
         def neighbours(i: int) -> np.ndarray:
             return low[i] + np.flatnonzero(np.bitwise_count(points[low[i] : high[i]] ^ points[i]) <= max_bits)
 
-        roots = local_roots(len(points), ids, neighbours)
-        linked = roots != ids
-        return pd.DataFrame({"a": ids[linked], "b": roots[linked]})
+        roots = local_roots(len(points), signed, neighbours)
+        linked = roots != signed
+        return pd.DataFrame({"a": signed[linked], "b": roots[linked]})
 
     return link
 
 
+def _in_blocks(dealt: DataFrame, leaf_rows: int) -> DataFrame:
+    """``fp`` with the task it is compared in: a leaf, or two blocks of a leaf that the tree could not keep small."""
+    large = dealt.groupBy("leaf").count().where(F.col("count") > 2 * leaf_rows)
+    blocks = F.coalesce(F.ceil(F.col("count") / leaf_rows).cast("int"), F.lit(1))
+    own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
+    rows = dealt.join(large, "leaf", "left").withColumn("blocks", blocks).withColumn("own", own)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.select("fp", "leaf", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def link_fingerprints(marks: DataFrame, id_col: str, max_bits: int = 2, leaf_rows: int = LEAF_ROWS) -> DataFrame:
-    """``marks`` (``id_col``, ``fp``) with ``component_id``, the smallest id reachable through links."""
+    """``marks`` (``id_col``, ``fp``) with ``component_id``, the smallest id reachable through links.
+
+    Links run between fingerprints, so ids of any type may repeat. Null ids count as the largest.
+    """
     spark = marks.sparkSession
-    nodes = stored(marks.groupBy("fp").agg(F.min(id_col).alias("node")), "fingerprints")
+    nodes = stored(marks.groupBy("fp").agg(F.min(id_col).alias("first_id")), "fingerprints")
     total = nodes.count()
     sample = sample_at_most(nodes, "fp", TREE_SAMPLE).select("fp").toPandas()["fp"].to_numpy(dtype=np.int64).view(np.uint64)
     tree = share(spark, build_tree(sample, total, max_bits, leaf_rows))
@@ -145,10 +162,11 @@ def link_fingerprints(marks: DataFrame, id_col: str, max_bits: int = 2, leaf_row
                 leaf, place = route(tree.value, frame["fp"].to_numpy().view(np.uint64), max_bits)
                 yield frame.iloc[place].assign(leaf=leaf)
 
-    dealt = nodes.mapInPandas(deal, "fp bigint, node bigint, leaf bigint")
-    links = dealt.groupBy("leaf").applyInPandas(_leaf_links(max_bits), "a bigint, b bigint")
-    found = connected_components(links, "a", "b")
-    parts = nodes.join(found, nodes["node"] == found["id"], "left").select("fp", F.coalesce("component_id", "node").alias("component_id"))
+    dealt = stored(nodes.select("fp").mapInPandas(deal, "fp bigint, leaf bigint"), "leaves")
+    links = _in_blocks(dealt, leaf_rows).groupBy("leaf", "low", "high").applyInPandas(_leaf_links(max_bits), "a bigint, b bigint")
+    found = connected_components(links, "a", "b").select(F.col("id").alias("fp"), F.col("component_id").alias("part"))
+    placed = stored(nodes.join(found, "fp", "left").withColumn("part", F.coalesce("part", "fp")), "parts")
+    parts = placed.join(placed.groupBy("part").agg(F.min("first_id").alias("component_id")), "part").select("fp", "component_id")
     return marks.join(parts, "fp")
 
 
@@ -156,7 +174,8 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per document: ``id_col``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
     A null or blank text has fingerprint zero and links like any other. Equal fingerprints are
-    compared once, however many documents share them. A repeated id keeps a row for each text.
+    compared once, however many documents share them. A repeated id keeps a row for each text. A row without an id
+    is linked too; its group takes the smallest id among the others, and none if it has no other.
     """
     marks = stored(fingerprints(docs, id_col, text_col, words_per_shingle), "marks")
     linked = link_fingerprints(marks, id_col, max_bits)

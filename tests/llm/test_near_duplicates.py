@@ -64,6 +64,19 @@ def test_odd_documents(spark):
     assert simhash_components(docs.limit(0)).count() == 0
 
 
+def test_documents_without_or_with_repeated_ids(spark):
+    rows = [(None, "one text here"), (5, "one text here"), (5, "quite another text there"), (2, "quite another text there"), (None, "alone with these words")]
+    got = [(r["doc_id"], r["component_id"]) for r in simhash_components(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()]
+    assert sorted(got, key=str) == [(2, 2), (5, 2), (5, 5), (None, 5), (None, None)]
+
+
+def test_dense_fingerprints_are_compared_in_blocks(spark):
+    close = [(1 << i) | (1 << j) for i in range(24) for j in range(i)]  # all of two bits, so up to four apart, in one chain
+    frame = spark.createDataFrame([(i, fp) for i, fp in enumerate([*close, -1])], "doc_id bigint, fp bigint")
+    got = {r["doc_id"]: r["component_id"] for r in link_fingerprints(frame, "doc_id", leaf_rows=10).collect()}
+    assert got == {i: 0 for i in range(len(close))} | {len(close): len(close)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(1000, 1200)] + [(7, 7), (1000, 5)]
     got = {r["id"]: r["component_id"] for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), "a", "b").collect()}
