@@ -1,8 +1,8 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-A rotation is learnt that balances the bits of the vectors' binary codes. The codes are cut into
-pieces, one table each; two vectors meet in a table if their pieces differ in one bit at most. Codes
-alone pick the vectors that have a close partner; only those are compared again by their cosine.
+A rotation is learnt that balances the bits of the vectors' binary codes. The codes are cut into pieces, one
+hash table each; two vectors meet in a table if their pieces there are equal. Whole codes then decide which of those are
+worth comparing, and only these vectors are fetched, to the table where each pair first met, for their exact cosine.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlane.llm.common import sample_at_most, share
@@ -22,12 +22,16 @@ from fraudlane.sources.sinks import stored
 
 #: Vectors the rotations are learnt on.
 TRAIN_ROWS = 20_000
-#: Chance that a pair at the cosine limit meets in no table.
-MISS = 0.002
-#: Pieces are shortened rather than kept in more tables than this.
-MOST_TABLES = 24
+#: Chance that a pair at the cosine limit meets in no table; closer pairs are missed less often.
+MISS = 0.005
+#: Codes are at least this long, so that few vectors pass for partners that are none.
+LEAST_BITS = 192
+#: Vectors that share a bucket by chance, about.
+BUCKET_ROWS = 128
 #: Rows of a bucket compared in one task; larger buckets are cut into blocks of this size.
 BLOCK_ROWS = 2048
+#: Vectors of a length that fewer have than this are compared without an index.
+DIRECT_ROWS = 2048
 
 
 @dataclass
@@ -35,16 +39,17 @@ class HammingIndex:
     mean: np.ndarray
     planes: np.ndarray  # [dimension, bit]
     piece_bits: int
+    tables: int
     max_bits: int  # codes further apart are no candidates
 
-    @property
-    def tables(self) -> int:
-        return self.planes.shape[1] // self.piece_bits
+    def codes(self, units: np.ndarray) -> np.ndarray:
+        """Code of every unit vector, a byte for eight bits."""
+        return np.packbits((units - self.mean) @ self.planes > 0, axis=1)
 
-    def pieces(self, vectors: np.ndarray) -> np.ndarray:
-        """Code of every unit vector, as one number per table."""
-        bits = (vectors - self.mean) @ self.planes > 0
-        return bits.reshape(len(vectors), self.tables, self.piece_bits) @ (1 << np.arange(self.piece_bits))
+    def pieces(self, codes: np.ndarray) -> np.ndarray:
+        """Bucket of every code in each table."""
+        bits = np.unpackbits(codes, axis=1, count=self.piece_bits * self.tables)
+        return bits.reshape(len(codes), self.tables, self.piece_bits) @ (1 << np.arange(self.piece_bits))
 
 
 def learn_rotation(projected: np.ndarray, rng: np.random.Generator, rounds: int = 40) -> np.ndarray:
@@ -81,144 +86,158 @@ def fit_index(sample: np.ndarray, total: int, min_cosine: float, seed: int = 5)
     codes need more bits than the vectors have dimensions, further rotations supply them.
     """
     rng = np.random.default_rng(seed)
-    differ = np.clip(bit_differences(sample, min_cosine, rng), 1e-3, 1)
-    piece = int(np.clip(round(math.log2(max(2, total))) - 4, 6, 24))
-    while True:
-        apart = 1 - (1 - differ) ** piece - piece * differ * (1 - differ) ** (piece - 1)
-        tables = next((t for t in range(1, MOST_TABLES + 1) if (np.maximum(apart, 0) ** t).mean() <= MISS), None)
-        if tables:
-            break
-        piece -= 1  # a single bit never keeps a pair apart
-    bits = piece * tables
+    differ = np.clip(bit_differences(sample, min_cosine, rng), 1e-3, 1 - 1e-3)
+    piece = int(np.clip(round(math.log2(max(2, total) / BUCKET_ROWS)), 4, 24))
+    apart = 1 - (1 - differ) ** piece
+    tables = 1
+    while (apart**tables).mean() > MISS:
+        tables += 1
+    bits = 64 * math.ceil(max(LEAST_BITS, piece * tables) / 64)
     mean = sample.mean(0)
-    axes = np.linalg.eigh(np.cov((sample - mean).T) + 1e-9 * np.eye(sample.shape[1]))[1]
+    axes = np.linalg.eigh(np.cov((sample - mean).T).reshape(2 * sample.shape[1:]) + 1e-9 * np.eye(sample.shape[1]))[1]
     turns = [axes @ learn_rotation((sample - mean) @ axes, rng) for _ in range(math.ceil(bits / sample.shape[1]))]
     most = float(np.quantile(differ, 1 - MISS))
     spread = math.sqrt(bits * most * (1 - most))
-    return HammingIndex(mean, np.concatenate(turns, 1)[:, :bits], piece, math.ceil(bits * most + 4 * spread))
+    return HammingIndex(mean, np.concatenate(turns, 1)[:, :bits], piece, tables, math.ceil(bits * most + 4 * spread))
 
 
-def _placed(coded: DataFrame, index: HammingIndex) -> DataFrame:
-    """Every row in its own bucket of each table (``home``), and in those one set bit away.
+def unit_vectors(vectors: pd.Series) -> np.ndarray:
+    """Vectors of one length, scaled to length 1 in double precision."""
+    x = np.stack(vectors.to_numpy()).astype(np.float64)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _in_blocks(coded: DataFrame) -> DataFrame:
+    """Every code in its bucket ``place`` of each table ``t``.
 
-    Visiting only buckets with that bit cleared lets two rows whose pieces differ in one bit meet once.
     Large buckets are cut into blocks, and every pair of blocks becomes a task of its own.
     """
-    bits = F.array(*(F.lit(1 << b) for b in range(index.piece_bits)))
-    spots = F.transform(
-        "pieces",
-        lambda piece, table: F.concat(
-            F.array(F.struct(table.alias("t"), piece.alias("bucket"), F.lit(True).alias("home"))),
-            F.transform(
-                F.filter(bits, lambda b: piece.bitwiseAND(b) > 0),
-                lambda b: F.struct(table.alias("t"), (piece - b).alias("bucket"), F.lit(False).alias("home")),
-            ),
-        ),
-    )
-    rows = coded.select("*", F.inline(F.flatten(spots)))
-    large = rows.groupBy("t", "bucket").count().where(F.col("count") > BLOCK_ROWS)
+    rows = coded.select("node", "code", F.posexplode("pieces").alias("t", "place"))
+    large = coded.select(F.posexplode("pieces").alias("t", "place")).groupBy("t", "place").count().where(F.col("count") > BLOCK_ROWS)
     blocks = F.coalesce(F.ceil(F.col("count") / BLOCK_ROWS).cast("int"), F.lit(1))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = rows.join(large, ["t", "bucket"], "left").withColumn("blocks", blocks).withColumn("own", own)
+    dealt = rows.join(large, ["t", "place"], "left").withColumn("blocks", blocks).withColumn("own", own)
     return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        *coded.columns, "t", "bucket", "home", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+        "node", "code", "t", "place", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
 
 
-def _pairs(rows: pd.DataFrame, index: HammingIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes, and which rows of a task to compare: one at home, in the right blocks, not met in an earlier table."""
-    codes = np.stack(rows["pieces"].to_numpy()).astype(np.int32)
-    home, own, table = rows["home"].to_numpy(), rows["own"].to_numpy(), int(rows["t"].iloc[0])
-    low, high = int(rows["low"].iloc[0]), int(rows["high"].iloc[0])
+def _close_codes(rows: pd.DataFrame, index: HammingIndex) -> np.ndarray:
+    """Which rows of a bucket to compare: those in the right blocks, of like codes, that met in no earlier table."""
+    codes = np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1)
+    words, own, table = codes.view(np.uint64), rows["own"].to_numpy(), int(rows["t"].iloc[0])
     away = np.zeros((len(rows), len(rows)), np.uint16)
-    open_ = home[:, None] | home[None, :]
-    np.fill_diagonal(open_, False)
-    if low != high:
-        open_ &= own[:, None] != own[None, :]
-    for t in range(index.tables):
-        apart = np.bitwise_count(codes[:, None, t] ^ codes[None, :, t])
-        away += apart
-        if t < table:
-            open_ &= apart > 1
-    return open_ & (away <= index.max_bits)
+    for word in words.T:
+        away += np.bitwise_count(word[:, None] ^ word[None, :])
+    close = away <= index.max_bits
+    np.fill_diagonal(close, False)
+    if rows["low"].iloc[0] != rows["high"].iloc[0]:
+        close &= own[:, None] != own[None, :]
+    if table and close.any():
+        one, other = np.nonzero(close)
+        pieces = index.pieces(codes)[:, :table]
+        close[one, other] = (pieces[one] != pieces[other]).all(1)
+    return close
 
 
 def _by_bucket(rows: pd.DataFrame):
-    return (part for _, part in rows.groupby(["t", "bucket", "low", "high"], sort=False) if len(part) > 1)
+    return (part for _, part in rows.groupby(["t", "place", "low", "high"], sort=False) if len(part) > 1)
 
 
-def link_vectors(nodes: DataFrame, min_cosine: float = 0.95) -> DataFrame:
-    """Links of ``nodes`` (``node``, ``unit`` vector, ``copies``): ``node``, ``n_links`` and ``root``.
+def _links(units: np.ndarray, ids: np.ndarray, copies: np.ndarray, linked: np.ndarray, min_cosine: float) -> pd.DataFrame:
+    """Linked vectors of one task: to how many rows each links there, and the smallest vector it reaches there."""
+    linked = linked & (units @ units.T >= min_cosine)
+    linked |= linked.T
+    some = linked.any(1)
+    roots = local_roots(len(ids), ids, lambda i: np.flatnonzero(linked[i])) if some.any() else ids
+    return pd.DataFrame({"node": ids[some], "n_links": (linked @ copies)[some], "root": roots[some]})
+
+
+LINKS = "node bigint, n_links bigint, root bigint"
 
-    Each task returns one row per linked vector: how many vectors it links to there, with their
-    copies, and the smallest vector it reaches there. Pairs never leave a task.
+
+def _shard(rows: int, per_task: int) -> Column:
+    """Task of a bucket, for tasks of about ``per_task`` of the given rows."""
+    return F.pmod(F.xxhash64("t", "place", "low", "high"), F.lit(max(8, math.ceil(rows / per_task)))).alias("shard")
+
+
+def link_indexed(nodes: DataFrame, total: int, min_cosine: float) -> DataFrame:
+    """Links of the ``total`` vectors ``nodes`` (``node``, ``v``, ``copies``), all of one length: ``node``, ``n_links``, ``root``.
+
+    Pairs never leave a task, which returns one row per linked vector.
     """
-    spark = nodes.sparkSession
-    total = nodes.count()
-    sample = sample_at_most(nodes, "node", TRAIN_ROWS).select("unit").toPandas()["unit"]
-    if total < 2:
-        return spark.createDataFrame([], "node bigint, n_links bigint, root bigint")
-    index = fit_index(np.stack(sample.to_numpy()), total, min_cosine)
-    shared = share(spark, index)
+    sample = sample_at_most(nodes, "node", TRAIN_ROWS).select("v").toPandas()["v"]
+    shared = share(nodes.sparkSession, fit_index(unit_vectors(sample), total, min_cosine))
+    index = shared.value
 
     def code(frames):
         for frame in frames:
             if len(frame):
-                yield pd.DataFrame({"node": frame["node"], "pieces": list(shared.value.pieces(np.stack(frame["unit"].to_numpy())))})
-
-    coded = stored(nodes.select("node", "unit").mapInPandas(code, "node bigint, pieces array<int>"), "codes")
+                codes = shared.value.codes(unit_vectors(frame["v"]))
+                yield pd.DataFrame({"node": frame["node"], "code": [c.tobytes() for c in codes], "pieces": list(shared.value.pieces(codes))})
 
     def candidates(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [part["node"].to_numpy()[_pairs(part, shared.value).any(1)] for part in _by_bucket(rows)]
-        return pd.DataFrame({"node": np.unique(np.concatenate([np.zeros(0, np.int64), *found]))})
+        found = [part[_close_codes(part, shared.value).any(1)] for part in _by_bucket(rows)]
+        return pd.concat([rows.iloc[:0], *found])[["node", "code", "t", "place", "own", "low", "high"]]
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for part in _by_bucket(rows):
-            units, ids, copies = np.stack(part["unit"].to_numpy()), part["node"].to_numpy(), part["copies"].to_numpy()
-            linked = _pairs(part, shared.value)
-            linked &= units @ units.T >= min_cosine
-            linked |= linked.T
-            some = linked.any(1)
-            if some.any():
-                roots = local_roots(len(ids), ids, lambda i, m=linked: np.flatnonzero(m[i]))
-                out.append(pd.DataFrame({"node": ids[some], "n_links": (linked @ copies)[some], "root": roots[some]}))
-        return pd.concat(out) if out else pd.DataFrame({"node": [], "n_links": [], "root": []})
-
-    shards = F.pmod(F.xxhash64("t", "bucket", "low", "high"), F.lit(max(8, math.ceil(total * index.tables * index.piece_bits / 100_000))))
-    close = _placed(coded, index).groupBy(shards.alias("shard")).applyInPandas(candidates, "node bigint").distinct()
-    near = stored(coded.join(close, "node").join(nodes, "node"), "near")
-    return _placed(near, index).groupBy(shards.alias("shard")).applyInPandas(compare, "node bigint, n_links bigint, root bigint")
+        found = [
+            _links(unit_vectors(part["v"]), part["node"].to_numpy(), part["copies"].to_numpy(), _close_codes(part, shared.value), min_cosine)
+            for part in _by_bucket(rows)
+        ]
+        return pd.concat([pd.DataFrame({"node": [], "n_links": [], "root": []}), *found])
+
+    coded = stored(nodes.select("node", "v").mapInPandas(code, "node bigint, code binary, pieces array<int>"), "codes")
+    placed = _in_blocks(coded)
+    close = stored(placed.groupBy(_shard(total * index.tables, 200_000)).applyInPandas(candidates, placed.schema), "close-codes")
+    near = close.join(nodes.select("node", "v", "copies"), "node")
+    return near.groupBy(_shard(close.count(), 10_000)).applyInPandas(compare, LINKS)
+
+
+def link_directly(nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """Links of vectors of rare lengths: all of one length (``size``) are compared in one task."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return _links(unit_vectors(rows["v"]), rows["node"].to_numpy(), rows["copies"].to_numpy(), ~np.eye(len(rows), dtype=bool), min_cosine)
+
+    return nodes.groupBy("size").applyInPandas(compare, LINKS)
+
+
+def link_vectors(nodes: DataFrame, min_cosine: float = 0.95) -> DataFrame:
+    """Links of ``nodes`` (``node``, ``v``, its ``size``, ``copies``) among vectors of equal length: ``node``, ``n_links``, ``root``."""
+    # Few lengths can have so many vectors, so this list stays short.
+    common = [(r["size"], r["count"]) for r in nodes.groupBy("size").count().where(F.col("count") >= DIRECT_ROWS).collect()]
+    links = link_directly(nodes.where(~F.col("size").isin([size for size, _ in common])), min_cosine)
+    for size, total in common:
+        links = links.union(link_indexed(nodes.where(F.col("size") == size), total, min_cosine))
+    return links
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.95) -> DataFrame:
     """One row per vector: ``id_col``, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors link from cosine ``min_cosine``, in double precision. Vectors that are null or zero, hold
-    a null or a number that is not finite, or differ in length from most others link with nothing. Equal vectors
-    are compared once, however many rows hold them.
+    Vectors of equal length link from cosine ``min_cosine``, in double precision. Vectors that are null or zero, or hold
+    a null or a number that is not finite, link with nothing. Equal vectors are compared once, however many rows hold them.
+    A row without an id is linked too; it is kept only if no row with an id is in its component, whose id is then null.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-    sound = F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("v", lambda x: x != 0)
-    usual = rows.where(sound).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    groups = rows.where(sound & (F.size("v") == (usual["n"] if usual else 0))).groupBy("v").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    largest = F.array_max(F.transform("v", F.abs))
-    scaled = F.transform("v", lambda x: x / F.col("largest"))
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda a, x: a + x * x))
-    nodes = stored(
-        groups.withColumn("largest", largest).withColumn("scaled", scaled).withColumn("norm", norm)
-        .select("v", "node", "copies", F.transform("scaled", lambda x: x / F.col("norm")).alias("unit")),
-        "vectors",
-    )
-    links = stored(link_vectors(nodes.select("node", "unit", "copies"), min_cosine), "vector-links")
+    v = F.col(vector_col)
+    sound = v.isNotNull() & ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(v, lambda x: x != 0)
+    # Two chained 64-bit hashes stand for a vector, so that equal ones are found without moving each again.
+    key = F.when(sound, F.struct(F.xxhash64(F.lit(1), v).alias("a"), F.xxhash64(F.lit(2), v).alias("b")))
+    rows = vectors.select(F.col(id_col).alias("id"), v.alias("v"), key["a"].alias("a"), key["b"].alias("b"))
+    groups = rows.where("a IS NOT NULL").groupBy("a", "b").agg(F.first("v").alias("v"), F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    nodes = stored(groups.withColumn("size", F.size("v")).withColumn("node", F.monotonically_increasing_id()), "vectors")
+    links = stored(link_vectors(nodes.select("node", "v", "size", "copies"), min_cosine), "vector-links")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("others"))
-    parts = connected_components(links, "node", "root").withColumnRenamed("id", "node")
-    found = nodes.join(counts, "node", "left").join(parts, "node", "left").select(
-        "v", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "node").alias("component_id")
-    )
-    return rows.join(found, "v", "left").select(
-        F.col("id").alias(id_col),
-        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"),
-        (F.coalesce("component_id", "id") == F.col("id")).alias("kept"),
+    parts = connected_components(links, "node", "root").select(F.col("id").alias("node"), F.col("component_id").alias("part"))
+    placed = nodes.select("node", "a", "b", "first_id", "copies").join(counts, "node", "left").join(parts, "node", "left")
+    placed = stored(placed.withColumn("part", F.coalesce("part", "node")), "vector-parts")
+    found = placed.join(placed.groupBy("part").agg(F.min("first_id").alias("component_id")), "part").select(
+        "a", "b", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
+    component = F.coalesce("component_id", "id")
+    return rows.drop("v").join(found, ["a", "b"], "left").select(
+        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+        component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"),
+    )

@@ -1,10 +1,12 @@
 """SimHash groups, vector links and connected components against brute force."""
 
+import os
 import re
 
 import numpy as np
 import xxhash
 
+from fraudlane.llm import embeddings
 from fraudlane.llm.embeddings import fit_index, near_duplicate_vectors
 from fraudlane.operators.components import connected_components
 from fraudlane.llm.simhash import build_tree, fingerprint, link_fingerprints, route, simhash_components
@@ -115,8 +117,55 @@ def test_vectors_that_share_a_direction():
     away -= (away * x).sum(1)[:, None] * x
     near = 0.951 * x + np.sqrt(1 - 0.951**2) * away / np.linalg.norm(away, axis=1)[:, None]
     index = fit_index(x, 10_000_000, 0.95)
-    apart = np.bitwise_count(index.pieces(x) ^ index.pieces(near)).astype(int)
-    assert ((apart.min(1) <= 1) & (apart.sum(1) <= index.max_bits)).mean() >= 0.98
+    one, other = index.codes(x), index.codes(near)
+    apart = np.bitwise_count(one ^ other).sum(1, dtype=int)
+    assert ((index.pieces(one) == index.pieces(other)).any(1) & (apart <= index.max_bits)).mean() >= 0.97
+
+
+def test_vectors_of_several_lengths_and_without_ids(spark):
+    rng = np.random.default_rng(10)
+    long, short = rng.standard_normal((2100, 24)), rng.standard_normal((40, 8))
+    values = [*long.tolist(), *(2 * long[:30] + 1e-3).tolist(), *short.tolist(), *short[:20].tolist(), [3.0], [5.0], [-1.0]]
+    rows = [(i, v) for i, v in enumerate(values)] + [(None, long[0].tolist()), (None, [1.0, 2.0]), (None, None), (7, long[8].tolist())]
+    got = {}
+    for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect():
+        got.setdefault(r["vec_id"], []).append(tuple(r)[1:])
+    assert sorted(got.pop(None), key=str) == [(0, None, True), (0, None, True), (2, 0, False)]
+    assert sorted(got.pop(7)) == [(1, 7, True), (2, 7, True)] and got.pop(8) == [(2, 7, False)] and got.pop(2108) == [(2, 7, False)]
+    assert got.pop(2107) == [(1, 7, False)]
+    assert got.pop(0) == [(2, 0, True)] and got.pop(2100) == [(2, 0, False)]
+    for first, second, n in ((1, 2101, 29), (2130, 2170, 20)):
+        for i in range(n):
+            if first + i not in (7, 8):
+                assert got.pop(first + i) == [(1, first + i, True)] and got.pop(second + i) == [(1, first + i, False)]
+    assert got.pop(2190) == [(1, 2190, True)] and got.pop(2191) == [(1, 2190, False)]
+    assert all(rest == [(0, i, True)] for i, rest in got.items())
+
+
+def test_dense_vectors_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "DIRECT_ROWS", 2)
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 20)
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.standard_normal((1, 16)) + 0.01 * rng.standard_normal((150, 16)), rng.standard_normal((100, 16))])
+    got = near_duplicate_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")).toPandas().set_index("vec_id").sort_index()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    assert (got["n_links"].to_numpy() == (unit @ unit.T >= 0.95).sum(1) - 1).all() and (got["component_id"][:150] == 0).all()
+
+
+def test_recall_of_pairs_planted_among_real_vectors(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet")).select("vec_id", "embedding").toPandas()
+    x = np.stack(table["embedding"].to_numpy()).astype(float)
+    x = np.concatenate([x, x + 0.01 * np.random.default_rng(1).standard_normal(x.shape)])  # more rows than are compared without an index
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    rng = np.random.default_rng(12)
+    away = rng.standard_normal((1000, x.shape[1]))
+    away -= (away * unit[:1000]).sum(1)[:, None] * unit[:1000]
+    near = 0.952 * unit[:1000] + np.sqrt(1 - 0.952**2) * away / np.linalg.norm(away, axis=1)[:, None]
+    unit = np.concatenate([unit, near])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id bigint, embedding array<double>")
+    got = near_duplicate_vectors(rows).toPandas().set_index("vec_id").sort_index()["n_links"].to_numpy()
+    want = (unit @ unit.T >= 0.95).sum(1) - 1
+    assert (got <= want).all() and got.sum() >= 0.98 * want.sum()
 
 
 def test_no_vectors(spark):
