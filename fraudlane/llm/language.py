@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -63,16 +63,26 @@ def ngram_slices(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class LanguageModel:
     languages: list[str]
     log_chances: np.ndarray  # [bucket, language]
+    usual: float = 0.0  # mean log chance of an n-gram in texts of these languages
+    margin: float = np.inf  # how far below it a long text of theirs may lie
 
-    def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Most likely language of each text and its posterior chance."""
-        total = np.zeros((len(texts) + 1, len(self.languages)))
+    def totals(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-likelihood of each text in each language, and its number of n-grams."""
+        total, n = np.zeros((len(texts) + 1, len(self.languages))), np.zeros(len(texts) + 1)
         for buckets, owner in ngram_slices(texts):
             edges = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             total[owner[edges]] += np.add.reduceat(self.log_chances[buckets], edges, axis=0)
-        total = total[: len(texts)]
+            n[owner[edges]] += np.diff(np.append(edges, len(owner)))
+        return total[: len(texts)], n[: len(texts)]
+
+    def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Most likely language of each text, its posterior chance, and whether the text reads like any learnt language."""
+        total, n = self.totals(texts)
         best = total.argmax(1) if len(texts) else np.zeros(0, int)
-        return np.array(self.languages, dtype=object)[best], 1 / np.exp(total - total.max(1, keepdims=True, initial=-np.inf)).sum(1)
+        top = total.max(1, initial=-np.inf)
+        n = np.maximum(n, 1)
+        familiar = top / n >= self.usual - self.margin * (1 + 2 / np.sqrt(n))  # a short text says less
+        return np.array(self.languages, dtype=object)[best], 1 / np.exp(total - top[:, None]).sum(1), familiar
 
 
 def fit_language(docs: DataFrame, key: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = 20_000) -> LanguageModel | None:
@@ -103,23 +113,51 @@ def fit_language(docs: DataFrame, key: str = "doc_id", text_col: str = "text", l
     return LanguageModel(languages, np.log(counts / counts.sum(0)))
 
 
-def with_language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
+def calibrate(model: LanguageModel | None, held_out: DataFrame, key: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = 20_000) -> LanguageModel | None:
+    """``model`` with the likelihood that texts of its languages have, taken from documents it didn't learn from.
+
+    About ``sample_rows`` documents at most are scored, and one number each reaches the driver. All but one in a thousand of
+    them lie within two thirds of the margin. Without such documents the model finds every text familiar.
+    """
+    if model is None:
+        return None
+    rows = sample_at_most(held_out.where(F.col(lang_col).isin(model.languages) & F.col(text_col).rlike(r"\p{L}")), key, sample_rows)
+    shared = share(held_out.sparkSession, model)
+
+    @F.pandas_udf("double")
+    def mean_log_chance(texts: pd.Series) -> pd.Series:
+        total, n = shared.value.totals(texts.tolist())
+        return pd.Series(total.max(1, initial=-np.inf) / np.maximum(n, 1))
+
+    found = rows.select(mean_log_chance(F.col(text_col)).alias("mean")).toPandas()["mean"].to_numpy()
+    if not len(found):
+        return model
+    usual, low = np.quantile(found, [0.5, 0.001])
+    return replace(model, usual=float(usual), margin=max(1.0, 1.5 * float(usual - low)))
+
+
+def with_language(
+    docs: DataFrame, model: LanguageModel | None, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score", familiar_col: str | None = None,
+) -> DataFrame:
     """``docs`` with the predicted language of each whole text and its posterior chance.
 
-    A null text, one without a letter, and any text without a model is ``und`` with chance 0.
+    A null text, one without a letter, and any text without a model is ``und`` with chance 0. ``familiar_col``, if named, tells
+    whether the text reads like any of the languages that a calibrated model has learnt; an ``und`` text doesn't.
     Existing columns of these names are replaced.
     """
+    names = {lang_col: "lang", score_col: "score"} | ({familiar_col: "familiar"} if familiar_col else {})
     if model is None:
-        return docs.withColumns({lang_col: F.lit(UNKNOWN), score_col: F.lit(0.0)})
+        none = {"lang": F.lit(UNKNOWN), "score": F.lit(0.0), "familiar": F.lit(False)}
+        return docs.withColumns({column: none[name] for column, name in names.items()})
     shared = share(docs.sparkSession, model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, familiar boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         known = np.array([t is not None and any(map(str.isalpha, t)) for t in texts], bool)
-        lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        lang, score, familiar = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
         if known.any():
-            lang[known], score[known] = shared.value.predict(texts[known].tolist())
-        return pd.DataFrame({"lang": lang, "score": score})
+            lang[known], score[known], familiar[known] = shared.value.predict(texts[known].tolist())
+        return pd.DataFrame({"lang": lang, "score": score, "familiar": familiar})
 
     found = docs.withColumn("__language", predict(F.col(text_col)))
-    return found.withColumns({lang_col: F.col("__language.lang"), score_col: F.col("__language.score")}).drop("__language")
+    return found.withColumns({column: F.col(f"__language.{name}") for column, name in names.items()}).drop("__language")

@@ -182,12 +182,17 @@ def tag_texts(texts: list[str], model: ToxicityModel, odds: _WordOdds) -> tuple[
     ]
 
 
-def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 4000) -> ToxicityModel | None:
-    """Fit on the whole texts of about ``sample_rows`` labelled documents at most.
+def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 4000, sample_chars: int = 50_000_000) -> ToxicityModel | None:
+    """Fit on the whole texts of about ``sample_rows`` labelled documents at most, or fewer if they are long.
 
+    No text of over a thousandth of ``sample_chars`` is learnt from, and together they have about that many characters at most.
     None if they do not hold both labels.
     """
-    rows = sample_at_most(labelled.where(F.col(label_col).isin(0, 1)), key, sample_rows)
+    usable = labelled.where(F.col(label_col).isin(0, 1) & (F.length(F.coalesce(text_col, F.lit(""))) <= sample_chars // 1000))
+    rows = sample_at_most(usable, key, sample_rows)
+    chars = rows.agg(F.sum(F.length(text_col))).first()[0] or 0
+    if chars > sample_chars:
+        rows = sample_at_most(usable, key, int(sample_rows * sample_chars / chars))
     frame = rows.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic")).toPandas()
     if frame["toxic"].nunique() < 2:
         return None

@@ -68,6 +68,25 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in with_language(known, None).collect()} == {"und"}
 
 
+def test_texts_in_other_languages_are_unfamiliar(spark, sf1, tmp_path):
+    docs = spark.read.parquet(f"{sf1}/documents.parquet")
+    other = [  # ordinary sentences in languages that the documents don't hold
+        "Tänään on kaunis päivä, ja menemme yhdessä puistoon kävelemään ennen kuin alkaa sataa vettä.",
+        "Сегодня прекрасный день, и мы вместе пойдём гулять в парк, пока не начался дождь.",
+        "Dzisiaj jest piękny dzień i pójdziemy razem na spacer do parku, zanim zacznie padać deszcz.",
+        "今天天气很好，我们一起去公园散步吧，趁着还没有下雨。", "12 34",
+    ]
+    made = spark.createDataFrame([(-1 - i, text * 5) for i, text in enumerate(other)], "doc_id bigint, text string")
+    kept = jobs.keep_known_languages(spark, docs.unionByName(made, allowMissingColumns=True), str(tmp_path))
+    assert kept.where("doc_id < 0").count() == 0
+    with_letters = docs.where(F.col("text").rlike(r"\p{L}")).count()
+    assert kept.count() >= 0.999 * with_letters
+    for lang in ("de", "fr"):  # learnt without one of the languages, most of its texts go
+        rest = docs.withColumn("lang", F.when(F.col("lang") != lang, F.col("lang")))
+        gone = docs.where(F.col("lang") == lang).join(jobs.keep_known_languages(spark, rest, str(tmp_path)), "doc_id", "left_anti").count()
+        assert gone > 0.9 * docs.where(F.col("lang") == lang).count()
+
+
 def test_language_beside_a_text_with_null_characters(spark):
     known = spark.createDataFrame([(1, "the house and the garden", "en"), (2, "das Haus und der Garten", "de")], "doc_id bigint, text string, lang string")
     texts = ["the garden", "das\0Haus\0\0und", "the house", "der Garten", "and the house"]  # made up; scraped text can hold U+0000
