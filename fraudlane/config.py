@@ -62,6 +62,9 @@ TOPIC_PREDICTIONS = "predictions"
 TOPIC_LABELS = "fraud-labels"
 TOPIC_ALERTS = "alerts"
 
+# A batch of up to this many keys looks them up by a filter that reaches the Parquet files.
+PUSHED_KEYS = 500
+
 # Rule-based scorer's model version in prediction messages.
 RULES_VERSION = "rules-v1"
 
@@ -102,6 +105,8 @@ def tune(spark: SparkSession) -> SparkSession:
         ("spark.sql.adaptive.enabled", "true"),
         ("spark.sql.adaptive.coalescePartitions.enabled", "true"),
         ("spark.sql.adaptive.skewJoin.enabled", "true"),
+        # Longer lists of values reach Parquet only as their smallest and largest, which no random id lies outside of.
+        ("spark.sql.parquet.pushdown.inFilterThreshold", str(PUSHED_KEYS)),
     ):
         spark.conf.set(key, value)
     return spark

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlane.config import ensure_checkpoint_dir
+from fraudlane.config import PUSHED_KEYS, ensure_checkpoint_dir
 
 
 def count_rows(df: DataFrame) -> DataFrame:
@@ -114,3 +114,13 @@ def without_stored(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """
     hits = stored.select(key).join(df.select(key).distinct(), key, "left_semi").distinct()
     return df.join(hits, key, "left_anti")
+
+
+def without_stored_few(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The same for a ``df`` that is cheap to read twice, such as a micro-batch.
+
+    The keys of a small batch are written into the condition on ``stored``. Parquet then skips every row group whose
+    Bloom filter (see :data:`fraudlane.sources.sinks.KEY_INDEX`) holds none of them.
+    """
+    keys = [row[0] for row in df.select(key).where(F.col(key).isNotNull()).distinct().limit(PUSHED_KEYS + 1).collect()]
+    return without_stored(df, stored.where(F.col(key).isin(keys)) if len(keys) <= PUSHED_KEYS else stored, key)

@@ -18,7 +18,7 @@ from fraudlane.operators import messages as M
 from fraudlane.plans.feedback import storable_verdicts
 from fraudlane.plans.ledger import new_ledger_rows, validated_once
 from fraudlane.sources.manifest import HOME_SETTING, Manifest, new_folder, read_manifest, unread_messages, write_manifest
-from fraudlane.sources.sinks import stored
+from fraudlane.sources.sinks import KEY_INDEX, stored, write_table
 from fraudlane.sources.tables import PROFILE_SCHEMA, SCHEMAS, VERDICT_SCHEMA, read_original, table_path
 
 DELIVERY = ["broker_ts", "partition", "offset"]
@@ -42,7 +42,7 @@ def store_transactions(spark: SparkSession, root: str, home: str) -> None:
     rejected, appended = new_folder(home, "rejected_transactions"), new_folder(home, "tx_ledger")
     M.quarantine_rows(validated).write.parquet(rejected)
     new = new_ledger_rows(M.valid_rows(validated), _table(spark, root, manifest, "tx_ledger"), _table(spark, root, manifest, "client_profiles"))
-    new.write.parquet(appended)
+    write_table(new, appended, options=KEY_INDEX)
     manifest = manifest.appended("rejected_transactions", rejected).appended("tx_ledger", appended, table_path(root, "tx_ledger"))
     write_manifest(spark, home, replace(manifest, offsets=offsets))
 

@@ -17,7 +17,7 @@ from fraudlane.config import RULES_VERSION, TOPIC_ALERTS, TOPIC_ENRICHED, TOPIC_
 from fraudlane.operators import messages as M
 from fraudlane.operators.constraints import earliest_per_key
 from fraudlane.operators.scoring import build_features, decide, enrich_transactions, score_rules
-from fraudlane.sources.sinks import publish_topic, stored, write_clustered, write_table
+from fraudlane.sources.sinks import KEY_INDEX, publish_topic, stored, write_clustered, write_table
 from fraudlane.sources.tables import LEDGER_SCHEMA, read_or_empty, read_table
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
@@ -185,7 +185,7 @@ def replay_topic_to_ledger(spark: SparkSession, root: str, out_dir: str | None =
     write_table(rejected.join(known, ["partition", "offset"], "left_anti").select(rejected.columns), f"{out}/quarantine/{run}")
     earlier = read_or_empty(spark, f"{out}/ledger", LEDGER_SCHEMA).select(LEDGER_COLUMNS)
     ledger = read_table(spark, root, "tx_ledger").select(LEDGER_COLUMNS).unionByName(earlier)
-    write_table(new_ledger_rows(M.valid_rows(validated), ledger, read_table(spark, root, "client_profiles")), f"{out}/ledger/{run}")
+    write_table(new_ledger_rows(M.valid_rows(validated), ledger, read_table(spark, root, "client_profiles")), f"{out}/ledger/{run}", options=KEY_INDEX)
     return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out}/ledger/{run}")
 
 

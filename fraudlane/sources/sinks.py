@@ -7,11 +7,21 @@ on ``tx_id``. The ledger is idempotent by key (see ``plans.ledger``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudlane.config import work_dir
 
+#: Writer options for the ledger: Bloom filters that tell which row groups can hold a transaction id. With a false
+#: answer in 100,000, a batch of several hundred ids still skips nearly every row group that has none of them.
+KEY_INDEX = {
+    "parquet.bloom.filter.enabled#tx_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.fpp#tx_id": "0.00001",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+}
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
@@ -43,8 +53,8 @@ def publish_topic(messages: DataFrame, transport: dict, topic: str) -> None:
     messages.write.mode("append").parquet(f"{transport['root'].rstrip('/')}/{topic}")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> None:
+    writer = df.write.mode(mode).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -63,7 +73,23 @@ def write_clustered(ledger: DataFrame, path: str, partitions: int | None = None)
     (
         df.repartitionByRange(n, "tx_date", "decision", "client_id")
         .sortWithinPartitions("tx_date", "decision", "client_id", "timestamp", "score")
-        .write.mode("overwrite")
+        .write.mode("overwrite").options(**KEY_INDEX)
         .partitionBy("tx_date", "decision")
         .parquet(path)
     )
+
+
+def read_clustered(spark: SparkSession, path: str, schema: T.StructType, start=None, end=None) -> DataFrame:
+    """Rows that :func:`write_clustered` wrote with ``start <= timestamp < end``, either of them open if None.
+
+    The days follow from the times, so Spark lists and reads the folders of these days only. Rows without
+    a time are there only if both ends are open.
+    """
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("tx_date", T.DateType())])).parquet(path)
+    if start is not None:
+        since = F.lit(start).cast("timestamp")
+        rows = rows.where((F.col("timestamp") >= since) & (F.col("tx_date") >= F.to_date(since)))
+    if end is not None:
+        until = F.lit(end).cast("timestamp")
+        rows = rows.where((F.col("timestamp") < until) & (F.col("tx_date") <= F.to_date(until)))
+    return rows.select(schema.names)

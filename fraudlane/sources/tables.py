@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fraudlane.sources.landed_topic import LandedTopicSource
 from fraudlane.sources.manifest import HOME_SETTING, read_manifest, read_or_empty
 
 MESSAGE_SCHEMA = T.StructType(
@@ -154,21 +155,13 @@ def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_t
     return reader.parquet(path)
 
 
-def read_folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of a Parquet folder (one topic or table per folder)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def read_topic(spark: SparkSession, transport: dict, topic: str, streaming: bool = False) -> DataFrame:
     """Read a topic as a bounded replay or as a stream.
 
     ``transport`` is ``{"kind": "kafka", "bootstrap": "host:port", **options}`` for
     a live broker, or ``{"kind": "files", "root": folder}`` for landed topics
     stored as ``<root>/<topic>`` Parquet folders. Both give the Kafka record
-    columns ``partition, offset, topic, broker_ts, key, value``.
+    columns ``partition, offset, topic, broker_ts, key, value``, and both streams go by offsets.
     """
     kind = transport.get("kind", "files")
     if kind == "kafka":
@@ -183,5 +176,6 @@ def read_topic(spark: SparkSession, transport: dict, topic: str, streaming: bool
         return df.selectExpr("partition", "offset", "topic", "timestamp AS broker_ts", "key", "value")
     path = f"{transport['root'].rstrip('/')}/{topic}"
     if streaming:
-        return read_folder_stream(spark, path, MESSAGE_SCHEMA, transport.get("maxFilesPerTrigger"))
+        spark.dataSource.register(LandedTopicSource)
+        return spark.readStream.format("landed_topic").load(path)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)

@@ -1,12 +1,14 @@
 """Continuous jobs on Structured Streaming.
 
-Each job reads its source as a stream (a landed table folder here, Kafka on a
-cluster), does the stateless work in the streaming plan, and the keyed work
+Each job reads its source as a stream, does the stateless work in the streaming plan, and the keyed work
 in ``foreachBatch`` with the same batch operators, so a stream's result equals
 the batch job's. Runs use ``availableNow`` triggers and a checkpoint under the
 run folder: a restart from the checkpoint resumes after the last committed
 batch, and every sink write is scoped to its batch id so a replayed batch
 replaces, never duplicates, its own output.
+
+Jobs on a topic read its table under ``root``, or where ``transport`` is given, the live or landed topic that it
+names (see :func:`fraudlane.sources.tables.read_topic`), and then restart from offsets.
 """
 
 from __future__ import annotations
@@ -19,17 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudlane.config import TOPIC_ALERTS, TOPIC_ENRICHED, TOPIC_PREDICTIONS, tune, work_dir
+from fraudlane.config import TOPIC_ALERTS, TOPIC_ENRICHED, TOPIC_LABELS, TOPIC_PREDICTIONS, TOPIC_RAW, tune, work_dir
 from fraudlane.functions.expressions import decide_expr, is_number, label_series
 from fraudlane.operators import messages as M
 from fraudlane.operators import model as ML
-from fraudlane.operators.constraints import earliest_per_key, largest_before, null_safe_key, without_stored
+from fraudlane.operators.constraints import earliest_per_key, largest_before, null_safe_key, without_stored_few
 from fraudlane.operators.feedback import latest_verdicts
 from fraudlane.operators.scoring import build_features, decide, enrich_transactions, score_rules
 from fraudlane.plans.feedback import current_verdicts, known_id_table, storable_verdicts
 from fraudlane.plans.ledger import ALERT_COLUMNS, alerts_for, to_ledger_rows
-from fraudlane.sources.tables import LEDGER_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA, read_table, read_table_stream
+from fraudlane.sources.sinks import KEY_INDEX
+from fraudlane.sources.tables import LEDGER_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA, read_table, read_table_stream, read_topic
 from fraudlane.streaming.runner import earlier_batches, read_or_empty, run_available, write_batch
+from fraudlane.streaming.upserts import read_upserted, upsert
+
+#: Topic behind each landed table.
+TOPICS = {"tx_messages": TOPIC_RAW, "verdict_feed": TOPIC_LABELS}
 
 SCORES_SCHEMA = T.StructType(
     [
@@ -45,7 +52,12 @@ PARKED_SCHEMA = T.StructType(
 )
 
 
-def _start(df: DataFrame, fn, checkpoint: str, max_files: int | None = None):
+def _topic(spark: SparkSession, root: str, name: str, max_files: int | None, transport: dict | None) -> DataFrame:
+    """Messages of a topic: by offset from the broker or landing folder that ``transport`` names, else from its table."""
+    return read_topic(spark, transport, TOPICS[name], streaming=True) if transport else read_table_stream(spark, root, name, max_files)
+
+
+def _start(df: DataFrame, fn, checkpoint: str):
     return df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
@@ -68,10 +80,10 @@ def score_batch(spark: SparkSession, root: str, out: str, batch: DataFrame, batc
     stored = read_table(spark, root, "tx_ledger").select("tx_id").unionByName(
         earlier_batches(spark, f"{out}/ledger", LEDGER_SCHEMA, batch_id).select("tx_id")
     )
-    new = enrich_transactions(without_stored(first, stored, "tx_id"), profiles)
+    new = enrich_transactions(without_stored_few(first, stored, "tx_id"), profiles)
     feats = build_features(new)
     scored = scorer(feats) if scorer else score_rules(feats)
-    write_batch(to_ledger_rows(decide(scored)), f"{out}/ledger", batch_id)
+    write_batch(to_ledger_rows(decide(scored)), f"{out}/ledger", batch_id, options=KEY_INDEX)
     appended = spark.read.parquet(f"{out}/ledger/batch={batch_id}")
     preds = appended.select("tx_id", "client_id", "timestamp", "score", "decision", F.lit("rules-v1").alias("model_version"))
     _publish(preds, f"{out}/topics/{TOPIC_PREDICTIONS}", batch_id)
@@ -79,7 +91,10 @@ def score_batch(spark: SparkSession, root: str, out: str, batch: DataFrame, batc
     batch.unpersist()
 
 
-def score_transaction_stream(spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def score_transaction_stream(
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+    transport: dict | None = None,
+) -> DataFrame:
     """Decode, validate, enrich, score and decide the raw topic continuously.
 
     No watermark: a transaction hours or days late is stored like any other.
@@ -87,7 +102,7 @@ def score_transaction_stream(spark: SparkSession, root: str, out_dir: str | None
     """
     tune(spark)
     out = out_dir or work_dir(spark, "score_stream")
-    stream = M.validated_messages(read_table_stream(spark, root, "tx_messages", max_files_per_trigger))
+    stream = M.validated_messages(_topic(spark, root, "tx_messages", max_files_per_trigger, transport))
     q = _start(stream, lambda df, bid: score_batch(spark, root, out, df, bid), f"{out}/_checkpoint")
     run_available(q)
     return read_or_empty(spark, f"{out}/ledger", LEDGER_SCHEMA).select([f.name for f in LEDGER_SCHEMA.fields])
@@ -112,7 +127,10 @@ def ingest_verdict_batch(spark: SparkSession, root: str, out: str, known: DataFr
     batch.unpersist()
 
 
-def ingest_verdict_stream(spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_verdict_stream(
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+    transport: dict | None = None,
+) -> DataFrame:
     """Ingest the fraud-labels stream into the verdict table.
 
     Verdicts whose transaction is not known yet are parked. Every run first takes the known transaction
@@ -128,7 +146,7 @@ def ingest_verdict_stream(spark: SparkSession, root: str, out_dir: str | None =
         # Released verdicts get batches below zero, which the stream itself never numbers.
         numbers = read_or_empty(spark, f"{out}/verdicts", "id bigint, batch bigint")
         _store_verdicts(spark, root, out, parked, known, min(0, numbers.agg(F.min("batch")).first()[0] or 0) - 1)
-    stream = M.decode_verdicts(read_table_stream(spark, root, "verdict_feed", max_files_per_trigger))
+    stream = M.decode_verdicts(_topic(spark, root, "verdict_feed", max_files_per_trigger, transport))
     q = _start(stream, lambda df, bid: ingest_verdict_batch(spark, root, out, known, df, bid), f"{out}/_checkpoint")
     run_available(q)
     orphans = read_or_empty(spark, f"{out}/parked", PARKED_SCHEMA).join(known, "tx_id", "left_anti")
@@ -136,11 +154,14 @@ def ingest_verdict_stream(spark: SparkSession, root: str, out_dir: str | None =
     return read_or_empty(spark, f"{out}/verdicts", VERDICT_SCHEMA).select(VERDICT_SCHEMA.names)
 
 
-def stream_enrich_transactions(spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_enrich_transactions(
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+    transport: dict | None = None,
+) -> DataFrame:
     """Enrich the valid message stream with the profile table as stored when each batch runs."""
     tune(spark)
     out = out_dir or work_dir(spark, "enrich_stream")
-    stream = M.validated_messages(read_table_stream(spark, root, "tx_messages", max_files_per_trigger)).where("valid")
+    stream = M.validated_messages(_topic(spark, root, "tx_messages", max_files_per_trigger, transport)).where("valid")
 
     def batch_fn(df: DataFrame, bid: int) -> None:
         e = enrich_transactions(df.select("partition", "offset", "tx_id", "client_id", "amount", "currency", "country",
@@ -152,8 +173,10 @@ def stream_enrich_transactions(spark: SparkSession, root: str, out_dir: str | No
     return spark.read.parquet(f"{out}/enriched").select("partition", "offset", "tx_id", "client_id", "customer_known", "credit_limit")
 
 
-def stream_model_scoring(spark: SparkSession, root: str, version: str = "fraud-lr-v5", model_root: str | None = None,
-                         out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, root: str, version: str = "fraud-lr-v5", model_root: str | None = None,
+    out_dir: str | None = None, max_files_per_trigger: int | None = None, transport: dict | None = None,
+) -> DataFrame:
     """Score new transactions on the stream with a saved model version and publish predictions.
 
     The model is loaded once when the query starts and reused by every batch.
@@ -166,14 +189,14 @@ def stream_model_scoring(spark: SparkSession, root: str, version: str = "fraud-l
     if not ML.model_saved(spark, model_root, version):
         train_fraud_model(spark, root, version, model_root=model_root)
     model = ML.load_model(model_root, version)
-    stream = M.validated_messages(read_table_stream(spark, root, "tx_messages", max_files_per_trigger)).where("valid")
+    stream = M.validated_messages(_topic(spark, root, "tx_messages", max_files_per_trigger, transport)).where("valid")
 
     def batch_fn(df: DataFrame, bid: int) -> None:
         first = earliest_per_key(df.select("partition", "offset", "broker_ts", "tx_id", "client_id", "amount", "currency", "country",
                                            "merchant_cat", "ip_address", "timestamp"), ["tx_id"], ["broker_ts", "partition", "offset"])
         stored = read_table(spark, root, "tx_ledger").select("tx_id").unionByName(
             earlier_batches(spark, f"{out}/scores", SCORES_SCHEMA, bid).select("tx_id"))
-        new = enrich_transactions(without_stored(first, stored, "tx_id"), read_table(spark, root, "client_profiles"))
+        new = enrich_transactions(without_stored_few(first, stored, "tx_id"), read_table(spark, root, "client_profiles"))
         scored = ML.apply_model(model, build_features(new))
         rows = scored.select("tx_id", "score", decide_expr(F.col("score")).alias("decision"), F.lit(version).alias("model_version"))
         write_batch(rows, f"{out}/scores", bid)
@@ -183,8 +206,10 @@ def stream_model_scoring(spark: SparkSession, root: str, version: str = "fraud-l
     return read_or_empty(spark, f"{out}/scores", SCORES_SCHEMA).select("tx_id", "score", "decision", "model_version")
 
 
-def stream_dedup_transactions(spark: SparkSession, root: str, delay: str = "10 minutes", out_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_dedup_transactions(
+    spark: SparkSession, root: str, delay: str = "10 minutes", out_dir: str | None = None,
+    max_files_per_trigger: int | None = None, transport: dict | None = None,
+) -> DataFrame:
     """The first message of every ``tx_id`` on the valid message stream, without late ones.
 
     Messages count in ``(broker_ts, partition, offset)`` order. One is late when its event time lies more than
@@ -196,7 +221,7 @@ def stream_dedup_transactions(spark: SparkSession, root: str, delay: str = "10 m
     out = out_dir or work_dir(spark, "dedup_stream")
     kept_schema, seen_schema = "partition int, offset bigint, tx_id string, timestamp timestamp", "latest timestamp"
     order = ["broker_ts", "partition", "offset"]
-    stream = M.validated_messages(read_table_stream(spark, root, "tx_messages", max_files_per_trigger)).where("valid")
+    stream = M.validated_messages(_topic(spark, root, "tx_messages", max_files_per_trigger, transport)).where("valid")
 
     def batch_fn(df: DataFrame, bid: int) -> None:
         seen = earlier_batches(spark, f"{out}/seen", T.StructType.fromDDL(seen_schema), bid).agg(F.unix_micros(F.max("latest"))).first()[0]
@@ -205,14 +230,17 @@ def stream_dedup_transactions(spark: SparkSession, root: str, delay: str = "10 m
         on_time = F.coalesce(F.col("timestamp") >= latest - F.expr(f"INTERVAL {delay}"), F.lit(True))
         first = earliest_per_key(rows.where(on_time).select(*order, "tx_id", "timestamp"), ["tx_id"], order)
         kept = earlier_batches(spark, f"{out}/rows", T.StructType.fromDDL(kept_schema), bid)
-        write_batch(without_stored(first, kept, "tx_id").select("partition", "offset", "tx_id", "timestamp"), f"{out}/rows", bid)
+        write_batch(without_stored_few(first, kept, "tx_id").select("partition", "offset", "tx_id", "timestamp"), f"{out}/rows", bid)
         write_batch(rows.agg(F.max("timestamp").alias("latest")), f"{out}/seen", bid)
 
     run_available(_start(stream, batch_fn, f"{out}/_checkpoint"))
     return read_or_empty(spark, f"{out}/rows", kept_schema)
 
 
-def land_topics_stream(spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def land_topics_stream(
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+    transport: dict | None = None,
+) -> DataFrame:
     """Land the transaction and verdict topics in a replayable archive and report lost offsets.
 
     Every message is kept with all its columns, decodable or not, once per topic, partition and offset. A batch
@@ -234,7 +262,7 @@ def land_topics_stream(spark: SparkSession, root: str, out_dir: str | None = Non
 
     names = ("tx_messages", "verdict_feed")
     for query in [
-        _start(read_table_stream(spark, root, n, max_files_per_trigger), archive(f"{out}/archive/{n}"), f"{out}/_checkpoint/{n}") for n in names
+        _start(_topic(spark, root, n, max_files_per_trigger, transport), archive(f"{out}/archive/{n}"), f"{out}/_checkpoint/{n}") for n in names
     ]:
         run_available(query)
     landed = reduce(DataFrame.unionByName, [read_or_empty(spark, f"{out}/archive/{n}", MESSAGE_SCHEMA) for n in names])
@@ -277,78 +305,90 @@ def latest_updates(spark: SparkSession, folder: str, schema: T.StructType, key:
     return last.select("_last.*")
 
 
-def stream_latency_quantile_approx(spark: SparkSession, root: str, delay: str = "10 minutes", out_dir: str | None = None) -> DataFrame:
-    """Approximate p95 latency per instance and minute on the request stream."""
+#: Size of a latency sketch: a quantile's rank is then off by a few thousandths of the count at most, and not at all in a small window.
+LATENCY_SKETCH_K = 1000
+
+
+def stream_latency_quantile_approx(
+    spark: SparkSession, root: str, delay: str = "10 minutes", out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Approximate p95 latency per instance and minute on the request stream.
+
+    The stream keeps one quantile sketch per instance and minute below ``<out>/rows``; :func:`latency_over` merges
+    them into longer windows without going back to the requests.
+    """
     tune(spark)
     out = out_dir or work_dir(spark, "latency_stream")
-    r = read_table_stream(spark, root, "api_requests").where(F.col("duration_s").isNotNull())
+    r = read_table_stream(spark, root, "api_requests", max_files_per_trigger).where(F.col("duration_s").isNotNull())
     agg = r.withWatermark("ts", delay).groupBy(F.window("ts", "1 minute"), "instance").agg(
-        F.percentile_approx("duration_s", 0.95, 10000).alias("value"), F.count(F.lit(1)).alias("count"))
-    agg = agg.select("instance", F.col("window.end").alias("window_end"), "value", "count")
+        F.kll_sketch_agg_double("duration_s", LATENCY_SKETCH_K).alias("sketch"))
+    agg = agg.select("instance", F.col("window.end").alias("window_end"), "sketch")
     run_available(_start_updates(agg, f"{out}/rows", f"{out}/_checkpoint"))
-    return latest_updates(spark, f"{out}/rows", agg.schema, ["instance", "window_end"])
+    return latency_over(latest_updates(spark, f"{out}/rows", agg.schema, ["instance", "window_end"]), "1 minute")
+
 
+def latency_over(sketches: DataFrame, every: str, quantile: float = 0.95) -> DataFrame:
+    """``instance, window_end, value, count`` for windows of whole minutes, from one sketch per instance and minute."""
+    minute = F.col("window_end") - F.expr("INTERVAL 1 MINUTE")
+    merged = sketches.groupBy("instance", F.window(minute, every).alias("w")).agg(F.kll_merge_agg_double("sketch", LATENCY_SKETCH_K).alias("sketch"))
+    value = F.kll_sketch_get_quantile_double("sketch", F.lit(quantile))
+    return merged.select("instance", F.col("w.end").alias("window_end"), value.alias("value"), F.kll_sketch_get_n_double("sketch").alias("count"))
 
-def stream_current_verdicts(spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def stream_current_verdicts(
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+    transport: dict | None = None,
+) -> DataFrame:
     """Maintain the current-verdict table as verdict messages stream in.
 
-    The table starts as the stored verdicts' current verdicts; each batch
-    writes a new version merged with the batch (latest ``labeled_at``, ties to
-    the later-stored), so replaying a batch gives the same version.
+    The table starts as the stored verdicts' current ones. Of two verdicts on a transaction the one with the
+    latest ``labeled_at`` counts, and on ties the later-stored. A batch rewrites only the buckets its verdicts are in.
     """
     tune(spark)
     out = out_dir or work_dir(spark, "current_verdicts")
-    base = latest_verdicts(read_table(spark, root, "verdicts"))
-    seed = base.select("tx_id", "is_fraud", "labeled_at", "labeled_by", F.struct(F.lit(0).alias("src"), F.col("id").alias("a"),
-                       F.lit(None).cast("timestamp").alias("b"), F.lit(None).cast("int").alias("c"), F.lit(None).cast("long").alias("d")).alias("pos"))
-    seed.write.mode("overwrite").parquet(f"{out}/table/v=-1")
-    stream = M.decode_verdicts(read_table_stream(spark, root, "verdict_feed", max_files_per_trigger)).where("valid").where(F.col("tx_id").isNotNull())
+    table, columns = f"{out}/table", ["tx_id", "is_fraud", "labeled_at", "labeled_by"]
+    # Where a verdict stands among those with the same time: stored ones by id, then messages in broker order.
+    place = "struct(bigint({}) AS id, timestamp({}) AS broker_ts, int({}) AS partition, bigint({}) AS offset) AS place"
+    if not read_or_empty(spark, f"{table}/written", "bucket int").take(1):
+        stored = latest_verdicts(read_table(spark, root, "verdicts"))
+        upsert(stored.selectExpr(*columns, place.format("id", "NULL", "NULL", "NULL")), table, "tx_id", newest_verdict, -1)
+    stream = M.decode_verdicts(_topic(spark, root, "verdict_feed", max_files_per_trigger, transport)).where("valid AND tx_id IS NOT NULL")
 
     def batch_fn(df: DataFrame, bid: int) -> None:
-        prev = spark.read.parquet(f"{out}/table/v={bid - 1}") if bid > 0 else spark.read.parquet(f"{out}/table/v=-1")
-        incoming = df.select("tx_id", "is_fraud", "labeled_at", "labeled_by", F.struct(F.lit(1).alias("src"), F.lit(None).cast("long").alias("a"),
-                             F.col("broker_ts").alias("b"), F.col("partition").alias("c"), F.col("offset").alias("d")).alias("pos"))
-        both = prev.unionByName(incoming)
-        best = F.max(F.struct(F.col("labeled_at").isNotNull().alias("k0"), F.col("labeled_at").alias("k1"), F.col("pos").alias("k2"),
-                              "is_fraud", "labeled_at", "labeled_by", "pos"))
-        merged = both.groupBy("tx_id").agg(best.alias("_b")).select("tx_id", "_b.is_fraud", "_b.labeled_at", "_b.labeled_by", "_b.pos")
-        merged.write.mode("overwrite").parquet(f"{out}/table/v={bid}")
-        mark_latest(spark, out, bid)
+        last = F.lit((1 << 63) - 1)
+        verdicts = df.withColumn("_id", last).selectExpr(*columns, place.format("_id", "broker_ts", "partition", "offset"))
+        upsert(verdicts, table, "tx_id", newest_verdict, bid)
 
     run_available(_start(stream, batch_fn, f"{out}/_checkpoint"))
-    latest = read_latest_version(spark, out)
-    return latest.select("tx_id", "is_fraud", "labeled_at", "labeled_by")
-
-
-def mark_latest(spark: SparkSession, out: str, version: int) -> None:
-    """Record the newest table version as a one-row Parquet marker next to the versions."""
-    spark.createDataFrame([(int(version),)], "v long").write.mode("overwrite").parquet(f"{out}/latest")
+    schema = T.StructType.fromDDL("tx_id string, is_fraud boolean, labeled_at timestamp, labeled_by string")
+    return read_upserted(spark, table, schema)
 
 
-def read_latest_version(spark: SparkSession, out: str) -> DataFrame:
-    """The newest version of a copy-on-write table (the seed when no batch ran)."""
-    marker = read_or_empty(spark, f"{out}/latest", T.StructType([T.StructField("v", T.LongType())])).first()
-    v = marker["v"] if marker is not None else -1
-    return spark.read.parquet(f"{out}/table/v={v}")
+def newest_verdict(verdicts: DataFrame) -> DataFrame:
+    """The verdict of every transaction that counts; one without a time comes before all others."""
+    best = F.max(F.struct("labeled_at", "place", "is_fraud", "labeled_by")).alias("best")
+    return verdicts.groupBy("bucket", "tx_id").agg(best).select("bucket", "tx_id", "best.*")
 
 
 def stream_metric_samples_ingest(spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream scraped samples into a normalised sample table, idempotently.
 
     A batch appends only (metric, series, ts) keys that are new or carry a
-    larger value than stored; the table is read through a max per key.
+    larger value than stored; the table is read through a max per key. Samples lie in a folder per
+    day, and a batch looks for stored ones only in the days it has samples of.
     """
     tune(spark)
     out = out_dir or work_dir(spark, "samples_stream")
-    schema = T.StructType([T.StructField("metric", T.StringType()), T.StructField("series", T.StringType()),
-                           T.StructField("ts", T.TimestampType()), T.StructField("value", T.DoubleType())])
+    key = ["metric", "series", "ts"]
+    schema = T.StructType.fromDDL("metric string, series string, ts timestamp, value double, day date")
     stream = read_table_stream(spark, root, "metric_points", max_files_per_trigger)
 
     def batch_fn(df: DataFrame, bid: int) -> None:
-        b = df.withColumn("series", label_series(F.col("labels"))).groupBy("metric", "series", "ts").agg(F.max("value").alias("value"))
-        prior = earlier_batches(spark, f"{out}/samples", schema, bid).groupBy("metric", "series", "ts").agg(F.max("value").alias("_old"))
-        fresh = b.join(prior, ["metric", "series", "ts"], "left").where(F.col("_old").isNull() | (F.col("value") > F.col("_old"))).drop("_old")
-        write_batch(fresh, f"{out}/samples", bid)
+        samples = df.withColumns({"series": label_series(F.col("labels")), "day": F.to_date("ts")}).groupBy("day", *key).agg(F.max("value").alias("value"))
+        days = [r["day"] for r in df.select(F.to_date("ts").alias("day")).distinct().collect()]
+        stored = earlier_batches(spark, f"{out}/samples", schema, bid).where(F.col("day").isin(days)).groupBy(*key).agg(F.max("value").alias("_old"))
+        fresh = samples.join(stored, key, "left").where("_old IS NULL OR value > _old").select(schema.names)
+        write_batch(fresh, f"{out}/samples", bid, partition_by=["day"])
 
     run_available(_start(stream, batch_fn, f"{out}/_checkpoint"))
     table = read_or_empty(spark, f"{out}/samples", schema)
