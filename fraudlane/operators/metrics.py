@@ -15,6 +15,7 @@ from fraudlane.functions.expressions import ceil_div, floor_div, is_number, labe
 
 SECOND = 1_000_000
 STEP = 15 * SECOND
+DAY = 86_400 * SECOND
 
 
 def normalize_samples(points: DataFrame) -> DataFrame:
@@ -64,6 +65,11 @@ def consumer_lag(offsets: DataFrame) -> DataFrame:
     return summed.select(F.lit("kafka_consumer_group_lag").alias("metric"), series.alias("series"), "ts", F.col("_sum").cast("double").alias("value"))
 
 
+def _chunk(us: Column) -> Column:
+    """Number of the day that a time lies in. Long series are worked off day by day, so no task holds a whole one."""
+    return floor_div(us, DAY)
+
+
 def sample_on_grid(samples: DataFrame, end_us: int, step_us: int = STEP, lookback_us: int = 300 * SECOND) -> DataFrame:
     """Each series evaluated at every tick: the newest sample in ``(t - lookback, t]``.
 
@@ -71,12 +77,13 @@ def sample_on_grid(samples: DataFrame, end_us: int, step_us: int = STEP, lookbac
     including) the next sample or the end of its lookback, whichever is first.
     Each sample therefore expands to at most ``lookback / step`` ticks with a
     ``lead`` over its series and one ``explode``: an as-of lookup without a join.
+    The next sample matters only within the lookback, so a day needs no more than the first ones of the next.
     """
     key = ["metric", "series"]
-    w = Window.partitionBy(*key).orderBy("ts")
     us = F.unix_micros("ts")
-    nxt = F.lead(us).over(w)
-    df = samples.select(*key, "labels", "ts", "value", us.alias("_us"), nxt.alias("_next"))
+    days = F.sequence(_chunk(us - F.lit(lookback_us)), _chunk(us))
+    df = samples.select(*key, "labels", "value", us.alias("_us"), F.explode(days).alias("_day"))
+    df = df.withColumn("_next", F.lead("_us").over(Window.partitionBy(*key, "_day").orderBy("_us"))).where(F.col("_day") == _chunk(F.col("_us")))
     stop = F.least(F.coalesce(F.col("_next"), F.lit(1 << 62)), F.col("_us") + F.lit(lookback_us)) - F.lit(1)
     first = ceil_div(F.col("_us"), step_us)
     last = F.least(floor_div(stop, step_us), F.lit(end_us // step_us))
@@ -89,27 +96,28 @@ def avg_over_time(samples: DataFrame, end_us: int, range_us: int = 3600 * SECOND
     """Unweighted mean of each series' raw samples in ``(t - range, t]`` at every tick.
 
     Samples are summed per tick they round up to; a sample in ``(t - range, t]``
-    is exactly one whose tick lies in ``[t - range + step, t]``. Only the ticks
-    covered by some sample are generated (contiguous runs per series), the
+    is exactly one whose tick lies in ``[t - range + step, t]``. The sums go to every day on which they
+    count. There, only the ticks covered by some sample are generated (contiguous runs per series), the
     tick sums are joined on, and a range frame over tick numbers adds them up.
     """
-    key = ["metric", "series"]
+    key, day_key = ["metric", "series"], ["metric", "series", "_day"]
     steps = range_us // step_us
     tick = ceil_div(F.unix_micros("ts"), step_us)
-    buckets = samples.groupBy(*key, tick.alias("_tick")).agg(
+    sums = samples.groupBy(*key, tick.alias("_tick")).agg(
         F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_cnt"), F.first("labels").alias("labels")
     )
-    end_tick = end_us // step_us
-    w = Window.partitionBy(*key).orderBy("_tick")
+    day_of = _chunk(F.col("_tick") * F.lit(step_us))
+    buckets = sums.withColumn("_day", F.explode(F.sequence(day_of, _chunk((F.col("_tick") + F.lit(steps - 1)) * F.lit(step_us)))))
+    w = Window.partitionBy(*day_key).orderBy("_tick")
     runs = buckets.withColumn("_gap", F.coalesce(F.col("_tick") - F.lag("_tick").over(w), F.lit(1 << 40)) > F.lit(steps))
     runs = runs.withColumn("_run", F.sum(F.col("_gap").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = runs.groupBy(*key, "_run").agg(F.min("_tick").alias("_a"), F.max("_tick").alias("_b"), F.first("labels").alias("labels"))
-    last = F.least(F.col("_b") + F.lit(steps - 1), F.lit(end_tick))
-    grid = spans.where(F.col("_a") <= F.lit(end_tick)).select(*key, "labels", F.explode(F.sequence("_a", last)).alias("_tick"))
-    dense = grid.join(buckets.drop("labels"), [*key, "_tick"], "left")
-    frame = Window.partitionBy(*key).orderBy("_tick").rangeBetween(-(steps - 1), 0)
-    agg = dense.select(*key, "labels", "_tick", F.sum("_sum").over(frame).alias("_s"), F.sum("_cnt").over(frame).alias("samples"))
-    out = agg.where(F.col("samples") > 0)
+    spans = runs.groupBy(*day_key, "_run").agg(F.min("_tick").alias("_a"), F.max("_tick").alias("_b"), F.first("labels").alias("labels"))
+    last = F.least(F.col("_b") + F.lit(steps - 1), F.lit(end_us // step_us))
+    grid = spans.where(F.col("_a") <= F.lit(end_us // step_us)).select(*day_key, "labels", F.explode(F.sequence("_a", last)).alias("_tick"))
+    dense = grid.join(buckets.drop("labels"), [*day_key, "_tick"], "left")
+    frame = Window.partitionBy(*day_key).orderBy("_tick").rangeBetween(-(steps - 1), 0)
+    agg = dense.select(*day_key, "labels", "_tick", F.sum("_sum").over(frame).alias("_s"), F.sum("_cnt").over(frame).alias("samples"))
+    out = agg.where((F.col("samples") > 0) & (F.col("_day") == day_of))
     return out.select(*key, "labels", F.timestamp_micros(F.col("_tick") * F.lit(step_us)).alias("ts"),
                       (F.col("_s") / F.col("samples")).alias("value"), F.col("samples").cast("long").alias("samples"))
 
@@ -134,15 +142,25 @@ def threshold_breaches(points: DataFrame, metric: str, matchers: dict[str, str]
 def hold_for(breaches: DataFrame, hold_s: int, step_us: int = STEP) -> DataFrame:
     """Pending / firing state of breaching ticks.
 
-    Consecutive ticks one step apart form a run; ``active_since`` is the run's
-    first tick (a running max of run starts, so one sort per series serves
-    both the ``lag`` and the running frame). Firing once ``ts - active_since >= hold``.
+    Consecutive ticks one step apart form a run; ``active_since`` is the run's first tick. Firing once
+    ``ts - active_since >= hold``. Runs are found day by day; then a table with one row per series and day tells
+    where the run began that is still going on when a day begins.
     """
     key = ["metric", "series"]
-    w = Window.partitionBy(*key).orderBy("ts")
     us = F.unix_micros("ts")
-    start = F.when(F.coalesce(us - F.lag(us).over(w), F.lit(-1)) != F.lit(step_us), us)
-    df = breaches.withColumn("_start", start)
-    df = df.withColumn("_since", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    state = F.when(us - F.col("_since") >= F.lit(hold_s * SECOND), "firing").otherwise("pending")
-    return df.withColumn("active_since", F.timestamp_micros("_since")).withColumn("state", state).drop("_start", "_since")
+    by_tick = Window.partitionBy(*key, "_day").orderBy("ts")
+    df = breaches.withColumn("_day", _chunk(us))
+    df = df.withColumn("_start", F.when(F.coalesce(us - F.lag(us).over(by_tick), F.lit(-1)) != F.lit(step_us), us))
+    df = df.withColumn("_since", F.max("_start").over(by_tick.rowsBetween(Window.unboundedPreceding, 0)))
+
+    days = df.groupBy(*key, "_day").agg(F.min(us).alias("_first"), F.max(us).alias("_last"), F.max("_start").alias("_start"))
+    by_day = Window.partitionBy(*key).orderBy("_day")
+    days = days.withColumn("_goes_on", F.coalesce(F.col("_first") - F.lag("_last").over(by_day) == F.lit(step_us), F.lit(False)))
+    began = F.when(~F.col("_goes_on") | (F.col("_start") > F.col("_first")), F.col("_start"))
+    days = days.withColumn("_began", F.max(began).over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    carried = days.where("_goes_on").select(*key, "_day", F.col("_first").alias("_since"), "_began")
+
+    df = df.join(carried, [*key, "_day", "_since"], "left")
+    since = F.coalesce("_began", "_since")
+    state = F.when(us - since >= F.lit(hold_s * SECOND), "firing").otherwise("pending")
+    return df.select(*breaches.columns, F.timestamp_micros(since).alias("active_since"), state.alias("state"))

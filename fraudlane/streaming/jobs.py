@@ -14,6 +14,7 @@ names (see :func:`fraudlane.sources.tables.read_topic`), and then restart from o
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +58,13 @@ def _topic(spark: SparkSession, root: str, name: str, max_files: int | None, tra
     return read_topic(spark, transport, TOPICS[name], streaming=True) if transport else read_table_stream(spark, root, name, max_files)
 
 
-def _start(df: DataFrame, fn, checkpoint: str):
-    return df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _start(df: DataFrame, fn, checkpoint: str, decode: Callable[[DataFrame], DataFrame] = lambda df: df) -> StreamingQuery:
+    """Call ``fn`` with each batch of ``df``, decoded. Within a batch, unlike in the stream, the decoding is spread over all cores."""
+    return df.writeStream.foreachBatch(lambda batch, bid: fn(decode(batch), bid)).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _decode_valid(messages: DataFrame) -> DataFrame:
+    return M.validated_messages(messages).where("valid")
 
 
 def _publish(df: DataFrame, folder: str, batch_id: int, key_col: str | None = "tx_id") -> None:
@@ -102,8 +108,8 @@ def score_transaction_stream(
     """
     tune(spark)
     out = out_dir or work_dir(spark, "score_stream")
-    stream = M.validated_messages(_topic(spark, root, "tx_messages", max_files_per_trigger, transport))
-    q = _start(stream, lambda df, bid: score_batch(spark, root, out, df, bid), f"{out}/_checkpoint")
+    stream = _topic(spark, root, "tx_messages", max_files_per_trigger, transport)
+    q = _start(stream, lambda df, bid: score_batch(spark, root, out, df, bid), f"{out}/_checkpoint", M.validated_messages)
     run_available(q)
     return read_or_empty(spark, f"{out}/ledger", LEDGER_SCHEMA).select([f.name for f in LEDGER_SCHEMA.fields])
 
@@ -161,7 +167,7 @@ def stream_enrich_transactions(
     """Enrich the valid message stream with the profile table as stored when each batch runs."""
     tune(spark)
     out = out_dir or work_dir(spark, "enrich_stream")
-    stream = M.validated_messages(_topic(spark, root, "tx_messages", max_files_per_trigger, transport)).where("valid")
+    stream = _topic(spark, root, "tx_messages", max_files_per_trigger, transport)
 
     def batch_fn(df: DataFrame, bid: int) -> None:
         e = enrich_transactions(df.select("partition", "offset", "tx_id", "client_id", "amount", "currency", "country",
@@ -169,7 +175,7 @@ def stream_enrich_transactions(
         write_batch(e, f"{out}/enriched", bid)
         _publish(spark.read.parquet(f"{out}/enriched/batch={bid}").drop("partition", "offset"), f"{out}/topics/{TOPIC_ENRICHED}", bid)
 
-    run_available(_start(stream, batch_fn, f"{out}/_checkpoint"))
+    run_available(_start(stream, batch_fn, f"{out}/_checkpoint", _decode_valid))
     return spark.read.parquet(f"{out}/enriched").select("partition", "offset", "tx_id", "client_id", "customer_known", "credit_limit")
 
 
@@ -189,7 +195,7 @@ def stream_model_scoring(
     if not ML.model_saved(spark, model_root, version):
         train_fraud_model(spark, root, version, model_root=model_root)
     model = ML.load_model(model_root, version)
-    stream = M.validated_messages(_topic(spark, root, "tx_messages", max_files_per_trigger, transport)).where("valid")
+    stream = _topic(spark, root, "tx_messages", max_files_per_trigger, transport)
 
     def batch_fn(df: DataFrame, bid: int) -> None:
         first = earliest_per_key(df.select("partition", "offset", "broker_ts", "tx_id", "client_id", "amount", "currency", "country",
@@ -202,7 +208,7 @@ def stream_model_scoring(
         write_batch(rows, f"{out}/scores", bid)
         _publish(spark.read.parquet(f"{out}/scores/batch={bid}"), f"{out}/topics/{TOPIC_PREDICTIONS}", bid)
 
-    run_available(_start(stream, batch_fn, f"{out}/_checkpoint"))
+    run_available(_start(stream, batch_fn, f"{out}/_checkpoint", _decode_valid))
     return read_or_empty(spark, f"{out}/scores", SCORES_SCHEMA).select("tx_id", "score", "decision", "model_version")
 
 
@@ -221,19 +227,21 @@ def stream_dedup_transactions(
     out = out_dir or work_dir(spark, "dedup_stream")
     kept_schema, seen_schema = "partition int, offset bigint, tx_id string, timestamp timestamp", "latest timestamp"
     order = ["broker_ts", "partition", "offset"]
-    stream = M.validated_messages(_topic(spark, root, "tx_messages", max_files_per_trigger, transport)).where("valid")
+    stream = _topic(spark, root, "tx_messages", max_files_per_trigger, transport)
 
     def batch_fn(df: DataFrame, bid: int) -> None:
+        df = df.select(*order, "tx_id", "timestamp").persist()
         seen = earlier_batches(spark, f"{out}/seen", T.StructType.fromDDL(seen_schema), bid).agg(F.unix_micros(F.max("latest"))).first()[0]
-        rows = largest_before(df.select(*order, "tx_id", "timestamp"), order, "timestamp", "_latest")
+        rows = largest_before(df, order, "timestamp", "_latest")
         latest = F.greatest("_latest", F.timestamp_micros(F.lit(seen).cast("long")))
         on_time = F.coalesce(F.col("timestamp") >= latest - F.expr(f"INTERVAL {delay}"), F.lit(True))
         first = earliest_per_key(rows.where(on_time).select(*order, "tx_id", "timestamp"), ["tx_id"], order)
         kept = earlier_batches(spark, f"{out}/rows", T.StructType.fromDDL(kept_schema), bid)
         write_batch(without_stored_few(first, kept, "tx_id").select("partition", "offset", "tx_id", "timestamp"), f"{out}/rows", bid)
-        write_batch(rows.agg(F.max("timestamp").alias("latest")), f"{out}/seen", bid)
+        write_batch(df.agg(F.max("timestamp").alias("latest")), f"{out}/seen", bid)
+        df.unpersist()
 
-    run_available(_start(stream, batch_fn, f"{out}/_checkpoint"))
+    run_available(_start(stream, batch_fn, f"{out}/_checkpoint", _decode_valid))
     return read_or_empty(spark, f"{out}/rows", kept_schema)
 
 
