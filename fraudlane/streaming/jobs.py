@@ -23,13 +23,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlane.config import TOPIC_ALERTS, TOPIC_ENRICHED, TOPIC_LABELS, TOPIC_PREDICTIONS, TOPIC_RAW, tune, work_dir
-from fraudlane.functions.expressions import decide_expr, is_number, label_series
+from fraudlane.functions.expressions import decide_expr, label_series
 from fraudlane.operators import messages as M
+from fraudlane.operators import metrics as MT
 from fraudlane.operators import model as ML
 from fraudlane.operators.constraints import earliest_per_key, largest_before, null_safe_key, without_stored_few
 from fraudlane.operators.feedback import latest_verdicts
 from fraudlane.operators.scoring import build_features, decide, enrich_transactions, score_rules
-from fraudlane.plans.feedback import current_verdicts, known_id_table, storable_verdicts
+from fraudlane.plans.feedback import known_id_table, storable_verdicts
 from fraudlane.plans.ledger import ALERT_COLUMNS, alerts_for, to_ledger_rows
 from fraudlane.sources.sinks import KEY_INDEX
 from fraudlane.sources.tables import LEDGER_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA, read_table, read_table_stream, read_topic
@@ -403,41 +404,58 @@ def stream_metric_samples_ingest(spark: SparkSession, root: str, out_dir: str |
     return table.groupBy("metric", "series", "ts").agg(F.max("value").alias("value"))
 
 
-def monitor_metrics_stream(spark: SparkSession, root: str, delay: str = "10 minutes", out_dir: str | None = None) -> DataFrame:
+#: Metric series made from each table, the column with its event time, and the columns needed.
+MONITORED = {
+    "tx_ledger": (MT.score_average, "timestamp", ["timestamp", "score"]),
+    "api_requests": (lambda requests: MT.latency_quantile(requests, WINDOW_S), "ts", ["ts", "request_id", "instance", "duration_s"]),
+    "consumer_offsets": (MT.consumer_lag, "ts", ["ts", "consumer_group", "topic", "partition_id", "end_offset", "committed_offset"]),
+}
+WINDOW_S = 15
+
+
+def measure_batch(out: str, name: str, delay: str, batch: DataFrame, batch_id: int) -> None:
+    """Keep a batch's rows that came in time, and write all windows between its first and last event again.
+
+    Rows count in the order of the files and of their place in them. Windows that earlier batches began are computed
+    from the rows kept by all, which Parquet finds by their times.
+    """
+    measure, time, columns = MONITORED[name]
+    spark, order = batch.sparkSession, ["file_modification_time", "file_path", "row_index"]
+    schema = T.StructType([batch.schema[c] for c in columns])
+    seen = earlier_batches(spark, f"{out}/seen/{name}", T.StructType.fromDDL("latest timestamp"), batch_id).agg(F.unix_micros(F.max("latest"))).first()[0]
+    rows = largest_before(batch.where(F.col(time).isNotNull()), order, time, "_latest")
+    latest = F.greatest("_latest", F.timestamp_micros(F.lit(seen).cast("long")))
+    on_time = F.coalesce(F.col(time) >= latest - F.expr(f"INTERVAL {delay}"), F.lit(True))
+    write_batch(rows.where(on_time).select(columns), f"{out}/rows/{name}", batch_id)
+    write_batch(rows.agg(F.max(time).alias("latest")), f"{out}/seen/{name}", batch_id)
+    kept = spark.read.schema(schema).parquet(f"{out}/rows/{name}/batch={batch_id}")
+    begin = MT.window_end(F.min(time), WINDOW_S * MT.SECOND) - F.expr(f"INTERVAL {WINDOW_S} SECONDS")
+    low, high = kept.agg(F.unix_micros(begin), F.unix_micros(MT.window_end(F.max(time), WINDOW_S * MT.SECOND))).first()
+    whole = earlier_batches(spark, f"{out}/rows/{name}", schema, batch_id).unionByName(kept)
+    at = F.col(time)
+    write_batch(measure(whole.where((at >= F.timestamp_micros(F.lit(low).cast("long"))) & (at < F.timestamp_micros(F.lit(high).cast("long"))))), f"{out}/samples/{name}", batch_id)
+
+
+def monitor_metrics_stream(
+    spark: SparkSession, root: str, delay: str = "10 minutes", out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The three alerted series computed continuously, appended to a metric table.
 
-    Each source gets a 10-minute watermark. Every batch writes the windows it
-    changed, open ones too, and the latest version of a window counts. Latency uses the exact nearest rank over the
-    window's sorted durations (a 15-second window per instance is small).
+    A row that comes more than ``delay`` after the latest event time read before it is left out. The latest version
+    of every window counts.
     """
     tune(spark)
     out = out_dir or work_dir(spark, "metrics_stream")
-    every = "15 seconds"
-    tx = read_table_stream(spark, root, "tx_ledger").where(is_number(F.col("score")))
-    avg = tx.withWatermark("timestamp", delay).groupBy(F.window("timestamp", every)).agg(F.avg("score").alias("value"))
-    avg = avg.select(F.lit("fraud_score_average").alias("metric"), F.lit("").alias("series"), F.col("window.end").alias("ts"), "value")
-
-    req = read_table_stream(spark, root, "api_requests").where(F.col("duration_s").isNotNull())
-    req = req.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["request_id"])
-    lat = req.groupBy(F.window("ts", every), "instance").agg(F.sort_array(F.collect_list("duration_s")).alias("_d"))
-    n = F.size("_d")
-    lat = lat.select(
-        F.lit("http_request_duration_seconds").alias("metric"),
-        F.concat(F.lit("instance="), F.col("instance"), F.lit(",quantile=0.95")).alias("series"),
-        F.col("window.end").alias("ts"),
-        F.element_at("_d", ((n * F.lit(95) + F.lit(99)) / F.lit(100)).cast("int")).alias("value"),
-    )
 
-    off = read_table_stream(spark, root, "consumer_offsets").where(F.col("committed_offset").isNotNull())
-    off = off.withWatermark("ts", delay).dropDuplicates(["ts", "consumer_group", "topic", "partition_id"])
-    lag = off.groupBy("ts", "consumer_group", "topic").agg(F.sum(F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0))).alias("value"))
-    lag = lag.select(F.lit("kafka_consumer_group_lag").alias("metric"),
-                     F.concat(F.lit("consumergroup="), F.col("consumer_group"), F.lit(",topic="), F.col("topic")).alias("series"),
-                     "ts", F.col("value").cast("double").alias("value"))
-    parts = {"score": avg, "latency": lat, "lag": lag}
-    for query in [_start_updates(df, f"{out}/samples/{name}", f"{out}/_checkpoint/{name}") for name, df in parts.items()]:
+    def start(name: str) -> StreamingQuery:
+        place = ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"]
+        rows = read_table_stream(spark, root, name, max_files_per_trigger).select(*MONITORED[name][2], *place)
+        return _start(rows, lambda df, bid: measure_batch(out, name, delay, df, bid), f"{out}/_checkpoint/{name}")
+
+    for query in [start(name) for name in MONITORED]:
         run_available(query)
-    return reduce(DataFrame.unionByName, [latest_updates(spark, f"{out}/samples/{name}", df.schema, ["metric", "series", "ts"]) for name, df in parts.items()])
+    schema = T.StructType.fromDDL("metric string, series string, ts timestamp, value double")
+    return reduce(DataFrame.unionByName, [latest_updates(spark, f"{out}/samples/{name}", schema, ["metric", "series", "ts"]) for name in MONITORED])
 
 
 def alert_state_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlane.operators import messages as M
+from fraudlane.plans import monitoring as MO
 from fraudlane.sources.tables import MESSAGE_SCHEMA, read_table
 from fraudlane.streaming import jobs as S
 
@@ -76,3 +77,20 @@ def test_landed_archive_holds_every_message_once(spark, sf001, tmp_path, files):
     for n in names:
         archived = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/archive/{n}")
         assert archived.drop("batch").exceptAll(read_table(spark, sf001, n)).count() == 0
+
+
+def test_metric_series_leave_out_rows_that_come_too_late(spark, sf001, tmp_path):
+    """One batch or several give the series of the batch jobs; late requests, made up for the test, don't count."""
+    series = [MO.score_average_series(spark, sf001), MO.latency_quantile_series(spark, sf001, 15), MO.consumer_lag_series(spark, sf001)]
+    want = {tuple(r[:3]): r["value"] for df in series for r in df.collect()}
+    root = tmp_path / "in"
+    for name in ("tx_ledger", "api_requests", "consumer_offsets"):
+        (root / f"{name}.parquet").mkdir(parents=True)
+        shutil.copy(f"{sf001}/{name}.parquet", root / f"{name}.parquet" / "0.parquet")
+    first = read_table(spark, sf001, "api_requests").orderBy("ts").limit(5)
+    late = first.withColumns({"request_id": F.concat(F.lit("late"), "request_id"), "duration_s": F.lit(99.0)})
+    late.coalesce(1).write.mode("append").parquet(f"{root}/api_requests.parquet")
+    for source, files in ((sf001, None), (str(root), None), (str(root), 1)):
+        for _ in range(2):
+            found = S.monitor_metrics_stream(spark, source, out_dir=f"{tmp_path}/{source == sf001}{files}", max_files_per_trigger=files).collect()
+            assert len(found) == len(want) and {tuple(r[:3]): r["value"] for r in found} == pytest.approx(want)
