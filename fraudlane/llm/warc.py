@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, In, InputPartition, IsNotNull
 
+from fraudlane.sources.sinks import stored
+
 SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload binary"
 #: Column of each WARC header.
 HEADERS = {
@@ -40,6 +42,8 @@ def page_records(pages: DataFrame, id_col: str, url_col: str, html_col: str, rev
         rows.where(F.octet_length("html") >= revisit_from).groupBy("digest").agg(F.max("id").alias("response"), F.count("*").alias("n"))
         .where("n > 1").drop("n")
     )
+    # Few payloads are shared. Stored, their table has a known size, by which Spark can send it to the pages instead of shuffling these.
+    shared = stored(shared, "shared-payloads")
     refers_to = F.when((F.octet_length("html") >= revisit_from) & (F.col("response") != F.col("id")), F.col("response"))
     return rows.join(shared, "digest", "left").withColumn("refers_to", refers_to).drop("response")
 
