@@ -11,6 +11,8 @@ type of every value (a number is not a string).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -269,13 +271,32 @@ def validate_rows(conformed: DataFrame) -> DataFrame:
     return conformed.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
-def validated_messages(messages: DataFrame) -> DataFrame:
-    """The whole message pipeline: decode, defaults, ids, conform, validate.
+#: Values that senders are known to write wrongly, by column.
+CORRECTIONS = {"currency": {"EURO": "EUR"}, "country": {"FRA": "FR"}}
+
+
+def repair_fields(decoded: DataFrame, corrections: Mapping[str, Mapping[str, str]] = CORRECTIONS) -> DataFrame:
+    """Mend what can be recovered: an unreadable time, known misspellings and several addresses in one field.
+
+    The time becomes the broker's, a misspelt value the right one, and of addresses too long for the ledger the first is kept.
+    """
+    unreadable = F.col("_has_timestamp") & F.col("ts").isNull()
+    _, too_long = _fit("ip_address", dict(LEDGER_LENGTHS)["ip_address"])
+    mended = {c: F.when(unreadable, F.col("broker_ts")).otherwise(F.col(c)) for c in ("ts", "timestamp")}
+    mended["ip_address"] = F.when(too_long, F.substring_index("ip_address", ",", 1)).otherwise(F.col("ip_address"))
+    for column, right in corrections.items():
+        known = F.create_map(*[F.lit(text) for pair in right.items() for text in pair])
+        mended[column] = F.coalesce(F.try_element_at(known, F.col(column)), F.col(column))
+    return decoded.withColumns(mended)
+
+
+def validated_messages(messages: DataFrame, repair: Callable[[DataFrame], DataFrame] = lambda decoded: decoded) -> DataFrame:
+    """The whole message pipeline: decode, defaults, ids, ``repair`` if given, conform, validate.
 
     Rows that are not JSON objects keep null fields. Internal columns stay on
     (``broker_ts``, ``raw``, flags) so later steps can order and quarantine.
     """
-    df = conform_types(assign_tx_ids(apply_defaults(decode_messages(messages))))
+    df = conform_types(repair(assign_tx_ids(apply_defaults(decode_messages(messages)))))
     df = validate_rows(df)
     nulls_unless_parsed = ["tx_id", "client_id", "amount", "currency", "country", "merchant_cat", "ip_address", "timestamp"]
     return settle(drop_field_columns(df.withColumns({c: F.when(F.col("parsed"), F.col(c)) for c in nulls_unless_parsed})))

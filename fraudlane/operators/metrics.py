@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlane.functions.expressions import ceil_div, floor_div, is_number, label_series
+from fraudlane.operators.totals import nearest_rank
 
 SECOND = 1_000_000
 STEP = 15 * SECOND
@@ -37,22 +38,28 @@ def score_average(tx: DataFrame, every_s: int = 15) -> DataFrame:
 
 
 def latency_quantile(requests: DataFrame, every_s: int = 3600, q_percent: int = 95) -> DataFrame:
-    """Nearest-rank latency quantile per instance and window.
+    """Exact nearest-rank latency quantile per instance and window. Lines logged twice count once."""
+    r = requests.dropDuplicates(["request_id"]).withColumn("ts_end", window_end(F.col("ts"), every_s * SECOND))
+    series = F.concat(F.lit("instance="), F.col("instance"), F.lit(f",quantile=0.{q_percent}"))
+    return nearest_rank(r, ["instance", "ts_end"], "duration_s", q_percent).select(
+        F.lit("http_request_duration_seconds").alias("metric"), series.alias("series"), F.col("ts_end").alias("ts"), F.col("duration_s").alias("value")
+    )
+
 
-    Lines logged twice count once. The rank ``ceil(q n / 100)`` is integer
-    arithmetic; a window numbers the sorted durations of each group, so a
-    large group is sorted with spilling instead of held in memory.
+def route_health(requests: DataFrame, slow_s: float = 0.1) -> DataFrame:
+    """Requests, errors, slow requests and the exact 95th percentile of durations per day and route.
+
+    Query strings are cut off the route, lines logged twice count once, and null or NaN durations are neither slow nor ranked.
     """
-    r = requests.dropDuplicates(["request_id"]).where(F.col("duration_s").isNotNull())
-    r = r.withColumn("ts_end", window_end(F.col("ts"), every_s * SECOND))
-    g = Window.partitionBy("instance", "ts_end")
-    ordered = g.orderBy("duration_s")
-    ranked = r.select("instance", "ts_end", "duration_s", F.count(F.lit(1)).over(g).alias("_n"), F.row_number().over(ordered).alias("_r"))
-    target = floor_div(F.col("_n") * F.lit(q_percent) + F.lit(99), 100)
-    hit = ranked.where(F.col("_r") == target)
-    series = F.concat(F.lit("instance="), F.col("instance"), F.lit(f",quantile=0.{q_percent}"))
-    return hit.select(F.lit("http_request_duration_seconds").alias("metric"), series.alias("series"), F.col("ts_end").alias("ts"),
-                      F.col("duration_s").alias("value"))
+    r = requests.select("request_id", F.to_date("ts").alias("day"), F.substring_index("route", "?", 1).alias("route"), "status", "duration_s")
+    r = r.dropDuplicates(["request_id"]).withColumn("duration_s", F.when(is_number(F.col("duration_s")), F.col("duration_s")))
+    counts = r.groupBy("day", "route").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+        F.count_if(F.col("duration_s") > slow_s).alias("slow"),
+    )
+    return counts.join(nearest_rank(r, ["day", "route"], "duration_s", 95).withColumnRenamed("duration_s", "p95_s"), ["day", "route"], "left")
 
 
 def consumer_lag(offsets: DataFrame) -> DataFrame:

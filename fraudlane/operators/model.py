@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fraudlane.functions.expressions import is_number
 from fraudlane.operators.feedback import _recency
 from fraudlane.operators.scoring import FEATURE_COLUMNS, build_features, enrich_transactions
+from fraudlane.operators.totals import value_band
 from fraudlane.sources.tables import read_or_empty
 
 DEFAULT_CUTOFF = "2025-09-22T00:00:00Z"
@@ -104,18 +105,37 @@ def dedupe_predictions(predictions: DataFrame) -> DataFrame:
 def auc_by_group(scored: DataFrame, group: str, score: str = "score", label: str = "label") -> DataFrame:
     """Exact ROC AUC per group (Mann-Whitney, ties count one half).
 
-    Rows are first counted per (group, distinct score), so the ordered window
-    runs over distinct scores, not rows: a group with most of the data still
-    sorts only its distinct score values.
+    Rows are first counted per distinct score. The honest ones below a score are those in lower bands of scores
+    plus those below it in its own band, so no task puts all scores of a group in order.
     """
-    per = scored.groupBy(group, score).agg(F.count_if(F.col(label)).alias("_pos"), F.count_if(~F.col(label)).alias("_neg"))
-    w = Window.partitionBy(group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    per = scored.groupBy(group, value_band(F.col(score)).alias("_band"), score).agg(
+        F.count_if(F.col(label)).alias("_pos"), F.count_if(~F.col(label)).alias("_neg")
+    )
+    before = Window.partitionBy(group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = per.groupBy(group, "_band").agg(F.sum("_neg").alias("_neg")).select(group, "_band", F.sum("_neg").over(before).alias("_lower"))
+    inside = Window.partitionBy(group, "_band").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce("_lower", F.lit(0)) + F.coalesce("_own", F.lit(0))
+    ranked = per.withColumn("_own", F.sum("_neg").over(inside)).join(bands, [group, "_band"])
     out = ranked.groupBy(group).agg(
         F.sum("_pos").alias("frauds"),
         F.sum("_neg").alias("_n"),
-        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * F.lit(0.5))).alias("_u"),
+        F.sum(F.col("_pos") * (below + F.col("_neg") * F.lit(0.5))).alias("_u"),
     )
     out = out.where((F.col("frauds") > 0) & (F.col("_n") > 0))
     return out.select(group, (F.col("frauds") + F.col("_n")).cast("long").alias("labelled"), F.col("frauds").cast("long").alias("frauds"),
                       (F.col("_u") / (F.col("frauds") * F.col("_n"))).alias("auc"))
+
+
+def feature_effects(model: PipelineModel, scored: DataFrame) -> DataFrame:
+    """How much each feature moved a score: ``scored`` holds ``tx_id``, ``score`` and the features that ``model`` scored.
+
+    One row per transaction and feature. ``effect`` is the score minus what the same model gives with only this feature set to false or 0.
+    """
+    kinds = dict(scored.dtypes)
+    off = {c: F.lit(0).cast(kinds[c]) for c in FEATURE_COLUMNS}
+    variants = F.array(*[
+        F.struct(F.lit(f).alias("feature"), (F.col(f).cast("double") != 0).alias("active"), *[(off[c] if c == f else F.col(c)).alias(c) for c in FEATURE_COLUMNS])
+        for f in FEATURE_COLUMNS
+    ])
+    without = apply_model(model, scored.select("tx_id", F.col("score").alias("_with"), F.inline(variants)))
+    return without.select("tx_id", "feature", F.col("_with").alias("score"), "active", (F.col("_with") - F.col("score")).alias("effect"))

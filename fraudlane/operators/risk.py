@@ -7,11 +7,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlane.config import ACCEPT, REJECT, REVIEW
+from fraudlane.config import ACCEPT, REJECT, REVIEW, work_dir
 from fraudlane.functions.expressions import decide_expr
 from fraudlane.operators.components import connected_components
 from fraudlane.operators.feedback import labelled_transactions
 from fraudlane.operators.scoring import build_features, enrich_transactions, score_rules
+from fraudlane.sources.sinks import stored
 
 #: Model inputs whose shares of rows are compared between two periods.
 DRIFT_FEATURES = [
@@ -112,21 +113,50 @@ def shared_addresses(tx: DataFrame) -> DataFrame:
     )
 
 
+def address_groups(tx: DataFrame, max_clients: int = 20) -> DataFrame:
+    """Clients who shared an address on a day: ``ip_address, day, client_id`` and ``first_client``, the smallest of them.
+
+    An address with more than ``max_clients`` clients on a day is a public gateway and links nobody on that day.
+    """
+    seen = clients_by_address(tx.where(F.col("timestamp").isNotNull() & F.col("client_id").isNotNull())).drop("transactions")
+    groups = seen.groupBy("ip_address", "day").agg(F.count(F.lit(1)).alias("_n"), F.min("client_id").alias("first_client"))
+    return seen.join(groups.where(F.col("_n").between(2, max_clients)).drop("_n"), ["ip_address", "day"])
+
+
 def client_rings(tx: DataFrame, max_clients: int = 20) -> DataFrame:
     """Clients connected, directly or through others, by addresses they shared on a day.
 
-    An address with more than ``max_clients`` clients on a day is a public gateway and links nobody on
-    that day. Each client of an address is linked to its smallest one only, which connects the
+    Each client of an address is linked to its smallest one only, which connects the
     same clients as linking every pair.
     """
-    seen = clients_by_address(tx.where(F.col("timestamp").isNotNull() & F.col("client_id").isNotNull())).drop("transactions")
-    groups = seen.groupBy("ip_address", "day").agg(F.count(F.lit(1)).alias("_n"), F.min("client_id").alias("_first"))
-    links = seen.join(groups.where(F.col("_n").between(2, max_clients)), ["ip_address", "day"]).select("client_id", "_first")
-    rings = connected_components(links, "client_id", "_first")
+    rings = connected_components(address_groups(tx, max_clients), "client_id", "first_client")
     sizes = rings.groupBy("component_id").agg(F.count(F.lit(1)).alias("ring_clients"))
     return rings.join(sizes, "component_id").select(F.col("id").alias("client_id"), F.col("component_id").alias("ring_id"), "ring_clients")
 
 
+def link_distances(groups: DataFrame, sources: DataFrame) -> DataFrame:
+    """Fewest links from each client to one of ``sources``, and which: ``client_id, hops, nearest``.
+
+    Clients in one group of ``groups`` are linked. Each step goes from the clients reached last to everyone in their
+    groups, so all steps together move each client's groups a few times only. Clients who reach no source give no row.
+    """
+    spark = groups.sparkSession
+    groups = stored(groups.select("ip_address", "day", "client_id"), "address-groups")
+    folder, hops = work_dir(spark, "distances"), 0
+    reached = sources.select("client_id", F.col("client_id").alias("nearest")).distinct()
+    while True:
+        reached.write.parquet(f"{folder}/hops={hops}")
+        found = spark.read.schema("client_id string, nearest string, hops int").parquet(folder)
+        last = found.where(F.col("hops") == hops)
+        if not last.take(1):
+            return found.select("client_id", "hops", "nearest")
+        near = groups.join(last, "client_id").groupBy("ip_address", "day").agg(F.min("nearest").alias("nearest"))
+        everyone = groups.join(near, ["ip_address", "day"]).groupBy("client_id").agg(F.min("nearest").alias("nearest"))
+        # A neighbour of the clients reached last was reached with them, one step before, or is new.
+        reached = everyone.join(found.where(F.col("hops") >= hops - 1), "client_id", "left_anti")
+        hops += 1
+
+
 def fraud_losses(tx: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per day and currency: confirmed fraud by what was decided about it, and honest spending rejected.
 

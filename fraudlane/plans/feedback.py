@@ -11,6 +11,7 @@ from fraudlane.functions.expressions import is_number
 from fraudlane.operators import feedback as FB
 from fraudlane.operators import messages as M
 from fraudlane.operators.constraints import assign_serial_ids, earliest_per_key, null_safe_key
+from fraudlane.operators.history import case_files
 from fraudlane.operators.scoring import flag_suspicious
 from fraudlane.sources.sinks import write_table
 from fraudlane.sources.tables import PROFILE_SCHEMA, VERDICT_SCHEMA, read_original, read_table
@@ -74,6 +75,12 @@ def review_queue(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     )
 
 
+def build_case_files(spark: SparkSession, root: str, recent: int = 10) -> DataFrame:
+    """A file for every transaction awaiting review: profile, confirmed frauds and the client's latest earlier transactions."""
+    ledger, profiles, verdicts = (read_table(tune(spark), root, name) for name in ("tx_ledger", "client_profiles", "verdicts"))
+    return case_files(review_candidates(ledger, verdicts), ledger, profiles, verdicts, recent)
+
+
 def review_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Unjudged review transactions per event day and their age at the end of the data."""
     tune(spark)
@@ -378,3 +385,23 @@ SELECT lower(trim(labeled_by)) AS labeled_by, CAST(labeled_at AS DATE) AS day, c
   count(*) FILTER (WHERE lat < 0) AS early_verdicts
 FROM r GROUP BY 1, 2
 """
+
+BUILD_CASE_FILES_SQL = """
+WITH current AS (
+  SELECT tx_id, is_fraud FROM verdicts WHERE tx_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY labeled_at DESC NULLS LAST, id DESC) = 1
+), t AS (SELECT l.* EXCLUDE (is_fraud), c.is_fraud FROM tx_ledger l LEFT JOIN current c ON c.tx_id = l.tx_id),
+candidates AS (
+  SELECT * FROM t WHERE decision = 'VÉRIFIER' AND score IS NOT NULL AND NOT isnan(score) AND is_fraud IS NULL
+), past AS (
+  SELECT c.tx_id, row_number() OVER (PARTITION BY c.tx_id ORDER BY h."timestamp" DESC, h.tx_id DESC) AS place,
+    {'tx_id': h.tx_id, 'timestamp': h."timestamp", 'amount': h.amount, 'currency': h.currency, 'country': h.country,
+     'merchant_cat': h.merchant_cat, 'is_fraud': h.is_fraud} AS shown
+  FROM candidates c JOIN t h ON h.client_id = c.client_id
+    AND (h."timestamp" < c."timestamp" OR h."timestamp" = c."timestamp" AND h.tx_id < c.tx_id)
+), recents AS (SELECT tx_id, list(shown ORDER BY place) AS recent FROM past WHERE place <= 10 GROUP BY tx_id),
+frauds AS (SELECT client_id, count(*) AS frauds FROM t WHERE is_fraud GROUP BY client_id)
+SELECT c.tx_id, c.client_id, score, credit_limit, country_declared, coalesce(frauds, 0) AS frauds, coalesce(recent, []) AS recent
+FROM candidates c LEFT JOIN recents USING (tx_id) LEFT JOIN frauds f ON f.client_id = c.client_id
+  LEFT JOIN client_profiles p ON p.client_id = c.client_id
+"""

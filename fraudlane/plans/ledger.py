@@ -8,8 +8,10 @@ rules, decide, and append to the ledger without repeating a stored ``tx_id``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +20,7 @@ from fraudlane.operators import messages as M
 from fraudlane.operators.constraints import earliest_per_key
 from fraudlane.operators.scoring import build_features, decide, enrich_transactions, score_rules
 from fraudlane.sources.sinks import KEY_INDEX, publish_topic, stored, write_clustered, write_table
-from fraudlane.sources.tables import LEDGER_SCHEMA, read_or_empty, read_table
+from fraudlane.sources.tables import LEDGER_SCHEMA, MESSAGE_SCHEMA, read_or_empty, read_table
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
 ENRICHED_COLUMNS = ["partition", "offset", "tx_id", "client_id", "amount", "currency", "country", "merchant_cat",
@@ -81,8 +83,6 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     counts = v.select(F.to_date("broker_ts").alias("day"), F.explode(tags).alias("reason")).groupBy("day", "reason").agg(
         F.count(F.lit(1)).alias("rejected")
     )
-    from pyspark.sql import Window
-
     total = F.max(F.when(F.col("reason") == "__all__", F.col("rejected"))).over(Window.partitionBy("day"))
     out = counts.withColumn("_total", total).where(F.col("reason") != "__all__")
     return out.select("day", "reason", "rejected", (F.col("rejected") / F.col("_total")).alias("share"))
@@ -189,6 +189,42 @@ def replay_topic_to_ledger(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out}/ledger/{run}")
 
 
+def recover_quarantined_messages(
+    spark: SparkSession, root: str, corrections: Mapping[str, Mapping[str, str]] = M.CORRECTIONS, out_dir: str | None = None
+) -> DataFrame:
+    """Repair rejected messages where their values can be recovered, and store their transactions once.
+
+    Returns every rejected message with what became of it: ``stored``, ``duplicate`` of a transaction known from the
+    ledger, the topic or an earlier message, or ``rejected`` for the reasons that remain. New ledger rows go to a
+    folder of this run below ``<out>/ledger``, where later runs find them, and what stays rejected to ``<out>/quarantine``.
+    """
+    tune(spark)
+    out = out_dir or work_dir(spark, "recovered")
+    run = f"run={uuid.uuid4().hex}"
+    validated = validated_once(_messages(spark, root))
+    rejected = validated.where(~F.col("valid")).select(MESSAGE_SCHEMA.names)
+    repaired = stored(M.validated_messages(rejected, lambda decoded: M.repair_fields(decoded, corrections)), "repaired")
+    kept = read_or_empty(spark, f"{out}/ledger", LEDGER_SCHEMA)
+    known = [df.select("tx_id") for df in (M.valid_rows(validated), read_table(spark, root, "tx_ledger"), kept)]
+    mended = repaired.where("valid")
+    hits = reduce(DataFrame.unionByName, known).join(mended.select("tx_id").distinct(), "tx_id", "left_semi").distinct()
+    in_order = Window.partitionBy("tx_id").orderBy("broker_ts", "partition", "offset")
+    first = F.row_number().over(in_order) == 1
+    judged = mended.withColumn("_first", first).join(hits.withColumn("_known", F.lit(True)), "tx_id", "left")
+    outcome = F.when(F.col("_first") & F.col("_known").isNull(), "stored").otherwise("duplicate")
+    judged = stored(judged.withColumn("outcome", outcome).drop("_first", "_known"), "judged")
+
+    new = enrich_transactions(judged.where(F.col("outcome") == "stored"), read_table(spark, root, "client_profiles"))
+    write_table(to_ledger_rows(decide(score_rules(build_features(new)))), f"{out}/ledger/{run}", options=KEY_INDEX)
+    still = M.quarantine_rows(repaired)
+    listed = read_or_empty(spark, f"{out}/quarantine", still.schema).select("partition", "offset")
+    write_table(still.join(listed, ["partition", "offset"], "left_anti").select(still.columns), f"{out}/quarantine/{run}")
+    fields = [c for c in M.VALIDATED_COLUMNS if c not in ("partition", "offset", "valid", "reasons")]
+    empty = [F.lit(None).cast(judged.schema[c].dataType).alias(c) for c in fields]
+    refused = repaired.where(~F.col("valid")).select("partition", "offset", F.lit("rejected").alias("outcome"), "reasons", *empty)
+    return refused.unionByName(judged.select("partition", "offset", "outcome", "reasons", *fields))
+
+
 def ledger_replay_idempotence(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The rows that a second replay into the same folder appends after a first one.
 

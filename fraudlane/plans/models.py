@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlane.config import REJECT_AT, TOPIC_PREDICTIONS, tune, work_dir
+from fraudlane.config import REJECT, REJECT_AT, REVIEW, TOPIC_PREDICTIONS, tune, work_dir
 from fraudlane.functions.expressions import decide_expr, is_number
 from fraudlane.operators import messages as M
 from fraudlane.operators import model as ML
@@ -13,10 +16,11 @@ from fraudlane.operators.feedback import latest_verdicts
 from fraudlane.operators.scoring import build_features
 from fraudlane.plans.feedback import _scalar, known_transactions, storable_verdicts
 from fraudlane.plans.ledger import unscored_new_rows
-from fraudlane.sources.sinks import publish_topic, write_table
-from fraudlane.sources.tables import read_table
+from fraudlane.sources.sinks import publish_topic, stored, write_table
+from fraudlane.sources.tables import read_or_empty, read_table
 
 DEFAULT_VERSION = "fraud-lr-v5"
+BACKTEST_SCHEMA = "tx_id string, label boolean, trained_on bigint, score double, fold date"
 
 
 def _examples(spark: SparkSession, root: str, cutoff: str) -> DataFrame:
@@ -47,6 +51,20 @@ def train_fraud_model(spark: SparkSession, root: str, version: str = DEFAULT_VER
     return test.select("tx_id", "label", "score", F.lit(version).alias("model_version"))
 
 
+def _saved_model(spark: SparkSession, root: str, version: str, model_root: str | None) -> PipelineModel:
+    """The model saved as ``version``; it is trained first where there is none yet."""
+    model_root = model_root or work_dir(spark, "models")
+    if not ML.model_saved(spark, model_root, version):
+        train_fraud_model(spark, root, version, model_root=model_root)
+    return ML.load_model(model_root, version)
+
+
+def _unscored_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the transactions that a replay of the topic would store."""
+    valid = M.valid_transactions(read_table(spark, root, "tx_messages"))
+    return build_features(unscored_new_rows(valid, read_table(spark, root, "tx_ledger"), read_table(spark, root, "client_profiles")))
+
+
 def score_with_model(spark: SparkSession, root: str, version: str = DEFAULT_VERSION, model_root: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """Score the replay's new transactions with a saved model version; publish predictions.
@@ -54,12 +72,7 @@ def score_with_model(spark: SparkSession, root: str, version: str = DEFAULT_VERS
     When no model is saved under ``model_root/version`` yet, one is trained first.
     """
     tune(spark)
-    model_root = model_root or work_dir(spark, "models")
-    if not ML.model_saved(spark, model_root, version):
-        train_fraud_model(spark, root, version, model_root=model_root)
-    model = ML.load_model(model_root, version)
-    valid = M.valid_transactions(read_table(spark, root, "tx_messages"))
-    rows = build_features(unscored_new_rows(valid, read_table(spark, root, "tx_ledger"), read_table(spark, root, "client_profiles")))
+    model, rows = _saved_model(spark, root, version, model_root), _unscored_features(spark, root)
     scored = ML.apply_model(model, rows)
     out = scored.select("tx_id", "score", decide_expr(F.col("score")).alias("decision"), F.lit(version).alias("model_version"))
     path = out_dir or work_dir(spark, "scored")
@@ -70,6 +83,42 @@ def score_with_model(spark: SparkSession, root: str, version: str = DEFAULT_VERS
     return back
 
 
+def explain_model_decisions(spark: SparkSession, root: str, version: str = DEFAULT_VERSION, model_root: str | None = None) -> DataFrame:
+    """How much each feature moved the score of every new transaction that the saved model rejects or sends to review."""
+    tune(spark)
+    model = _saved_model(spark, root, version, model_root)
+    scored = ML.apply_model(model, _unscored_features(spark, root))
+    flagged = scored.where(decide_expr(F.col("score")).isin(REJECT, REVIEW)).select("tx_id", "score", *ML.FEATURE_COLUMNS)
+    return ML.feature_effects(model, stored(flagged, "flagged"))
+
+
+def backtest_fraud_model(spark: SparkSession, root: str, first: str = "2025-09-08T00:00:00Z", out_dir: str | None = None) -> DataFrame:
+    """Fit the model at the start of every week on what was known then, and score that week's transactions.
+
+    Returns the scored examples of all weeks with their current verdicts. Each week's area under the ROC
+    curve is written to ``<out>/auc``. Weeks whose training examples lack fraud or honest ones give no rows.
+    """
+    tune(spark)
+    out = out_dir or work_dir(spark, "backtest")
+    ledger, profiles, verdicts = (read_table(spark, root, name) for name in ("tx_ledger", "client_profiles", "verdicts"))
+    judged = stored(ledger.join(verdicts.select("tx_id"), "tx_id", "left_semi"), "judged-transactions")
+    start, latest = datetime.fromisoformat(first), ledger.agg(F.unix_seconds(F.max("timestamp"))).first()[0]
+    while latest is not None and start.timestamp() <= latest:
+        end = start + timedelta(days=7)
+        examples = ML.training_examples(judged.where(F.col("timestamp") < F.lit(end.isoformat()).cast("timestamp")), profiles, verdicts, start.isoformat())
+        examples = stored(examples, "fold-examples")
+        train = examples.where("split = 'train'")
+        counts = train.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+        if all(counts):
+            scored = ML.apply_model(ML.fit_model(train), examples.where("split = 'test'"))
+            rows = scored.select("tx_id", "label", F.lit(sum(counts)).cast("long").alias("trained_on"), "score")
+            write_table(rows, f"{out}/scores/fold={start.astimezone(timezone.utc).date()}", mode="overwrite")
+        start = end
+    back = read_or_empty(spark, f"{out}/scores", BACKTEST_SCHEMA).select("fold", "tx_id", "label", "trained_on", "score")
+    write_table(ML.auc_by_group(back, "fold"), f"{out}/auc", mode="overwrite")
+    return back
+
+
 def _judged_predictions(spark: SparkSession, root: str) -> DataFrame:
     p = ML.dedupe_predictions(read_table(spark, root, "prediction_log"))
     cur = latest_verdicts(read_table(spark, root, "verdicts")).select("tx_id", F.col("is_fraud").alias("label"))

@@ -49,6 +49,11 @@ def latency_quantile_series(spark: SparkSession, root: str, every_s: int = 3600)
     return MT.latency_quantile(read_table(spark, root, "api_requests"), every_s)
 
 
+def route_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, errors, slow requests and exact p95 latency of each scoring-service route per day."""
+    return MT.route_health(read_table(tune(spark), root, "api_requests"))
+
+
 def consumer_lag_series(spark: SparkSession, root: str) -> DataFrame:
     """Consumer-group lag per offset read, group and topic."""
     tune(spark)
@@ -241,3 +246,14 @@ FROM ticks k JOIN norm n ON k.metric = n.metric AND k.series = n.series
  AND epoch_us(n.ts) > k.tick_us - 3600000000 AND epoch_us(n.ts) <= k.tick_us
 GROUP BY k.metric, k.series, k.tick_us
 """
+
+ROUTE_HEALTH_REPORT_SQL = """
+WITH r AS (
+  SELECT DISTINCT request_id, CAST(ts AS DATE) AS day, split_part(route, '?', 1) AS route, status, CASE WHEN NOT isnan(duration_s) THEN duration_s END AS d
+  FROM api_requests
+)
+SELECT day, route, count(*) AS requests, count(*) FILTER (status BETWEEN 400 AND 499) AS client_errors,
+  count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors, count(*) FILTER (d > 0.1) AS slow,
+  list_sort(list(d) FILTER (d IS NOT NULL))[(count(d) * 95 + 99) // 100] AS p95_s
+FROM r GROUP BY day, route
+"""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fraudlane.config import tune, work_dir
 from fraudlane.operators import messages as M
 from fraudlane.operators import risk
+from fraudlane.operators.feedback import labelled_transactions
+from fraudlane.operators.history import history_at_transaction
 from fraudlane.operators.model import DEFAULT_CUTOFF
 from fraudlane.sources.sinks import write_table
 from fraudlane.sources.tables import read_table
@@ -43,6 +45,20 @@ def link_client_rings(spark: SparkSession, root: str, max_clients: int = 20) ->
     return risk.client_rings(_all_transactions(tune(spark), root), max_clients)
 
 
+def fraud_link_distance(spark: SparkSession, root: str, max_clients: int = 20, min_frauds: int = 3) -> DataFrame:
+    """Fewest shared-address links from each client to a client with at least ``min_frauds`` confirmed frauds."""
+    groups = risk.address_groups(_all_transactions(tune(spark), root), max_clients)
+    judged = labelled_transactions(read_table(spark, root, "tx_ledger").select("tx_id", "client_id"), read_table(spark, root, "verdicts"))
+    frauds = judged.groupBy("client_id").agg(F.count_if("label").alias("frauds"))
+    return risk.link_distances(groups, frauds.where(F.col("frauds") >= min_frauds))
+
+
+def client_history_at_transaction(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored transaction's client history as it was known at that moment, so that models learn nothing from later."""
+    tables = [read_table(tune(spark), root, name) for name in ("tx_ledger", "client_profiles", "verdicts")]
+    return history_at_transaction(*tables)
+
+
 def fraud_loss_report(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed fraud accepted, reviewed and rejected, and honest spending rejected, per day and currency."""
     return risk.fraud_losses(read_table(tune(spark), root, "tx_ledger"), read_table(spark, root, "verdicts"))
@@ -154,6 +170,41 @@ WITH RECURSIVE seen AS (
 SELECT a AS client_id, min(b) AS ring_id, count(*) AS ring_clients FROM reach GROUP BY a
 """
 
+FRAUD_LINK_DISTANCE_SQL = """
+WITH RECURSIVE seen AS (
+  SELECT DISTINCT lower(trim(ip_address, ' ')) AS ip, CAST("timestamp" AS DATE) AS day, client_id
+  FROM (SELECT client_id, ip_address, "timestamp" FROM tx_ledger UNION ALL SELECT client_id, ip_address, "timestamp" FROM online_ledger)
+  WHERE trim(ip_address, ' ') <> '' AND "timestamp" IS NOT NULL
+), shared AS (
+  SELECT * FROM seen WHERE (ip, day) IN (SELECT (ip, day) FROM seen GROUP BY ip, day HAVING count(*) BETWEEN 2 AND 20)
+), links AS (
+  SELECT DISTINCT a.client_id AS a, b.client_id AS b FROM shared a JOIN shared b USING (ip, day) WHERE a.client_id <> b.client_id
+), current AS (
+  SELECT tx_id, is_fraud FROM verdicts WHERE tx_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY labeled_at DESC NULLS LAST, id DESC) = 1
+), fraudsters AS (
+  SELECT client_id FROM tx_ledger JOIN current c USING (tx_id) WHERE c.is_fraud GROUP BY client_id HAVING count(*) >= 3
+), reach AS (
+  SELECT client_id, client_id AS nearest, 0 AS hops FROM fraudsters
+  UNION SELECT links.b, nearest, hops + 1 FROM reach JOIN links ON links.a = reach.client_id WHERE hops < 15
+)
+SELECT client_id, hops, nearest FROM reach QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY hops, nearest) = 1
+"""
+
+CLIENT_HISTORY_AT_TRANSACTION_SQL = """
+WITH t AS (
+  SELECT tx_id, client_id, "timestamp" AS ts, CASE WHEN NOT isnan(score) THEN score END AS score FROM tx_ledger WHERE "timestamp" IS NOT NULL
+), past AS (
+  SELECT t.tx_id, count(*) AS earlier, avg(e.score) AS mean_score FROM t JOIN t e ON e.client_id = t.client_id AND e.ts < t.ts GROUP BY t.tx_id
+), judged AS (
+  SELECT t.tx_id, e.tx_id AS earlier_id, arg_max(v.is_fraud, (v.labeled_at, v.id)) AS fraud
+  FROM t JOIN t e ON e.client_id = t.client_id AND e.ts < t.ts JOIN verdicts v ON v.tx_id = e.tx_id AND v.labeled_at <= t.ts GROUP BY 1, 2
+), frauds AS (SELECT tx_id, count(*) FILTER (fraud) AS frauds FROM judged GROUP BY tx_id)
+SELECT t.tx_id, t.client_id, coalesce(earlier, 0) AS earlier, coalesce(fraud_history, 0) + coalesce(frauds, 0) AS fraud_history,
+  coalesce(mean_score, risk_score) AS risk_score
+FROM t LEFT JOIN past USING (tx_id) LEFT JOIN frauds USING (tx_id) LEFT JOIN client_profiles p ON p.client_id = t.client_id
+"""
+
 FRAUD_LOSS_REPORT_SQL = """
 WITH current AS (
   SELECT tx_id, is_fraud FROM verdicts WHERE tx_id IS NOT NULL

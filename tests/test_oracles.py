@@ -56,6 +56,10 @@ CASES = {
     "link_client_rings": (R.link_client_rings, R.LINK_CLIENT_RINGS_SQL),
     "fraud_loss_report": (R.fraud_loss_report, R.FRAUD_LOSS_REPORT_SQL),
     "feature_drift_report": (R.feature_drift_report, R.FEATURE_DRIFT_REPORT_SQL),
+    "route_health_report": (MO.route_health_report, MO.ROUTE_HEALTH_REPORT_SQL),
+    "build_case_files": (FB.build_case_files, FB.BUILD_CASE_FILES_SQL),
+    "client_history_at_transaction": (R.client_history_at_transaction, R.CLIENT_HISTORY_AT_TRANSACTION_SQL),
+    "fraud_link_distance": (R.fraud_link_distance, R.FRAUD_LINK_DISTANCE_SQL),
 }
 
 
