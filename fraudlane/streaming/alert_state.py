@@ -1,24 +1,23 @@
 """Alert rule state kept continuously over streamed metric samples.
 
-Samples are routed to their rules, then grouped by (alert, series) into
-``applyInPandasWithState``. The state of a group is its recent samples (those
-still inside the rule's lookback or averaging range), the last evaluated tick
-and the run in progress (``active_since``). A tick is evaluated once the
-event-time watermark has passed it: no sample at or before it can arrive any
-more, so its value and state are final and match the batch evaluation. An
-event-time timeout on the next tick makes the group wake up as the watermark
-moves even when the series sends nothing new.
+Samples are routed to their rules, then grouped by (alert, series). A series' samples wait in the state store, one
+entry for each hour, until the event-time watermark has passed their ticks: then no earlier sample can
+arrive any more, so a tick's value and state are final and match the batch evaluation. Ticks are evaluated
+hour by hour, so that a backlog of weeks never sits in memory at once. A timer on the next tick wakes a series as
+the watermark moves, even when it sends nothing new.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from fraudlane.functions.expressions import label_series
 from fraudlane.operators.alerts import RULES, Rule
@@ -27,11 +26,13 @@ from fraudlane.streaming.runner import read_or_empty, run_available
 
 STEP_MS = 15_000
 LOOKBACK_MS = 300_000
+HOUR_MS = 3_600_000
 
 OUTPUT_SCHEMA = (
     "alert string, series string, ts timestamp, value double, active_since timestamp, state string, severity string, summary string"
 )
-STATE_SCHEMA = "sample_ts array<long>, sample_val array<double>, last_tick long, since long, prev_tick long"
+OUTPUT_COLUMNS = ["alert", "series", "ts", "value", "active_since", "state", "severity", "summary"]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _rule_rows(samples: DataFrame, rule: Rule) -> DataFrame:
@@ -64,64 +65,79 @@ def _breach(rule: Rule, v: np.ndarray) -> np.ndarray:
         return finite & ((v > rule.threshold) if rule.op == ">" else (v < rule.threshold))
 
 
-def make_state_fn(rules: list[Rule]):
-    by_name = {r.name: r for r in rules}
+def _merged(ts: np.ndarray, val: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Samples in order of time. Those at one time collapse to the largest value, NaN counting as largest."""
+    order = np.lexsort((val, ts))  # NaN sorts last
+    ts, val = ts[order], val[order]
+    last = np.append(ts[1:] != ts[:-1], True)[: len(ts)]
+    return ts[last], val[last]
 
-    def fn(key, pdfs, state):
+
+class AlertState(StatefulProcessor):
+    """State of one rule on one series: its recent samples by hour, the last tick evaluated and the run in progress."""
+
+    def __init__(self, rules: list[Rule]):
+        self.rules = {r.name: r for r in rules}
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.samples = handle.getMapState("samples", "hour long", "ts array<long>, val array<double>")
+        self.progress = handle.getValueState("progress", "last_tick long, since long, prev_tick long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            ts, val = pdf["ts"].to_numpy(dtype="datetime64[ms]").astype("int64"), pdf["value"].to_numpy(dtype="float64")
+            for hour in np.unique(ts // HOUR_MS).tolist():
+                here = ts // HOUR_MS == hour
+                old_ts, old_val = self._read(hour)
+                new = _merged(np.concatenate([old_ts, ts[here]]), np.concatenate([old_val, val[here]]))
+                self.samples.updateValue((hour,), tuple(part.tolist() for part in new))
+        yield from self._evaluate_closed(key, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._evaluate_closed(key, timerValues.getCurrentWatermarkInMs())
+
+    def _read(self, *hours: int) -> tuple[np.ndarray, np.ndarray]:
+        found = [self.samples.getValue((h,)) for h in hours if self.samples.containsKey((h,))]
+        return tuple(np.concatenate([np.asarray(f[i], dtype=kind) for f in found] or [np.empty(0, kind)]) for i, kind in enumerate(("int64", "float64")))
+
+    def _evaluate_closed(self, key, watermark: int) -> Iterator[pd.DataFrame]:
+        """Alert rows of the ticks that the watermark has passed since the last call, at most an hour of them at a time."""
         alert, series = key
-        rule = by_name[alert]
-        keep_ms = (rule.range_s * 1000) if rule.range_s else LOOKBACK_MS
-        if state.exists:
-            s_ts, s_val, last_tick, since, prev_tick = state.get
-            ts = list(s_ts or [])
-            val = list(s_val or [])
-        else:
-            ts, val, last_tick, since, prev_tick = [], [], None, -1, -1
-        for pdf in pdfs:
-            if len(pdf):
-                ms = (pdf["ts"].astype("int64") // 1_000_000).tolist() if pdf["ts"].dtype != object else [int(t.timestamp() * 1000) for t in pdf["ts"]]
-                ts += ms
-                val += pdf["value"].astype("float64").tolist()
-        if not ts:
-            state.remove()
-            return iter([])
-        frame = pd.DataFrame({"ts": np.asarray(ts, dtype="int64"), "v": np.asarray(val, dtype="float64")})
-        # Repeated samples at one time collapse to the largest value, NaN counting as largest.
-        frame["nan"] = frame["v"].isna()
-        frame = frame.sort_values(["ts", "nan", "v"]).groupby("ts", as_index=False).last()
-        s_ts = frame["ts"].to_numpy()
-        s_val = frame["v"].to_numpy()
-        wm = state.getCurrentWatermarkMs()
-        first = int(-(-s_ts[0] // STEP_MS) * STEP_MS) if last_tick is None else int(last_tick + STEP_MS)
-        close = (wm // STEP_MS) * STEP_MS
-        out = []
-        if close >= first:
-            ticks = np.arange(first, close + 1, STEP_MS, dtype="int64")
-            values = _evaluate(rule, s_ts, s_val, ticks)
-            hits = _breach(rule, values)
-            for t, v, h in zip(ticks.tolist(), values.tolist(), hits.tolist()):
-                if not h:
-                    since, prev_tick = -1, -1
-                    continue
-                if prev_tick != t - STEP_MS or since < 0:
-                    since = t
-                prev_tick = t
-                st = "firing" if t - since >= rule.hold_s * 1000 else "pending"
-                out.append((alert, series, t, v, since, st, rule.severity, rule.summary))
-            last_tick = int(close)
-        horizon = (last_tick if last_tick is not None else first - STEP_MS) - keep_ms
-        keep = s_ts > horizon
-        state.update((s_ts[keep].tolist(), s_val[keep].tolist(), last_tick, int(since), int(prev_tick)))
-        next_tick = (last_tick + STEP_MS) if last_tick is not None else first
-        state.setTimeoutTimestamp(int(max(next_tick, wm + 1)))
-        if not out:
-            return iter([])
-        res = pd.DataFrame(out, columns=["alert", "series", "ts", "value", "active_since", "state", "severity", "summary"])
-        res["ts"] = pd.to_datetime(res["ts"], unit="ms", utc=True)
-        res["active_since"] = pd.to_datetime(res["active_since"], unit="ms", utc=True)
-        return iter([res])
-
-    return fn
+        rule = self.rules[alert]
+        keep_ms = rule.range_s * 1000 if rule.range_s else LOOKBACK_MS
+        hours = sorted(h for (h,) in self.samples.keys())
+        close = watermark // STEP_MS * STEP_MS
+        last_tick, since, prev_tick = self.progress.get() or (None, -1, -1)
+        if last_tick is None:
+            last_tick = -(-int(self._read(hours[0])[0][0]) // STEP_MS) * STEP_MS - STEP_MS
+        while last_tick < close and hours:
+            first = max(last_tick + STEP_MS, hours[0] * HOUR_MS)
+            if first > close:
+                break
+            ticks = np.arange(first, min(close, first // HOUR_MS * HOUR_MS + HOUR_MS - STEP_MS) + 1, STEP_MS, dtype="int64")
+            last_tick = int(ticks[-1])
+            ts, val = self._read(*[h for h in hours if h * HOUR_MS <= last_tick])
+            values = _evaluate(rule, ts, val, ticks)
+            out = []
+            for t, v, hit in zip(ticks.tolist(), values.tolist(), _breach(rule, values).tolist()):
+                if hit:
+                    since = since if prev_tick == t - STEP_MS else t
+                    prev_tick = t
+                    state = "firing" if t - since >= rule.hold_s * 1000 else "pending"
+                    out.append((alert, series, t, v, since, state, rule.severity, rule.summary))
+            if out:
+                frame = pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+                yield frame.assign(**{c: pd.to_datetime(frame[c], unit="ms", utc=True) for c in ("ts", "active_since")})
+            # The next tick looks back to just after this time.
+            for hour in [h for h in hours if (h + 1) * HOUR_MS <= last_tick + STEP_MS - keep_ms]:
+                self.samples.removeKey((hour,))
+                hours.remove(hour)
+        if not hours:
+            last_tick = max(last_tick, close)
+        self.progress.update((last_tick, since, prev_tick))
+        if hours:
+            self.handle.registerTimer(max(last_tick + STEP_MS, watermark + 1))
 
 
 def run_alert_state(spark: SparkSession, root: str, out: str, delay: str = "10 minutes", rules: list[Rule] | None = None) -> DataFrame:
@@ -130,12 +146,17 @@ def run_alert_state(spark: SparkSession, root: str, out: str, delay: str = "10 m
     raw = read_table_stream(spark, root, "metric_points")
     samples = raw.withColumn("series", label_series(F.col("labels")))
     routed = reduce(DataFrame.unionByName, [_rule_rows(samples, r) for r in rules])
-    evaluated = routed.withWatermark("ts", delay).groupBy("alert", "series").applyInPandasWithState(
-        make_state_fn(rules), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    q = (
+    evaluated = routed.withWatermark("ts", delay).groupBy("alert", "series").transformWithStateInPandas(AlertState(rules), OUTPUT_SCHEMA, "append", "eventTime")
+    writer = (
         evaluated.writeStream.format("parquet").outputMode("append").option("path", f"{out}/alerts")
-        .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
+        .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True)
     )
+    # A query takes its settings along when it starts, so other streams of the session keep their own state store.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        q = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
     run_available(q)
     return read_or_empty(spark, f"{out}/alerts", OUTPUT_SCHEMA)
