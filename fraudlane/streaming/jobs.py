@@ -141,8 +141,8 @@ def ingest_verdict_stream(
     """Ingest the fraud-labels stream into the verdict table.
 
     Verdicts whose transaction is not known yet are parked. Every run first takes the known transaction
-    ids afresh and stores the parked verdicts that they release, whether or not new verdicts came. Those
-    still without a transaction at the end of a run are in its folder below ``<out>/orphans``. Returns the stored verdicts.
+    ids afresh and stores the parked verdicts that they release, whether or not new verdicts came. Those without
+    a transaction at the end of the run that read them are listed once below ``<out>/orphans``. Returns the stored verdicts.
     """
     tune(spark)
     out = out_dir or work_dir(spark, "verdict_stream")
@@ -156,7 +156,8 @@ def ingest_verdict_stream(
     stream = M.decode_verdicts(_topic(spark, root, "verdict_feed", max_files_per_trigger, transport))
     q = _start(stream, lambda df, bid: ingest_verdict_batch(spark, root, out, known, df, bid), f"{out}/_checkpoint")
     run_available(q)
-    orphans = read_or_empty(spark, f"{out}/parked", PARKED_SCHEMA).join(known, "tx_id", "left_anti")
+    listed = read_or_empty(spark, f"{out}/orphans", PARKED_SCHEMA).select("partition", "offset")
+    orphans = read_or_empty(spark, f"{out}/parked", PARKED_SCHEMA).join(known, "tx_id", "left_anti").join(listed, ["partition", "offset"], "left_anti")
     orphans.select(PARKED_SCHEMA.names).write.parquet(f"{out}/orphans/{run}")
     return read_or_empty(spark, f"{out}/verdicts", VERDICT_SCHEMA).select(VERDICT_SCHEMA.names)
 

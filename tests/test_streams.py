@@ -60,7 +60,7 @@ def test_parked_verdict_is_stored_once_its_transaction_lands(spark, sf001, tmp_p
     for _ in range(2):
         assert [r["tx_id"] for r in S.ingest_verdict_stream(spark, str(root), out).collect()] == [early]
     orphans = spark.read.parquet(f"{out}/orphans").groupBy("tx_id").count().collect()
-    assert {r["tx_id"]: r["count"] for r in orphans} == {early: 1, never: 3}
+    assert {r["tx_id"]: r["count"] for r in orphans} == {early: 1, never: 1}
 
 
 @pytest.mark.parametrize("files", [None, 1])
