@@ -3,7 +3,7 @@
     python -m fraudlane <job> <table-folder> <output-folder>
     python -m fraudlane --list
 
-A job is any public function of ``fraudlane.plans`` or ``fraudlane.streaming.jobs``
+A job is any public function of ``fraudlane.plans`` or ``fraudlane.streaming``
 taking ``(spark, root)``; its remaining parameters keep their defaults.
 """
 
@@ -16,11 +16,12 @@ from pyspark.sql import SparkSession
 
 
 def jobs() -> dict:
-    from fraudlane.plans import analytics, cycle, feedback, ledger, models, monitoring, risk
+    from fraudlane.plans import analytics, cycle, feedback, ledger, models, monitoring, risk, sharing
+    from fraudlane.streaming import compromised
     from fraudlane.streaming import jobs as streams
 
     found = {}
-    for module in (cycle, ledger, feedback, analytics, monitoring, models, risk, streams):
+    for module in (cycle, ledger, feedback, analytics, monitoring, models, risk, sharing, compromised, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
