@@ -14,7 +14,7 @@ from fraudlane.operators import messages as M
 from fraudlane.operators import model as ML
 from fraudlane.operators.feedback import latest_verdicts
 from fraudlane.operators.scoring import build_features
-from fraudlane.plans.feedback import _scalar, known_transactions, storable_verdicts
+from fraudlane.plans.feedback import _scalar, storable_verdicts
 from fraudlane.plans.ledger import unscored_new_rows
 from fraudlane.sources.sinks import publish_topic, stored, write_table
 from fraudlane.sources.tables import read_or_empty, read_table
@@ -207,7 +207,8 @@ def retrain_with_new_verdicts(spark: SparkSession, root: str, live_version: str
 
     The live version is the one whose latest scores the ledger holds. Both are
     compared on the held-out rows that it scored (event time at or after
-    ``cutoff``, current verdicts). The candidate is saved only when it wins.
+    ``cutoff``, current verdicts). The candidate is saved only when it wins, or where there is no
+    live version yet; one that scored none of these rows is not replaced.
     Returns one row describing the decision.
     """
     tune(spark)
@@ -244,8 +245,8 @@ def refresh_training_examples(spark: SparkSession, root: str, cutoff: str = ML.D
     """Fold newly arrived verdicts into the stored examples, one row per ``tx_id``.
 
     New verdicts are those the verdict ingestion would store; they rank after
-    the stored ones on equal ``labeled_at``. Examples of transactions whose
-    current verdict changed are replaced (an upsert by ``tx_id``); folding the
+    the stored ones on equal ``labeled_at``. Stored examples keep their features and take the current
+    label (an upsert by ``tx_id``), and only transactions judged for the first time are featured; folding the
     same verdicts again changes nothing.
     """
     tune(spark)
@@ -254,14 +255,17 @@ def refresh_training_examples(spark: SparkSession, root: str, cutoff: str = ML.D
     profiles = read_table(spark, root, "client_profiles")
     stored_v = read_table(spark, root, "verdicts")
     write_table(ML.training_examples(ledger, profiles, stored_v, cutoff), f"{out}/v1", mode="overwrite", partition_by=["split"])
+    old = spark.read.parquet(f"{out}/v1")
     decoded = M.decode_verdicts(read_table(spark, root, "verdict_feed")).where("valid")
     start = _scalar(stored_v.agg(F.max("id"))) or 0
-    new_v = storable_verdicts(decoded, known_transactions(spark, root), stored_v, int(start))
-    all_v = stored_v.select("id", "tx_id", "labeled_by", "labeled_at", "is_fraud").unionByName(new_v)
-    fresh = ML.training_examples(ledger, profiles, all_v, cutoff, train_label="current")
-    old = spark.read.parquet(f"{out}/v1")
-    kept = old.join(fresh.select("tx_id"), "tx_id", "left_anti")
-    write_table(kept.unionByName(fresh.select(*old.columns)), f"{out}/v2", mode="overwrite", partition_by=["split"])
+    # Examples come from stored transactions, so verdicts on others can wait.
+    new_v = storable_verdicts(decoded, ledger.select("tx_id"), stored_v, int(start))
+    all_v = stored(stored_v.select("id", "tx_id", "labeled_by", "labeled_at", "is_fraud").unionByName(new_v), "all-verdicts")
+    labels = latest_verdicts(all_v).select("tx_id", F.col("is_fraud").alias("label"))
+    relabelled = old.drop("label").join(labels, "tx_id")
+    unseen = ledger.join(labels, "tx_id", "left_semi").join(old.select("tx_id"), "tx_id", "left_anti")
+    added = ML.training_examples(unseen, profiles, all_v, cutoff, train_label="current")
+    write_table(relabelled.unionByName(added), f"{out}/v2", mode="overwrite", partition_by=["split"])
     return spark.read.parquet(f"{out}/v2").select("tx_id", "split", "label")
 
 
