@@ -106,21 +106,30 @@ def largest_before(df: DataFrame, order: list[str], value: str, name: str) -> Da
     return sliced.join(F.broadcast(before), "_slice").withColumn(name, F.greatest("_before", within)).drop("_slice", "_before")
 
 
-def without_stored(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is not in ``stored``.
+def stored_among(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The distinct ``key`` values of ``df`` that ``stored`` holds.
 
-    The stored keys are first narrowed to those of ``df``: when ``df`` is a small batch, Spark sends its keys
-    to the large table by its own size check instead of shuffling that table.
+    When ``df`` is a small batch, Spark sends its keys to the large table by its own size check instead of
+    shuffling that table.
     """
-    hits = stored.select(key).join(df.select(key).distinct(), key, "left_semi").distinct()
-    return df.join(hits, key, "left_anti")
+    return stored.select(key).join(df.select(key).distinct(), key, "left_semi").distinct()
 
 
-def without_stored_few(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The same for a ``df`` that is cheap to read twice, such as a micro-batch.
+def few_of(stored: DataFrame, df: DataFrame, key: str) -> DataFrame:
+    """``stored`` without rows that a ``df`` of few keys can't meet; ``df`` has to be cheap to read twice, such as a micro-batch.
 
     The keys of a small batch are written into the condition on ``stored``. Parquet then skips every row group whose
     Bloom filter (see :data:`fraudlane.sources.sinks.KEY_INDEX`) holds none of them.
     """
     keys = [row[0] for row in df.select(key).where(F.col(key).isNotNull()).distinct().limit(PUSHED_KEYS + 1).collect()]
-    return without_stored(df, stored.where(F.col(key).isin(keys)) if len(keys) <= PUSHED_KEYS else stored, key)
+    return stored.where(F.col(key).isin(keys)) if len(keys) <= PUSHED_KEYS else stored
+
+
+def without_stored(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is not in ``stored``."""
+    return df.join(stored_among(df, stored, key), key, "left_anti")
+
+
+def without_stored_few(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The same for a micro-batch, see :func:`few_of`."""
+    return without_stored(df, few_of(stored, df, key), key)

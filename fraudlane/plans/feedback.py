@@ -3,6 +3,8 @@ and the ingestion of the fraud-labels topic."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from fraudlane.config import REVIEW, tune, work_dir
 from fraudlane.functions.expressions import is_number
 from fraudlane.operators import feedback as FB
 from fraudlane.operators import messages as M
-from fraudlane.operators.constraints import assign_serial_ids, earliest_per_key, null_safe_key
+from fraudlane.operators.constraints import assign_serial_ids, earliest_per_key, null_safe_key, stored_among
 from fraudlane.operators.history import case_files
 from fraudlane.operators.scoring import flag_suspicious
-from fraudlane.sources.sinks import write_table
+from fraudlane.sources.manifest import new_folder, read_manifest, unread_messages, write_manifest
+from fraudlane.sources.sinks import KEY_INDEX, write_table
+from fraudlane.sources.sinks import stored as stored_table
 from fraudlane.sources.tables import PROFILE_SCHEMA, VERDICT_SCHEMA, read_original, read_table
 
 VERDICT_KEY = ["tx_id", "labeled_by", "labeled_at", "is_fraud"]
@@ -204,22 +208,21 @@ def storable_verdicts(
     return with_ids.select("id", *VERDICT_KEY)
 
 
-def known_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """``tx_id`` values of the ledger and of valid raw transaction messages."""
-    ledger = read_table(spark, root, "tx_ledger").select("tx_id")
-    raw = M.valid_transactions(read_table(spark, root, "tx_messages")).select("tx_id")
-    return ledger.unionByName(raw)
-
-
-def known_id_table(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Write the distinct non-null known ``tx_id`` values to ``folder`` and read them back.
+def known_transactions(spark: SparkSession, root: str, home: str) -> DataFrame:
+    """``tx_id`` of every stored transaction and of every valid one in the raw topic.
 
-    Verdicts are checked against this one narrow table, so the raw topic is
-    decoded once per run rather than once per check or micro-batch.
+    The topic's ids are kept below ``home``, so that a run decodes only the messages that came since the last one.
     """
-    ids = known_transactions(spark, root).where(F.col("tx_id").isNotNull()).distinct()
-    ids.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    manifest = read_manifest(spark, home)
+    unread, offsets = unread_messages(read_table(spark, root, "tx_messages"), "tx_messages", manifest)
+    if offsets != manifest.offsets:
+        folder = new_folder(home, "topic_ids")
+        write_table(M.valid_transactions(unread).select("tx_id").distinct(), folder, options=KEY_INDEX)
+        manifest = replace(manifest.appended("topic_ids", folder), offsets=offsets, fresh={})
+        write_manifest(spark, home, manifest)
+    ids = read_table(spark, root, "tx_ledger").select("tx_id")
+    kept = manifest.tables.get("topic_ids")
+    return ids.unionByName(spark.read.schema("tx_id string").parquet(*kept)) if kept else ids
 
 
 def ingest_verdicts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -234,7 +237,7 @@ def ingest_verdicts(spark: SparkSession, root: str, out_dir: str | None = None)
     decoded = M.decode_verdicts(read_table(spark, root, "verdict_feed"))
     write_table(decoded.where(~F.col("valid")).select("partition", "offset", "broker_ts", "reasons", "raw"), f"{out}/quarantine")
     valid = decoded.where("valid")
-    known = known_id_table(spark, root, f"{out}/known")
+    known = stored_table(stored_among(valid, known_transactions(spark, root, f"{out}/known"), "tx_id"), "judged-transactions")
     orphans = valid.where(F.col("tx_id").isNotNull()).join(known, "tx_id", "left_anti")
     write_table(orphans.select("partition", "offset", *VERDICT_KEY), f"{out}/orphans")
     stored = read_table(spark, root, "verdicts")

@@ -27,12 +27,13 @@ from fraudlane.functions.expressions import decide_expr, label_series
 from fraudlane.operators import messages as M
 from fraudlane.operators import metrics as MT
 from fraudlane.operators import model as ML
-from fraudlane.operators.constraints import earliest_per_key, largest_before, null_safe_key, without_stored_few
+from fraudlane.operators.constraints import earliest_per_key, few_of, largest_before, null_safe_key, stored_among, without_stored, without_stored_few
 from fraudlane.operators.feedback import latest_verdicts
 from fraudlane.operators.scoring import build_features, decide, enrich_transactions, score_rules
-from fraudlane.plans.feedback import known_id_table, storable_verdicts
+from fraudlane.plans.feedback import known_transactions, storable_verdicts
 from fraudlane.plans.ledger import ALERT_COLUMNS, alerts_for, to_ledger_rows
 from fraudlane.sources.sinks import KEY_INDEX
+from fraudlane.sources.sinks import stored as stored_table
 from fraudlane.sources.tables import LEDGER_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA, read_table, read_table_stream, read_topic
 from fraudlane.streaming.runner import earlier_batches, read_or_empty, run_available, write_batch
 from fraudlane.streaming.upserts import read_upserted, upsert
@@ -129,6 +130,7 @@ def ingest_verdict_batch(spark: SparkSession, root: str, out: str, known: DataFr
     batch = batch.persist()
     write_batch(batch.where(~F.col("valid")).select("partition", "offset", "broker_ts", "reasons", "raw"), f"{out}/quarantine", batch_id)
     valid = batch.where("valid").select(PARKED_SCHEMA.names)
+    known = stored_table(stored_among(valid, few_of(known, valid, "tx_id"), "tx_id"), "judged-transactions")
     _store_verdicts(spark, root, out, valid, known, batch_id)
     write_batch(valid.where(F.col("tx_id").isNotNull()).join(known, "tx_id", "left_anti").select(PARKED_SCHEMA.names), f"{out}/parked", batch_id)
     batch.unpersist()
@@ -140,24 +142,26 @@ def ingest_verdict_stream(
 ) -> DataFrame:
     """Ingest the fraud-labels stream into the verdict table.
 
-    Verdicts whose transaction is not known yet are parked. Every run first takes the known transaction
-    ids afresh and stores the parked verdicts that they release, whether or not new verdicts came. Those without
+    Verdicts whose transaction is not known yet are parked. Every run first adds the transactions
+    that came since to the known ones and stores the parked verdicts that they release, whether or not new verdicts came. Those without
     a transaction at the end of the run that read them are listed once below ``<out>/orphans``. Returns the stored verdicts.
     """
     tune(spark)
     out = out_dir or work_dir(spark, "verdict_stream")
     run = f"run={uuid.uuid4().hex}"
-    known = known_id_table(spark, root, f"{out}/known/{run}")
+    known = known_transactions(spark, root, f"{out}/known")
     parked = read_or_empty(spark, f"{out}/parked", PARKED_SCHEMA)
     if parked.take(1):
         # Released verdicts get batches below zero, which the stream itself never numbers.
         numbers = read_or_empty(spark, f"{out}/verdicts", "id bigint, batch bigint")
-        _store_verdicts(spark, root, out, parked, known, min(0, numbers.agg(F.min("batch")).first()[0] or 0) - 1)
+        released = stored_table(stored_among(parked, known, "tx_id"), "judged-transactions")
+        _store_verdicts(spark, root, out, parked, released, min(0, numbers.agg(F.min("batch")).first()[0] or 0) - 1)
     stream = M.decode_verdicts(_topic(spark, root, "verdict_feed", max_files_per_trigger, transport))
     q = _start(stream, lambda df, bid: ingest_verdict_batch(spark, root, out, known, df, bid), f"{out}/_checkpoint")
     run_available(q)
     listed = read_or_empty(spark, f"{out}/orphans", PARKED_SCHEMA).select("partition", "offset")
-    orphans = read_or_empty(spark, f"{out}/parked", PARKED_SCHEMA).join(known, "tx_id", "left_anti").join(listed, ["partition", "offset"], "left_anti")
+    unlisted = read_or_empty(spark, f"{out}/parked", PARKED_SCHEMA).join(listed, ["partition", "offset"], "left_anti")
+    orphans = without_stored(unlisted, known, "tx_id")
     orphans.select(PARKED_SCHEMA.names).write.parquet(f"{out}/orphans/{run}")
     return read_or_empty(spark, f"{out}/verdicts", VERDICT_SCHEMA).select(VERDICT_SCHEMA.names)
 
