@@ -33,7 +33,7 @@ def ngram_slices(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of all n-grams of the texts, with the text each belongs to, a slice at a time.
 
     Letters are lower-cased; any run of other characters is one space, as is either end. U+0000 parts the
-    joined texts, so those inside a text become spaces first.
+    joined texts, so those inside a text become spaces first. No n-gram reaches into the next text.
     """
     group: list[str] = []
     first = size = 0
@@ -41,11 +41,11 @@ def ngram_slices(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         group.append(text.replace("\0", " "))
         size += len(text)
         if size >= SLICE or i == len(texts) - 1:
-            joined = "\0".join(["", *group, ""]).lower()
+            joined = "".join(f"\0{t} " for t in group).lower()
             codes = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
             owner = np.cumsum(codes == 0) - 1 + first
             letter = _is_letter(codes)
-            keep = letter | np.append(True, letter[:-1])
+            keep = letter | (codes == 0) | np.append(False, letter[:-1])
             codes, owner = np.where(letter, codes, 32)[keep].astype(np.uint32), owner[keep]
             for at in range(0, len(codes), SLICE):
                 part = codes[at : at + SLICE + LENGTHS[-1] - 1]
@@ -55,7 +55,11 @@ def ngram_slices(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                     mixed = (mixed[: len(part) - k] ^ part[k:]) * _STEP
                     if k + 1 in LENGTHS:
                         n = min(most, len(mixed))
-                        yield (mixed[:n] ^ (mixed[:n] >> np.uint32(15))) * _STEP >> np.uint32(16), owner[at : at + n]
+                        own = owner[at : at + n]
+                        inside = own == owner[at + k : at + k + n]
+                        whole = mixed[:n][inside]
+                        if len(whole):
+                            yield (whole ^ (whole >> np.uint32(15))) * _STEP >> np.uint32(16), own[inside]
             group, first, size = [], i + 1, 0
 
 

@@ -3,11 +3,13 @@
 import os
 import zlib
 
+import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from fraudlane.llm import jobs
-from fraudlane.llm.language import fit_language, with_language
+from fraudlane.llm.language import BUCKETS, LENGTHS, fit_language, with_language
 from fraudlane.llm.quality import estimate_prior, fit_quality, text_features, with_quality
 from fraudlane.llm.toxicity import fit_toxicity, forward_backward, with_toxicity
 
@@ -51,8 +53,6 @@ def test_quality_of_odd_texts(spark):
 
 
 def test_prior_of_a_known_mixture():
-    import numpy as np
-
     rng = np.random.default_rng(1)
     good, junk = rng.normal(3, 1, 20_000), rng.normal(-3, 1, 3_000)
     assert abs(estimate_prior(good[:10_000], np.concatenate([good[10_000:17_000], junk])) - 0.7) < 0.03
@@ -68,6 +68,32 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in with_language(known, None).collect()} == {"und"}
 
 
+def test_languages_equal_plain_naive_bayes(spark, sf001):
+    """Chances from n-grams counted by their letters; hashing may only shift them a little."""
+    import math
+    from collections import Counter
+
+    def ngrams(text):
+        plain = regex.sub(r"[^\p{L}]+", " ", f" {text} ".lower())
+        return Counter(plain[i : i + n] for n in LENGTHS for i in range(len(plain) - n + 1))
+
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where(r"text RLIKE '\\p{L}' AND lang IS NOT NULL")
+    rows = docs.select("doc_id", "text", "lang").collect()
+    learnt, counts = [r for r in rows if r["doc_id"] % 2], {}
+    for r in learnt:
+        counts.setdefault(r["lang"], Counter()).update(ngrams(r["text"]))
+    sums = {lang: own.total() + BUCKETS / 2 for lang, own in counts.items()}
+    model = fit_language(docs.where("doc_id % 2 = 1"))
+    total, n = model.totals([r["text"] for r in rows])
+    for r, found, size in zip(rows, total, n, strict=True):
+        own = ngrams(r["text"])
+        want = [sum(k * math.log((counts[lang][g] + 0.5) / sums[lang]) for g, k in own.items()) for lang in model.languages]
+        assert size == own.total() and np.allclose(found / size, np.array(want) / size, atol=0.5)
+        assert found.argmax() == np.argmax(want)
+        alone = model.totals([r["text"]])[0][0]
+        assert np.allclose(alone, found)  # whatever texts stand beside it
+
+
 def test_texts_in_other_languages_are_unfamiliar(spark, sf1, tmp_path):
     docs = spark.read.parquet(f"{sf1}/documents.parquet")
     other = [  # ordinary sentences in languages that the documents don't hold
@@ -111,8 +137,6 @@ def test_toxic_spans(spark):
 def test_forward_backward_against_all_taggings():
     from itertools import product
 
-    import numpy as np
-
     odds, steps = np.array([0.5, 2.0, 0.1, 3.0, 7.0]), np.array([[0.3, -0.2], [0.1, 0.6]])
     lengths = np.array([4, 0, 1])
     chances = forward_backward(odds, lengths, steps)[2]
