@@ -94,3 +94,16 @@ def test_metric_series_leave_out_rows_that_come_too_late(spark, sf001, tmp_path)
         for _ in range(2):
             found = S.monitor_metrics_stream(spark, source, out_dir=f"{tmp_path}/{source == sf001}{files}", max_files_per_trigger=files).collect()
             assert len(found) == len(want) and {tuple(r[:3]): r["value"] for r in found} == pytest.approx(want)
+
+
+def test_scored_messages_are_read_from_files_in_splits(spark, sf001, tmp_path, monkeypatch):
+    held = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet().toArray())
+    before, write, during = held(), S.write_batch, []
+
+    def watched(*args, **options):
+        write(*args, **options)
+        during.append(held() - before)
+
+    monkeypatch.setattr(S, "write_batch", watched)
+    assert S.score_transaction_stream(spark, sf001, str(tmp_path)).count() > 0
+    assert len(during) > 1 and not any(during)  # messages held in memory lie there in as few parts as there are cores
