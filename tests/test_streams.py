@@ -96,7 +96,8 @@ def test_metric_series_leave_out_rows_that_come_too_late(spark, sf001, tmp_path)
             assert len(found) == len(want) and {tuple(r[:3]): r["value"] for r in found} == pytest.approx(want)
 
 
-def test_scored_messages_are_read_from_files_in_splits(spark, sf001, tmp_path, monkeypatch):
+@pytest.mark.parametrize("job", [S.score_transaction_stream, S.stream_decision_counts])
+def test_scored_messages_are_read_from_files_in_splits(job, spark, sf001, tmp_path, monkeypatch):
     held = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet().toArray())
     before, write, during = held(), S.write_batch, []
 
@@ -105,5 +106,5 @@ def test_scored_messages_are_read_from_files_in_splits(spark, sf001, tmp_path, m
         during.append(held() - before)
 
     monkeypatch.setattr(S, "write_batch", watched)
-    assert S.score_transaction_stream(spark, sf001, str(tmp_path)).count() > 0
+    assert job(spark, sf001, out_dir=str(tmp_path)).count() > 0
     assert len(during) > 1 and not any(during)  # messages held in memory lie there in as few parts as there are cores
