@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlane.llm.common import sample_at_most, share
+from fraudlane.llm.common import share
 
 #: Hash buckets of n-grams; with the number of languages they fix the model's size.
 BUCKETS = 1 << 16
@@ -89,12 +89,12 @@ class LanguageModel:
         return np.array(self.languages, dtype=object)[best], 1 / np.exp(total - top[:, None]).sum(1), familiar
 
 
-def fit_language(docs: DataFrame, key: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = 20_000) -> LanguageModel | None:
-    """Count n-grams of about ``sample_rows`` labelled documents at most; None if none has a label.
+def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
+    """Count n-grams of all labelled documents; None if none has a label.
 
     Tasks add up their own documents, and one sum per language and bucket reaches the driver.
     """
-    labelled = sample_at_most(docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()), key, sample_rows)
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
 
     def scan(frames):
         counts: dict[str, np.ndarray] = {}
@@ -117,15 +117,23 @@ def fit_language(docs: DataFrame, key: str = "doc_id", text_col: str = "text", l
     return LanguageModel(languages, np.log(counts / counts.sum(0)))
 
 
-def calibrate(model: LanguageModel | None, held_out: DataFrame, key: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = 20_000) -> LanguageModel | None:
+def _quantiles(values: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Quantiles of ascending ``values`` that occur ``counts`` times each, as ``np.quantile`` has them."""
+    ends, place = np.cumsum(counts), shares * (counts.sum() - 1)
+    low, high = (values[np.searchsorted(ends, i, side="right")] for i in (np.floor(place), np.ceil(place)))
+    return low + (high - low) * (place % 1)
+
+
+def calibrate(model: LanguageModel | None, held_out: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
     """``model`` with the likelihood that texts of its languages have, taken from documents it didn't learn from.
 
-    About ``sample_rows`` documents at most are scored, and one number each reaches the driver. All but one in a thousand of
-    them lie within two thirds of the margin. Without such documents the model finds every text familiar.
+    All these documents are scored and counted by their mean log chance in steps of a thousandth, so that only some thousand
+    counts reach the driver. All but one document in a thousand lie within two thirds of the margin. Without such documents
+    the model finds every text familiar.
     """
     if model is None:
         return None
-    rows = sample_at_most(held_out.where(F.col(lang_col).isin(model.languages) & F.col(text_col).rlike(r"\p{L}")), key, sample_rows)
+    rows = held_out.where(F.col(lang_col).isin(model.languages) & F.col(text_col).rlike(r"\p{L}"))
     shared = share(held_out.sparkSession, model)
 
     @F.pandas_udf("double")
@@ -133,10 +141,10 @@ def calibrate(model: LanguageModel | None, held_out: DataFrame, key: str = "doc_
         total, n = shared.value.totals(texts.tolist())
         return pd.Series(total.max(1, initial=-np.inf) / np.maximum(n, 1))
 
-    found = rows.select(mean_log_chance(F.col(text_col)).alias("mean")).toPandas()["mean"].to_numpy()
-    if not len(found):
+    found = rows.groupBy(F.round(mean_log_chance(F.col(text_col)), 3).alias("mean")).count().toPandas().sort_values("mean")
+    if found.empty:
         return model
-    usual, low = np.quantile(found, [0.5, 0.001])
+    usual, low = _quantiles(found["mean"].to_numpy(), found["count"].to_numpy(), np.array([0.5, 0.001]))
     return replace(model, usual=float(usual), margin=max(1.0, 1.5 * float(usual - low)))
 
 

@@ -17,8 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlane.llm.common import sample_at_most, share
+from fraudlane.llm.common import share
 from fraudlane.llm.stopwords import STOP_WORDS
+from fraudlane.sources.sinks import stored
 
 FEATURES = (
     "log_length", "letters", "upper", "digits", "spaces", "sentence_marks", "other_marks", "word_length",
@@ -105,9 +106,13 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(tail(unlabelled)[best] / max(tail(positive)[best], 1e-9), 0.01, 0.99))
 
 
-def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, rounds: int = 400) -> QualityModel:
+def feature_cuts(features: np.ndarray) -> np.ndarray:
+    """Cut points of every feature, with as many documents between any two."""
+    return np.quantile(features, np.linspace(0, 1, CUTS + 2)[1:-1], axis=0).T
+
+
+def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, cuts: np.ndarray, rounds: int = 400) -> QualityModel:
     """Model from the features of trusted positives and of unlabelled documents."""
-    cuts = np.quantile(np.concatenate([positive, unlabelled]), np.linspace(0, 1, CUTS + 2)[1:-1], axis=0).T
     model = QualityModel(cuts, np.zeros(cuts.shape[0] * (CUTS + 1)), 0.0, 0.5)
     x = model.intervals(np.concatenate([positive, unlabelled]))
     n, u, size = len(positive), len(unlabelled), len(model.weights)
@@ -145,19 +150,41 @@ def features_of(text: Column) -> Column:
     return measure(text)
 
 
-def _matrix(df: DataFrame, text_col: str) -> np.ndarray:
-    rows = df.select(features_of(F.col(text_col)).alias("f")).toPandas()["f"]
-    return np.array(rows.tolist(), dtype=float).reshape(-1, len(FEATURES))
+def _matrices(part: pd.DataFrame) -> list[np.ndarray]:
+    """Features of a part's trusted and unlabelled documents, in the order in which they were read."""
+    part = part.sort_values("place")
+    return [np.array(part.loc[part["trusted"] == kind, "features"].tolist(), dtype=float).reshape(-1, len(FEATURES)) for kind in (True, False)]
 
 
-def fit_quality(trusted: DataFrame, web: DataFrame, key: str = "doc_id", text_col: str = "text", sample_rows: int = 20_000) -> QualityModel | None:
-    """Fit on about ``sample_rows`` trusted good documents and as many unlabelled ones at most.
+def fit_quality(trusted: DataFrame, web: DataFrame, text_col: str = "text", part_rows: int = 20_000) -> QualityModel | None:
+    """Fit on all trusted good documents and all unlabelled ones; None if either table is empty.
 
-    None if either table is empty.
+    They are dealt at random into parts of about ``part_rows`` of either kind. Each part gets a model over the same cut
+    points, and the mean of their weights, one for every interval of a feature, is the mean of what they say. The rarer
+    kind is put into several parts where it would be too thin.
     """
-    positive = _matrix(sample_at_most(trusted, key, sample_rows), text_col)
-    unlabelled = _matrix(sample_at_most(web, key, sample_rows), text_col)
-    return fit_positive_unlabelled(positive, unlabelled) if len(positive) and len(unlabelled) else None
+    measured = [df.select(F.lit(kind).alias("trusted"), features_of(F.col(text_col)).alias("features")) for kind, df in ((True, trusted), (False, web))]
+    found = stored(measured[0].unionByName(measured[1]).withColumn("place", F.monotonically_increasing_id()), "quality-features")
+    sizes = {row["trusted"]: row["count"] for row in found.groupBy("trusted").count().collect()}
+    if len(sizes) < 2:
+        return None
+    parts = math.ceil(max(sizes.values()) / part_rows)
+    copies = {kind: min(parts, math.ceil(parts * part_rows / 4 / n)) for kind, n in sizes.items()}
+    copy = F.explode(F.sequence(F.lit(1), F.when(F.col("trusted"), copies[True]).otherwise(copies[False])))
+    dealt = found.select("*", copy.alias("copy")).withColumn("part", F.pmod(F.xxhash64("place") % parts + F.col("copy"), F.lit(parts)))
+    dealt = dealt.drop("copy").repartition(parts, "part").groupBy("part")
+
+    def cut(part: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"cuts": [feature_cuts(np.concatenate(_matrices(part))).ravel()]})
+
+    cuts = np.median(np.stack(dealt.applyInPandas(cut, "cuts array<double>").toPandas()["cuts"]), axis=0).reshape(len(FEATURES), CUTS)
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        model = fit_positive_unlabelled(*_matrices(part), cuts)
+        return pd.DataFrame({"part": part["part"].iloc[:1], "weights": [model.weights], "bias": model.bias, "prior": model.prior})
+
+    models = dealt.applyInPandas(fit, "part bigint, weights array<double>, bias double, prior double").toPandas().sort_values("part")
+    return QualityModel(cuts, np.mean(np.stack(models["weights"]), axis=0), float(models["bias"].mean()), float(models["prior"].mean()))
 
 
 def with_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "text", score_col: str = "score") -> DataFrame:

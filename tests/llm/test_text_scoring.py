@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from fraudlane.llm import jobs
-from fraudlane.llm.language import BUCKETS, LENGTHS, fit_language, with_language
+from fraudlane.llm.language import BUCKETS, LENGTHS, calibrate, fit_language, with_language
 from fraudlane.llm.quality import estimate_prior, fit_quality, text_features, with_quality
 from fraudlane.llm.toxicity import fit_toxicity, forward_backward, with_toxicity
 
@@ -52,6 +52,17 @@ def test_quality_of_odd_texts(spark):
     assert with_quality(docs.limit(0), model).count() == 0
 
 
+def test_quality_learns_from_every_part(spark):
+    # Made-up texts: sentences are good, runs of signs are not.
+    good, junk = "The garden of the house number {} is open to all of the people.", "%% {} ## $$ 99 @@ {{}} ||"
+    docs = spark.createDataFrame([(i, (junk if i % 4 == 0 else good).format(i)) for i in range(2000)], "doc_id bigint, text string")
+    whole, dealt = (fit_quality(docs.where("doc_id % 4 = 1"), docs, part_rows=rows) for rows in (2000, 300))
+    for model in (whole, dealt):
+        assert abs(model.prior - 0.75) < 0.1
+        wrong = with_quality(docs, model).where("(score >= 0.5) <> (doc_id % 4 <> 0)").count()
+        assert wrong == 0
+
+
 def test_prior_of_a_known_mixture():
     rng = np.random.default_rng(1)
     good, junk = rng.normal(3, 1, 20_000), rng.normal(-3, 1, 3_000)
@@ -113,6 +124,20 @@ def test_texts_in_other_languages_are_unfamiliar(spark, sf1, tmp_path):
         assert gone > 0.9 * docs.where(F.col("lang") == lang).count()
 
 
+def test_every_document_counts_for_languages(spark):
+    texts = ["the house and the garden", "a garden path", "of the people"]
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 3 + 1).cast("int")).alias("text"), F.lit("en").alias("lang"))
+    model = fit_language(docs)
+    few = fit_language(docs.limit(3))
+    counted = np.exp(model.log_chances - model.log_chances.min()) / 2 - 0.5  # the least likely n-gram is one never seen, counted as 0.5
+    assert counted.sum() == pytest.approx(20_000 * (np.exp(few.log_chances - few.log_chances.min()) / 2 - 0.5).sum())
+    means = np.repeat([t.max() / n for t, n in zip(*model.totals(texts), strict=True)], 20_000)
+    usual, low = np.quantile(np.append(means, [model.totals(["zzzz"])[0].max() / model.totals(["zzzz"])[1][0]] * 70), [0.5, 0.001])
+    rare = spark.createDataFrame([(-1 - i, "zzzz", "en") for i in range(70)], docs.schema)
+    found = calibrate(model, docs.unionByName(rare))
+    assert found.usual == pytest.approx(usual, abs=0.001) and found.margin == pytest.approx(1.5 * (usual - low), abs=0.003)
+
+
 def test_language_beside_a_text_with_null_characters(spark):
     known = spark.createDataFrame([(1, "the house and the garden", "en"), (2, "das Haus und der Garten", "de")], "doc_id bigint, text string, lang string")
     texts = ["the garden", "das\0Haus\0\0und", "the house", "der Garten", "and the house"]  # made up; scraped text can hold U+0000
