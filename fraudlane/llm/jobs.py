@@ -19,7 +19,7 @@ from fraudlane.llm.embeddings import near_duplicate_vectors
 from fraudlane.llm.html_text import with_main_text
 from fraudlane.llm.language import LanguageModel, calibrate, fit_language, with_language
 from fraudlane.llm.packing import pack_documents
-from fraudlane.llm.quality import fit_quality, with_quality
+from fraudlane.llm.quality import features_of, fit_quality, with_quality
 from fraudlane.llm.secrets import find_secrets
 from fraudlane.llm.simhash import simhash_components
 from fraudlane.llm.source_divergence import source_divergence
@@ -65,17 +65,20 @@ def link_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_vectors(read_table(tune(spark), root, "embeddings").select("vec_id", "embedding"))
 
 
-def _quality_scores(docs: DataFrame, labels: DataFrame, score_col: str) -> DataFrame:
-    """``docs`` with their quality scores, learnt from four fifths of the documents."""
-    known = docs.select("doc_id", "text").where(fold("doc_id", 5) != 0)
-    trusted = known.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    return with_quality(docs, fit_quality(trusted, known), score_col=score_col)
+def _quality_scores(docs: DataFrame, known: DataFrame, labels: DataFrame, score_col: str) -> DataFrame:
+    """``docs`` with their quality scores, learnt from the documents ``known``.
+
+    Each text is measured once, where it lies; the labels are then joined to its few measures.
+    """
+    measured = stored(known.select("doc_id", features_of(F.col("text")).alias("features")), "quality-measures")
+    trusted = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    return with_quality(docs, fit_quality(trusted, measured, features_col="features"), score_col=score_col)
 
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, with whether it was held out of learning."""
     docs = read_table(tune(spark), root, "documents").select("doc_id", "text")
-    scored = _quality_scores(docs, read_table(spark, root, "labels"), "score")
+    scored = _quality_scores(docs, docs.where(fold("doc_id", 5) != 0), read_table(spark, root, "labels"), "score")
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
@@ -135,8 +138,8 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    scored = _quality_scores(docs, read_table(tune(spark), root, "labels"), "__quality")
+    """Documents that the quality classifier accepts, which learns from all of them."""
+    scored = _quality_scores(docs, docs, read_table(tune(spark), root, "labels"), "__quality")
     return scored.where(F.col("__quality") >= GOOD_FROM).select(*docs.columns)
 
 

@@ -143,6 +143,8 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, cuts:
 
 
 def features_of(text: Column) -> Column:
+    """``text_features`` of every whole text."""
+
     @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
         return pd.Series([text_features(t) for t in texts])
@@ -156,14 +158,19 @@ def _matrices(part: pd.DataFrame) -> list[np.ndarray]:
     return [np.array(part.loc[part["trusted"] == kind, "features"].tolist(), dtype=float).reshape(-1, len(FEATURES)) for kind in (True, False)]
 
 
-def fit_quality(trusted: DataFrame, web: DataFrame, text_col: str = "text", part_rows: int = 20_000) -> QualityModel | None:
+def fit_quality(
+    trusted: DataFrame, web: DataFrame, text_col: str = "text", part_rows: int = 20_000, features_col: str | None = None,
+) -> QualityModel | None:
     """Fit on all trusted good documents and all unlabelled ones; None if either table is empty.
 
+    ``features_col``, if named, holds the texts' ``features_of`` in both tables, which then need no text.
+
     They are dealt at random into parts of about ``part_rows`` of either kind. Each part gets a model over the same cut
     points, and the mean of their weights, one for every interval of a feature, is the mean of what they say. The rarer
     kind is put into several parts where it would be too thin.
     """
-    measured = [df.select(F.lit(kind).alias("trusted"), features_of(F.col(text_col)).alias("features")) for kind, df in ((True, trusted), (False, web))]
+    features = F.col(features_col) if features_col else features_of(F.col(text_col))
+    measured = [df.select(F.lit(kind).alias("trusted"), features.alias("features")) for kind, df in ((True, trusted), (False, web))]
     found = stored(measured[0].unionByName(measured[1]).withColumn("place", F.monotonically_increasing_id()), "quality-features")
     sizes = {row["trusted"]: row["count"] for row in found.groupBy("trusted").count().collect()}
     if len(sizes) < 2:

@@ -63,6 +63,28 @@ def test_quality_learns_from_every_part(spark):
         assert wrong == 0
 
 
+def test_labels_are_joined_to_measures_not_texts(spark, tmp_path, monkeypatch):
+    # Made-up texts: sentences are good, runs of signs are not.
+    good, junk = "The garden of the house number {} is open to all of the people.", "%% {} ## $$ 99 @@ {{}} ||"
+    docs = spark.createDataFrame([(i, (junk if i % 4 == 0 else good).format(i)) for i in range(2000)], "doc_id bigint, text string")
+    labels = docs.where("doc_id % 4 = 1").select("doc_id", F.lit(1).alias("quality"))
+    for name, table in (("documents", docs), ("labels", labels.union(labels))):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    learnt, fit = [], jobs.fit_quality
+
+    def watched(trusted, web, **how):
+        learnt.append((trusted.columns, web.columns, trusted.count(), web.count()))
+        return fit(trusted, web, **how)
+
+    monkeypatch.setattr(jobs, "fit_quality", watched)
+    kept = jobs.keep_good(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i in range(2000) if i % 4]
+    assert jobs.score_quality(spark, str(tmp_path)).where("predicted <> cast(doc_id % 4 <> 0 AS int)").count() == 0
+    learnable = [i for i in range(2000) if zlib.crc32(str(i).encode()) % 5]
+    columns = ["doc_id", "features"]
+    assert learnt == [(columns, columns, 500, 2000), (columns, columns, sum(i % 4 == 1 for i in learnable), len(learnable))]
+
+
 def test_prior_of_a_known_mixture():
     rng = np.random.default_rng(1)
     good, junk = rng.normal(3, 1, 20_000), rng.normal(-3, 1, 3_000)
