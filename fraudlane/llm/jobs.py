@@ -17,7 +17,7 @@ from fraudlane.llm.common import fold, row_key
 from fraudlane.llm.decontaminate import find_leaks
 from fraudlane.llm.embeddings import near_duplicate_vectors
 from fraudlane.llm.html_text import with_main_text
-from fraudlane.llm.language import LanguageModel, calibrate, fit_language, with_language
+from fraudlane.llm.language import calibrate, fit_language, with_language
 from fraudlane.llm.packing import pack_documents
 from fraudlane.llm.quality import features_of, fit_quality, with_quality
 from fraudlane.llm.secrets import find_secrets
@@ -82,15 +82,10 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
-def _language_model(docs: DataFrame) -> LanguageModel | None:
-    """Languages learnt from four fifths of the documents."""
-    return fit_language(docs.select("doc_id", "text", "lang").where(fold("doc_id", 5) != 0))
-
-
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, with whether it was held out of learning."""
     docs = read_table(tune(spark), root, "documents")
-    found = with_language(docs, _language_model(docs))
+    found = with_language(docs, fit_language(docs.where(fold("doc_id", 5) != 0)))
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
 
 
@@ -144,9 +139,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in one of the learnt languages; those in another one and those without a letter go."""
+    """Documents in one of the languages that all of them teach; those in another one and those without a letter go."""
     tune(spark)
-    model = calibrate(_language_model(docs), docs.where(fold("doc_id", 5) == 0))
+    model = calibrate(fit_language(docs), docs)
     found = with_language(docs, model, lang_col="__language_found", score_col="__language_score", familiar_col="__familiar")
     return found.where("__familiar").select(*docs.columns)
 

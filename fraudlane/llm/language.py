@@ -67,6 +67,7 @@ def ngram_slices(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class LanguageModel:
     languages: list[str]
     log_chances: np.ndarray  # [bucket, language]
+    sizes: np.ndarray  # [language] counted n-grams, with the half that every bucket starts from
     usual: float = 0.0  # mean log chance of an n-gram in texts of these languages
     margin: float = np.inf  # how far below it a long text of theirs may lie
 
@@ -79,6 +80,15 @@ class LanguageModel:
             n[owner[edges]] += np.diff(np.append(edges, len(owner)))
         return total[: len(texts)], n[: len(texts)]
 
+    def mean_unlearnt(self, text: str, lang: str) -> float:
+        """Mean log chance of the text's n-grams in its likeliest language, had it not been learnt as one in ``lang``."""
+        own = sum(np.bincount(buckets, minlength=BUCKETS) for buckets, _ in ngram_slices([text]))
+        seen, at, n = np.flatnonzero(own), self.languages.index(lang), own.sum()
+        chances = self.log_chances[seen]
+        others = np.maximum(np.exp(chances[:, at]) * self.sizes[at] - own[seen], 0.5)
+        chances[:, at] = np.log(others / max(self.sizes[at] - n, BUCKETS / 2))
+        return float((own[seen] @ chances).max() / n)
+
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Most likely language of each text, its posterior chance, and whether the text reads like any learnt language."""
         total, n = self.totals(texts)
@@ -114,7 +124,7 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     languages = sorted(sums["lang"].unique())
     counts = np.full((BUCKETS, len(languages)), 0.5)
     counts[sums["bucket"], np.searchsorted(languages, sums["lang"])] += sums["n"]
-    return LanguageModel(languages, np.log(counts / counts.sum(0)))
+    return LanguageModel(languages, np.log(counts / counts.sum(0)), counts.sum(0))
 
 
 def _quantiles(values: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -124,24 +134,23 @@ def _quantiles(values: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np
     return low + (high - low) * (place % 1)
 
 
-def calibrate(model: LanguageModel | None, held_out: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
-    """``model`` with the likelihood that texts of its languages have, taken from documents it didn't learn from.
+def calibrate(model: LanguageModel | None, docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
+    """``model`` with the likelihood that new texts of its languages have, taken from the documents it learnt from.
 
-    All these documents are scored and counted by their mean log chance in steps of a thousandth, so that only some thousand
-    counts reach the driver. All but one document in a thousand lie within two thirds of the margin. Without such documents
-    the model finds every text familiar.
+    Every document is scored without what the model learnt from it. They are counted by their mean log chance in steps of a
+    thousandth, so that only some thousand counts reach the driver. All but one document in a thousand lie within two thirds
+    of the margin. Without labelled documents the model finds every text familiar.
     """
     if model is None:
         return None
-    rows = held_out.where(F.col(lang_col).isin(model.languages) & F.col(text_col).rlike(r"\p{L}"))
-    shared = share(held_out.sparkSession, model)
+    rows = docs.where(F.col(lang_col).isin(model.languages) & F.col(text_col).rlike(r"\p{L}"))
+    shared = share(docs.sparkSession, model)
 
     @F.pandas_udf("double")
-    def mean_log_chance(texts: pd.Series) -> pd.Series:
-        total, n = shared.value.totals(texts.tolist())
-        return pd.Series(total.max(1, initial=-np.inf) / np.maximum(n, 1))
+    def mean_log_chance(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.mean_unlearnt(text, lang) for text, lang in zip(texts, langs, strict=True)], dtype=float)
 
-    found = rows.groupBy(F.round(mean_log_chance(F.col(text_col)), 3).alias("mean")).count().toPandas().sort_values("mean")
+    found = rows.groupBy(F.round(mean_log_chance(F.col(text_col), F.col(lang_col)), 3).alias("mean")).count().toPandas().sort_values("mean")
     if found.empty:
         return model
     usual, low = _quantiles(found["mean"].to_numpy(), found["count"].to_numpy(), np.array([0.5, 0.001]))

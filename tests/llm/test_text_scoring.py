@@ -160,6 +160,23 @@ def test_every_document_counts_for_languages(spark):
     assert found.usual == pytest.approx(usual, abs=0.001) and found.margin == pytest.approx(1.5 * (usual - low), abs=0.003)
 
 
+def test_familiarity_is_judged_on_every_document(spark, tmp_path):
+    texts = [("the house and the garden", "en"), ("a garden path of the people", "en"), ("der Garten und das Haus", "de"), ("ein Weg im Garten", "de"), ("la maison et le jardin", "fr")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id bigint, text string, lang string").coalesce(1)
+    model, means = fit_language(docs), []
+    for i, (text, lang) in enumerate(texts):
+        total, n = fit_language(docs.where(F.col("doc_id") != i)).totals([text])
+        if lang != "fr":  # without its only text, French would not be a language at all
+            means.append(total.max() / n[0])
+            assert model.mean_unlearnt(text, lang) == pytest.approx(means[-1])
+    found = calibrate(model, docs.where("lang <> 'fr'"))
+    assert found.usual == pytest.approx(np.median(means), abs=0.001)
+    # Documents of a language count whatever their ids.
+    held = [i for i in range(2000) if zlib.crc32(str(i).encode()) % 5 == 0]
+    rows = [(i, "la maison et le jardin", "fr") if i in held else (i, "the house and the garden", "en") for i in range(2000)]
+    assert jobs.keep_known_languages(spark, spark.createDataFrame(rows, docs.schema), str(tmp_path)).count() == 2000
+
+
 def test_language_beside_a_text_with_null_characters(spark):
     known = spark.createDataFrame([(1, "the house and the garden", "en"), (2, "das Haus und der Garten", "de")], "doc_id bigint, text string, lang string")
     texts = ["the garden", "das\0Haus\0\0und", "the house", "der Garten", "and the house"]  # made up; scraped text can hold U+0000
