build_case_files: look up recent transactions only for those awaiting review

Symptom: the query shuffled ten times the size of its tables.
Evidence: it read and joined the ledger three times over to find each client's transactions, and built a list of recent ones for each of 166,259 transactions, though only 7,098 await review.
Fix: the transactions awaiting review are stored once; the clients' transactions are shuffled by client and hour once for both of their uses, and lists travel on only for those awaiting review and their hours.
Effect: at 1 GB of input CPU 386 -> 338 s, shuffle 3.43 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 294 -> 154 MB; at 6 GB of input CPU 1425 -> 824 s, shuffle 20.35 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.88 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 485 -> 345 s, shuffle 3.52 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.48 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 293 -> 153 MB.

@@ -40,37 +40,44 @@ def history_at_transaction(tx: DataFrame, profiles: DataFrame, verdicts: DataFra
     )
 
 
-def latest_before(tx: DataFrame, fields: list[str], n: int) -> DataFrame:
-    """Adds ``recent``: ``fields`` of the client's last ``n`` transactions before each one by time and id, newest first.
+def latest_before(tx: DataFrame, wanted: str, fields: list[str], n: int) -> DataFrame:
+    """``tx_id, recent`` of the rows where the column ``wanted`` is true.
 
-    They are among those of the same hour and the last ``n`` of each of the ``n`` active hours before, so no task sorts a
+    ``recent`` has ``fields`` of the client's last ``n`` transactions before that one by time and id, newest first. They
+    are among those of the same hour and the last ``n`` of each of the ``n`` active hours before, so no task sorts a
     client's whole history. Transactions without a time give no row.
     """
     entry = F.struct("timestamp", "tx_id", F.struct(*fields).alias("shown"))
-    rows = tx.where(F.col("timestamp").isNotNull()).select("*", floor_div(F.unix_micros("timestamp"), HOUR_MICROS).alias("_hour"), entry.alias("_entry"))
-    hour = Window.partitionBy("client_id", "_hour")
-    last = rows.select("client_id", "_hour", "_entry", F.row_number().over(hour.orderBy(F.desc("timestamp"), F.desc("tx_id"))).alias("_r"))
-    last = last.where(F.col("_r") <= n).groupBy("client_id", "_hour").agg(F.collect_list("_entry").alias("_last"))
+    hour = floor_div(F.unix_micros("timestamp"), HOUR_MICROS).alias("_hour")
+    # Asking for the hour, which a join below needs, and not for the time lets Spark use one shuffle of these rows for both of their uses.
+    rows = tx.select("client_id", hour, "timestamp", "tx_id", wanted, entry.alias("_entry")).where("_hour IS NOT NULL")
+    in_hour = Window.partitionBy("client_id", "_hour").orderBy("timestamp", "tx_id")
+    later = F.count(F.lit(1)).over(in_hour.rowsBetween(1, n))
+    hours = rows.withColumn("_later", later).groupBy("client_id", "_hour").agg(
+        F.collect_list(F.when(F.col("_later") < n, F.col("_entry"))).alias("_last"), F.max(wanted).alias("_needed")
+    )
     hours_before = Window.partitionBy("client_id").orderBy("_hour").rowsBetween(-n, -1)
-    carried = last.select("client_id", "_hour", F.sort_array(F.flatten(F.collect_list("_last").over(hours_before)), False).alias("_carried"))
-    same_hour = F.collect_list("_entry").over(hour.orderBy("timestamp", "tx_id").rowsBetween(-n, -1))
+    carried = hours.withColumn("_before", F.collect_list("_last").over(hours_before)).where("_needed")
+    carried = carried.select("client_id", "_hour", F.slice(F.sort_array(F.flatten("_before"), False), 1, n).alias("_carried"))
+    same_hour = F.collect_list("_entry").over(in_hour.rowsBetween(-n, -1))
+    out = rows.withColumn("_same", same_hour).where(wanted).join(carried, ["client_id", "_hour"])
     newest = F.slice(F.concat(F.reverse("_same"), "_carried"), 1, n)
-    out = rows.withColumn("_same", same_hour).join(carried, ["client_id", "_hour"])
-    return out.select(*tx.columns, F.transform(newest, lambda e: e["shown"]).alias("recent"))
+    return out.select("tx_id", F.transform(newest, lambda e: e["shown"]).alias("recent"))
 
 
 def case_files(candidates: DataFrame, tx: DataFrame, profiles: DataFrame, verdicts: DataFrame, recent: int = 10) -> DataFrame:
     """One file for each of the ledger rows ``candidates``: profile, confirmed frauds and the client's latest transactions before.
 
     A candidate without a time has an empty ``recent``, and one without a profile has null attributes.
+    ``candidates`` is read several times, so it should be cheap to read.
     """
     labels = latest_verdicts(verdicts).select("tx_id", F.col("is_fraud").alias("verdict"))
     waiting = candidates.select("tx_id", "client_id", "score")
     theirs = tx.drop("is_fraud").join(waiting.select("client_id").distinct(), "client_id", "left_semi").join(labels, "tx_id", "left")
     theirs = theirs.withColumnRenamed("verdict", "is_fraud")
+    marked = theirs.join(waiting.select("tx_id", F.lit(True).alias("waiting")).distinct(), "tx_id", "left")
     frauds = theirs.where("is_fraud").groupBy("client_id").agg(F.count(F.lit(1)).alias("frauds"))
-    before = latest_before(theirs, ["tx_id", "timestamp", "amount", "currency", "country", "merchant_cat", "is_fraud"], recent)
-    before = before.select("tx_id", "recent")
+    before = latest_before(marked, "waiting", ["tx_id", "timestamp", "amount", "currency", "country", "merchant_cat", "is_fraud"], recent)
     out = waiting.join(before, "tx_id", "left").join(frauds, "client_id", "left")
     out = out.join(profiles.select("client_id", "credit_limit", "country_declared"), "client_id", "left")
     return out.select(

@@ -82,7 +82,8 @@ def review_queue(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 def build_case_files(spark: SparkSession, root: str, recent: int = 10) -> DataFrame:
     """A file for every transaction awaiting review: profile, confirmed frauds and the client's latest earlier transactions."""
     ledger, profiles, verdicts = (read_table(tune(spark), root, name) for name in ("tx_ledger", "client_profiles", "verdicts"))
-    return case_files(review_candidates(ledger, verdicts), ledger, profiles, verdicts, recent)
+    waiting = stored_table(review_candidates(ledger, verdicts).select("tx_id", "client_id", "score"), "awaiting-review")
+    return case_files(waiting, ledger, profiles, verdicts, recent)
 
 
 def review_backlog(spark: SparkSession, root: str) -> DataFrame:
