@@ -45,6 +45,14 @@ def test_auc_counts_ties_one_half(spark):
         assert math.isclose(auc, sum((b > h) + (b == h) / 2 for b in bad for h in good) / (len(bad) * len(good)))
 
 
+def test_auc_of_odd_rows_reads_them_once(spark):
+    """Rows without a group or label don't count; a missing score is below all others and NaN above them."""
+    rows = [("a", None, True), ("a", 0.2, False), ("a", float("nan"), True), ("a", 0.9, None), (None, 0.1, False), (None, 0.3, True)]
+    auc = auc_by_group(spark.createDataFrame(rows * 2, "g string, score double, label boolean"), "g")
+    assert [tuple(r) for r in auc.collect()] == [("a", 6, 4, 0.5)]
+    assert auc._jdf.queryExecution().sparkPlan().toString().count("Scan") == 1
+
+
 def test_no_events_and_no_moments(spark):
     moments, events = spark.createDataFrame([(1, "a", 5)], "i int, k string, at long"), spark.createDataFrame([], "k string, at long, n long")
     assert [r["n"] for r in totals_at(moments, events, "k", "at", ["n"]).collect()] == [0]
