@@ -61,6 +61,28 @@ def test_a_small_batch_skips_row_groups_without_its_ids(spark, sf001, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() == 0
 
 
+def test_ids_of_a_batch_are_sent_to_the_stored_ones_only_if_they_are_few_enough(spark, tmp_path):
+    """Made-up ids: some of them come twice, some are null, and half are stored."""
+    tune(spark)
+    ids = [f"k{i}" for i in range(12 * PUSHED_KEYS)]
+    for name, rows in (("batch", [*ids, *ids[::7], None, None]), ("hot", ids[:20] * PUSHED_KEYS), ("stored", [*ids[::2], "other"])):
+        spark.createDataFrame([(i,) for i in rows], "tx_id string").coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    batch, hot, stored = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("batch", "hot", "stored"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for most, sent in (("10m", 1), ("-1", 0)):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+            new = without_stored_few(batch, stored, "tx_id")
+            assert _rows(new) == _rows(without_stored(batch, stored, "tx_id"))
+            assert new._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == sent
+            assert _rows(without_stored_few(batch.distinct(), stored, "tx_id", batch)) == _rows(new.distinct())
+            few = without_stored_few(hot, stored, "tx_id")
+            assert _rows(few) == _rows(without_stored(hot, stored, "tx_id"))
+            assert "k19" in few._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_a_time_range_reads_only_its_days(spark, sf001, tmp_path):
     ledger = read_table(spark, sf001, "tx_ledger")
     write_clustered(ledger, str(tmp_path))
