@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlane.operators import messages as M
-from fraudlane.sources.tables import MESSAGE_SCHEMA
+from fraudlane.sources.tables import MESSAGE_SCHEMA, read_table
 
 BROKER = dt.datetime(2025, 9, 3, 12, 0, 0)
 TX = "0f8e1c2a-3b4d-4e5f-8a9b-0c1d2e3f4a5b"
@@ -175,3 +175,9 @@ def test_encoded_messages_decode_back(spark):
     assert other["client_id"] is None and other["score"] == 0.35
     raw = msgs.select(F.col("value").cast("string")).collect()[1][0]
     assert '"client_id":null' in raw
+
+
+def test_a_payload_is_parsed_once(spark, sf001):
+    messages = read_table(spark, sf001, "tx_messages")
+    for decode in (M.validated_messages, M.decode_verdicts):
+        assert decode(messages)._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
